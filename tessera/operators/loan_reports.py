@@ -239,3 +239,100 @@ def interest_rate_by(book: DataFrame, dim: str) -> DataFrame:
             "num_std": null, "den_std": null, "num_w": null, "den_w": null,
         })
     return sums.select(dim, F.col("loans").cast("bigint").alias("loans"), *_rates(sums))
+
+
+# Report menu: view -> graph -> allowed value choices, as labelled in the report screens.
+MENU = {
+    "Sales Manager Metrics": {
+        "Total Origination": ("Amount", "Count"),
+        "Origination per Client": ("Amount", "Count"),
+        "Average Annual Interest Rate": ("Standard Average", "Weighted Average"),
+        "Average Duration": ("Standard Average", "Weighted Average"),
+    },
+    "Sales Manager Clients": {
+        g: ("Percent", "Actual")
+        for g in ("Company Type", "Industry", "Company Size", "Times Rescheduled", "New and Existing")
+    },
+    "Risk Manager Stat": {
+        g: ("Amount (Percent)", "Count (Percent)", "Amount (Actual)", "Count (Actual)")
+        for g in ("Overall", "Company Type", "Industry", "Company Size", "Times Rescheduled")
+    },
+    "Risk Manager Int": {
+        g: ("Standard Average", "Weighted Average")
+        for g in ("Overall", "Company Type", "Industry", "Company Size", "Times Rescheduled")
+    },
+}
+
+_GRAPH_DIM = {"Company Type": "company_type", "Industry": "industry",
+              "Company Size": "company_size", "Times Rescheduled": "times_rescheduled"}
+
+
+def menu_choices() -> list[tuple[str, str, str]]:
+    """Every valid (view, graph, value) triple, in menu order."""
+    return [(v, g, x) for v, graphs in MENU.items() for g, values in graphs.items() for x in values]
+
+
+def report(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
+    """The table behind one menu choice: its key columns and the chosen measure.
+
+    Raises ``ValueError`` for a choice the menu does not offer.
+    """
+    allowed = MENU.get(view, {}).get(graph, ())
+    if value not in allowed:
+        raise ValueError(f"no report for view={view!r}, graph={graph!r}, value={value!r}")
+    pick = {
+        "Amount": "total_amount", "Count": "loan_count",
+        "Standard Average": "standard_rate", "Weighted Average": "weighted_rate",
+        "Percent": "percent", "Actual": "clients",
+        "Amount (Percent)": "amount_percent", "Count (Percent)": "count_percent",
+        "Amount (Actual)": "total_amount", "Count (Actual)": "loan_count",
+    }[value]
+    if view == "Sales Manager Metrics":
+        if graph == "Total Origination":
+            return total_origination(book).select("start_month", pick)
+        if graph == "Origination per Client":
+            measure = "avg_amount" if value == "Amount" else "avg_loans"
+            return origination_per_client(book).select("start_month", measure)
+        if graph == "Average Annual Interest Rate":
+            return monthly_interest_rate(book).select("start_month", pick)
+        days = "standard_days" if value == "Standard Average" else "weighted_days"
+        return monthly_duration(book).select("start_month", days)
+    if view == "Sales Manager Clients":
+        if graph == "New and Existing":
+            return new_vs_existing(book).select("start_month", "client_type", pick)
+        if graph == "Times Rescheduled":
+            return reschedule_mix(book).select("start_month", "max_rescheduled", pick)
+        dim = _GRAPH_DIM[graph]
+        return client_mix(book, dim).select("start_month", dim, pick)
+    if view == "Risk Manager Stat":
+        if graph == "Overall":
+            return status_overall(book).select("account_status", pick)
+        dim = _GRAPH_DIM[graph]
+        return status_by(book, dim).select("account_status", dim, pick)
+    if graph == "Overall":
+        return interest_rate_overall(book).select(pick)
+    dim = _GRAPH_DIM[graph]
+    return interest_rate_by(book, dim).select(dim, pick)
+
+
+def report_long(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
+    """One menu choice in a common long shape: period, two text groups and a double measure."""
+    df = report(book, view, graph, value)
+    keys, measure = df.columns[:-1], df.columns[-1]
+    period = F.col("start_month") if "start_month" in keys else F.lit(None).cast("date")
+    groups = [F.col(k).cast("string") for k in keys if k != "start_month"]
+    groups += [F.lit(None).cast("string")] * (2 - len(groups))
+    return df.select(
+        F.lit(view).alias("view"), F.lit(graph).alias("graph"), F.lit(value).alias("value"),
+        period.alias("period"), groups[0].alias("group_1"), groups[1].alias("group_2"),
+        F.col(measure).cast("double").alias("measure"),
+    )
+
+
+def all_reports(book: DataFrame) -> DataFrame:
+    """Every menu choice stacked in the long shape of ``report_long``."""
+    parts = [report_long(book, *choice) for choice in menu_choices()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -130,3 +130,9 @@ def interest_rate_by_company_size(spark: SparkSession, data_dir: str) -> DataFra
 
 def interest_rate_by_times_rescheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.interest_rate_by(_book(spark, data_dir), "times_rescheduled")
+
+
+def loan_report_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 48 menu reports, each read from one stored copy of the loan book."""
+    book = loan_book_job(spark, data_dir)
+    return reports.all_reports(book)

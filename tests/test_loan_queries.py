@@ -32,3 +32,22 @@ def test_loan_query_on_odd_tables(spark, odd_dir, name):
 def test_loan_book_job_writes_and_matches(spark, sf001):
     stored = lq.loan_book_job(spark, sf001)
     assert_same_rows(stored, sf001, loan_sql("loan_book"))
+
+
+def test_menu_has_48_choices_and_rejects_others(spark, sf001):
+    from tessera.operators.loan_reports import menu_choices, report
+    assert len(menu_choices()) == 48
+    book = lq._book(spark, sf001)
+    with pytest.raises(ValueError):
+        report(book, "Risk Manager Int", "Overall", "Count")
+    with pytest.raises(ValueError):
+        report(book, "Sales Manager Clients", "Overall", "Percent")
+
+
+def test_menu_reports_match_named_reports(spark, sf001):
+    menu = lq.loan_report_menu(spark, sf001)
+    rows = menu.where("view = 'Risk Manager Stat' AND graph = 'Overall' AND value = 'Count (Actual)'").collect()
+    direct = {r["account_status"]: r["loan_count"] for r in lq.status_overall(spark, sf001).collect()}
+    assert {r["group_1"]: int(r["measure"]) for r in rows} == direct
+    per_choice = menu.groupBy("view", "graph", "value").count().count()
+    assert per_choice == 48
