@@ -36,6 +36,11 @@ def loan_book_job(spark: SparkSession, data_dir: str, output_path: str | None =
     return write_loan_book(_book(spark, data_dir, as_of), path)
 
 
+def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored loan book, written under the session's checkpoint folder."""
+    return loan_book_job(spark, data_dir)
+
+
 def borrower_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.borrower_clean(read_table(spark, data_dir, "borrowers"))
 
