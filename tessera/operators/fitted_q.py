@@ -1,0 +1,133 @@
+"""Fitted Q iteration with a linear model over continuous observations.
+
+Each round regresses the one-step targets ``reward + gamma * max_a Q(next, a)``
+(just ``reward`` on a done frame) on quadratic features of the observation,
+one least-squares fit per action.  A fit needs only the feature cross
+products and feature-target sums per action.  Every task computes them for
+its own partition with NumPy over Arrow batches (``mapInPandas``) and emits
+one partial row per action, so the driver adds up a number of rows bounded
+by the partition count, then solves the small ridge systems.  The next round
+passes the new weights to the tasks; the prepared log is checkpointed once
+to the shared checkpoint folder, so the plan never grows.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tessera.session import checkpoint_dir
+
+PARTIAL_SCHEMA = "a int, n long, sq double, gram array<double>, rhs array<double>"
+
+
+def feature_matrix(obs: np.ndarray) -> np.ndarray:
+    """[1, o_i, o_i * o_j for i <= j] per row of an (n, dims) array."""
+    n, dims = obs.shape
+    iu = np.triu_indices(dims)
+    quad = (obs[:, :, None] * obs[:, None, :])[:, iu[0], iu[1]]
+    return np.hstack([np.ones((n, 1)), obs, quad])
+
+
+def feature_names(dims: int) -> list[str]:
+    return ["1", *[f"o{i}" for i in range(dims)], *[f"o{i}*o{j}" for i in range(dims) for j in range(i, dims)]]
+
+
+def _partials(weights: np.ndarray, actions: list, gamma: float):
+    def run(batches):
+        n_feat = weights.shape[1]
+        acc = {a: [0, 0.0, np.zeros((n_feat, n_feat)), np.zeros(n_feat)] for a in actions}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            phi = feature_matrix(np.stack(pdf["obs"].to_numpy()).astype(np.float64))
+            phi_next = feature_matrix(np.stack(pdf["next_obs"].to_numpy()).astype(np.float64))
+            best_next = (phi_next @ weights.T).max(axis=1)
+            y = pdf["r"].to_numpy(np.float64) + np.where(pdf["d"].to_numpy(bool), 0.0, gamma * best_next)
+            act = pdf["a"].to_numpy()
+            for i, a in enumerate(actions):
+                sel = act == a
+                if not sel.any():
+                    continue
+                p, t = phi[sel], y[sel]
+                slot = acc[a]
+                slot[0] += int(sel.sum())
+                slot[1] += float(((t - p @ weights[i]) ** 2).sum())
+                slot[2] += p.T @ p
+                slot[3] += p.T @ t
+        yield pd.DataFrame({
+            "a": [int(a) for a in actions], "n": [acc[a][0] for a in actions], "sq": [acc[a][1] for a in actions],
+            "gram": [acc[a][2].ravel().tolist() for a in actions], "rhs": [acc[a][3].tolist() for a in actions],
+        })
+
+    return run
+
+
+@dataclass
+class FittedQ:
+    weights: np.ndarray                 # (actions, features)
+    actions: list
+    rounds: int
+    last_change: float
+    history: list = field(default_factory=list)   # (round, largest weight change, mean squared TD error)
+
+
+def fit(log: DataFrame, obs: str = "obs", next_obs: str = "next_obs", action: str = "action",
+        reward: str = "reward", done: str = "done", dims: int = 4, gamma: float = 0.99,
+        rounds: int = 30, blend: float = 1.0, ridge: float = 1e-6, tol: float = 1e-8,
+        actions=(0, 1)) -> FittedQ:
+    """Run up to ``rounds`` rounds of fitted Q iteration on a log of transitions.
+
+    ``blend`` is the soft target update: the target weights move that share
+    of the way to each new fit (1.0 replaces them).  Rows with a missing
+    observation are skipped.
+    """
+    spark = log.sparkSession
+    checkpoint_dir(spark)
+    n_feat = 1 + dims + dims * (dims + 1) // 2
+    prepared = (
+        log.where(F.col(obs).isNotNull() & F.col(next_obs).isNotNull())
+        .select(
+            F.col(action).alias("a"), F.col(reward).cast("double").alias("r"), F.col(done).alias("d"),
+            F.col(obs).alias("obs"), F.col(next_obs).alias("next_obs"),
+        )
+        .checkpoint(eager=True)
+    )
+    actions = list(actions)
+    target = np.zeros((len(actions), n_feat))
+    history = []
+    change, done_rounds = float("inf"), 0
+    for rnd in range(1, rounds + 1):
+        parts = prepared.mapInPandas(_partials(target, actions, gamma), PARTIAL_SCHEMA).collect()
+        fitted = target.copy()
+        total_n, total_sq = 0, 0.0
+        for i, a in enumerate(actions):
+            mine = [r for r in parts if r["a"] == a and r["n"] > 0]
+            if not mine:
+                continue
+            n = sum(r["n"] for r in mine)
+            gram = sum(np.array(r["gram"]).reshape(n_feat, n_feat) for r in mine)
+            rhs = sum(np.array(r["rhs"]) for r in mine)
+            fitted[i] = np.linalg.solve(gram + ridge * max(1.0, n) * np.eye(n_feat), rhs)
+            total_n += n
+            total_sq += sum(r["sq"] for r in mine)
+        new_target = (1 - blend) * target + blend * fitted
+        change = float(np.max(np.abs(new_target - target)))
+        target = new_target
+        done_rounds = rnd
+        history.append((rnd, change, total_sq / max(total_n, 1)))
+        if change < tol:
+            break
+    return FittedQ(target, actions, done_rounds, change, history)
+
+
+def q_columns(model: FittedQ, obs: Column, dims: int = 4) -> dict[int, Column]:
+    """Q(obs, a) per action as column expressions."""
+    o = [obs[i].cast("double") for i in range(dims)]
+    feats = [F.lit(1.0), *o, *[o[i] * o[j] for i in range(dims) for j in range(i, dims)]]
+    return {a: sum(f * F.lit(float(model.weights[i, k])) for k, f in enumerate(feats))
+            for i, a in enumerate(model.actions)}

@@ -87,3 +87,34 @@ def training_sample(steps: DataFrame, n: int = 128, seed: int = 42, id_col: str
 def recent_steps(steps: DataFrame, n: int = 100_000, id_col: str = "step_id", ts: str = "ts") -> DataFrame:
     """The ``n`` distinct steps that come last in ``(ts, id)`` order: a bounded replay buffer."""
     return distinct_rows(steps, id_col).orderBy(F.col(ts).desc(), F.col(id_col).desc()).limit(n)
+
+
+def episode_ids(log: DataFrame, id_col: str, actor: str = "actor_id", ts: str = "ts",
+                done: str = "done") -> DataFrame:
+    """Add ``episode_no`` and ``idx`` (position within the actor) to a de-duplicated log.
+
+    Cheaper than :func:`number_episodes` when the position within the
+    episode is not needed.
+    """
+    return ordered_scan(log, [actor], [ts, id_col], flag=done).withColumn(
+        "episode_no", (F.col("flags_before") + 1).cast("int")
+    ).drop("flags_before")
+
+
+def trailing_max(per_key: DataFrame, keys: list[str], pos: str, value: str, width: int, out: str) -> DataFrame:
+    """Largest ``value`` over positions ``pos - width + 1 .. pos`` within ``keys``.
+
+    Positions are cut into blocks of ``width``; every row also joins the
+    next block's group, so each group holds at most two blocks and a range
+    window inside it sees every row of the trailing span.  No key is ever
+    gathered whole into one task.
+    """
+    block = F.floor(F.col(pos) / F.lit(width)).cast("long")
+    home = per_key.withColumn("_block", block)
+    spread = home.withColumn("_group", F.explode(F.array(F.col("_block"), F.col("_block") + 1)))
+    w = Window.partitionBy(*keys, "_group").orderBy(F.col(pos)).rangeBetween(-(width - 1), 0)
+    return (
+        spread.withColumn(out, F.max(value).over(w))
+        .where(F.col("_group") == F.col("_block"))
+        .drop("_block", "_group")
+    )
