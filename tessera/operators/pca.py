@@ -96,10 +96,10 @@ def pattern_stats(pdf: pd.DataFrame, p: int) -> PatternStats:
 
 def collect_patterns(summary: DataFrame, p: int) -> PatternStats:
     """Bring one group's pattern summary to the driver (at most ``2 ** p`` rows, checked)."""
-    count = summary.count()
-    if count > MAX_PATTERNS:
-        raise ValueError(f"{count} missing patterns exceed the bound of {MAX_PATTERNS}")
-    return pattern_stats(summary.toPandas(), p)
+    pdf = summary.limit(MAX_PATTERNS + 1).toPandas()
+    if len(pdf) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} missing patterns")
+    return pattern_stats(pdf, p)
 
 
 # ---------------------------------------------------------------------------
@@ -351,6 +351,22 @@ def fit_pca(matrix: DataFrame, variables) -> PcaModel:
     return PcaModel(variables, n, mean, sd, w, V)
 
 
+def pca_from_imputation(model: ImputationModel, variables) -> PcaModel:
+    """The PCA of a matrix completed by ``model``, from the moments the imputation already holds.
+
+    They are the exact means, standard deviations and correlations of the
+    completed matrix, so no further pass over its rows is needed.
+    """
+    w, V = eigen_from_correlation(model.corr, model.n_rows)
+    return PcaModel(list(variables), model.n_rows, model.mean.copy(), model.sd.copy(), w, V)
+
+
+def score_columns(model: PcaModel) -> list[Column]:
+    """Score on each component as a column expression over the variable columns."""
+    z = _z(model)
+    return [_score(model, z, k) for k in range(model.k)]
+
+
 def _z(model: PcaModel) -> list[Column]:
     return [(F.col(v) - F.lit(float(model.mean[j]))) / F.lit(float(model.sd[j])) for j, v in enumerate(model.variables)]
 

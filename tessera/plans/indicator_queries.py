@@ -60,8 +60,8 @@ def completed(spark: SparkSession, data_dir: str, ncp: int = EM_RANK) -> tuple[M
 
 
 def _fit(spark: SparkSession, data_dir: str) -> tuple[Matrix, pca.PcaModel]:
-    m, _ = completed(spark, data_dir)
-    return m, pca.fit_pca(m.df, m.variables)
+    m, imputation = completed(spark, data_dir)
+    return m, pca.pca_from_imputation(imputation, m.variables)
 
 
 # -- shaping and imputation ----------------------------------------------------
@@ -167,25 +167,25 @@ def observation_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def biplot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Area scores and variable coordinates on the component pairs (1,2), (1,3), (2,3)."""
+    """Area scores and variable coordinates on the component pairs (1,2), (1,3), (2,3).
+
+    Area points come from one pass over the completed matrix (one exploded
+    row per area and pair); variable points from the small fit tables.
+    """
     m, model = _fit(spark, data_dir)
-    sc = pca.scores(m.df, model, ["area_code"])
-    wide_scores = sc.groupBy("area_code").pivot("component", list(range(1, model.k + 1))).agg(F.first("score"))
-    coords = pca.model_tables(spark, model)["variables"]
-    wide_coords = coords.groupBy("variable").pivot("component", list(range(1, model.k + 1))).agg(F.first("coord"))
-    parts = []
-    for x, y in BIPLOT_AXES:
-        if y > model.k:
-            continue
-        for kind, src, name in (("area", wide_scores, "area_code"), ("variable", wide_coords, "variable")):
-            parts.append(src.select(
-                F.lit(x).alias("x_axis"), F.lit(y).alias("y_axis"), F.lit(kind).alias("kind"),
-                F.col(name).alias("name"), F.col(str(x)).alias("x"), F.col(str(y)).alias("y"),
-            ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    pairs = [(x, y) for x, y in BIPLOT_AXES if y <= model.k]
+    score = pca.score_columns(model)
+    areas = m.df.select(F.explode(F.array(*[
+        F.struct(F.lit(x).alias("x_axis"), F.lit(y).alias("y_axis"), F.lit("area").alias("kind"),
+                 F.col("area_code").alias("name"), score[x - 1].alias("x"), score[y - 1].alias("y"))
+        for x, y in pairs
+    ])).alias("p")).select("p.*")
+    w = model.eigenvalues
+    rows = [(x, y, "variable", v, float(model.loadings[j, x - 1] * np.sqrt(w[x - 1])),
+             float(model.loadings[j, y - 1] * np.sqrt(w[y - 1])))
+            for x, y in pairs for j, v in enumerate(model.variables)]
+    variables = spark.createDataFrame(rows, "x_axis int, y_axis int, kind string, name string, x double, y double")
+    return areas.unionByName(variables)
 
 
 def observation_ranking_by_cos2(spark: SparkSession, data_dir: str) -> DataFrame:
