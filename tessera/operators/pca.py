@@ -128,7 +128,7 @@ def _completed_moments(st: PatternStats, A: np.ndarray, a: np.ndarray):
     N = st.n.sum()
     xbar = np.einsum("gjk,gk->gj", A, st.mean) + a
     m = (st.n[:, None] * xbar).sum(0) / N
-    within = np.einsum("gjk,gkl,gml->jm", A, st.scatter, A)
+    within = (A @ st.scatter @ A.transpose(0, 2, 1)).sum(0)
     d = xbar - m
     between = np.einsum("g,gj,gm->jm", st.n, d, d)
     cov = (within + between) / (N - 1)
@@ -188,9 +188,9 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
             a_new = np.einsum("gjk,gk->gj", Gm, a) + masks * ((eye - K) @ m)[None, :]
             dA, da = A_new - A, a_new - a
             shift = np.einsum("gjk,gk->gj", dA, st.mean) + da
-            msd = np.einsum("gjk,gkl,gjl->gj", dA, st.scatter, dA) / n[:, None] + shift ** 2
+            msd = ((dA @ st.scatter) * dA).sum(-1) / n[:, None] + shift ** 2
             xnew = np.einsum("gjk,gk->gj", A_new, st.mean) + a_new
-            msx = np.einsum("gjk,gkl,gjl->gj", A_new, st.scatter, A_new) / n[:, None] + xnew ** 2
+            msx = ((A_new @ st.scatter) * A_new).sum(-1) / n[:, None] + xnew ** 2
             rel = np.sqrt(np.maximum(msd, 0.0) / np.maximum(msx, 1e-300))
             change = float(rel[masks].max()) if masks.any() else 0.0
             A, a = A_new, a_new
@@ -234,16 +234,27 @@ def gcv_error(model: ImputationModel) -> tuple[float, float]:
     return rss, crit
 
 
-def estimate_ncp(st: PatternStats, ncp_min: int = 0, ncp_max: int = 5, names=None) -> pd.DataFrame:
-    """GCV criterion per rank; the chosen rank is the smallest with the least criterion."""
+def estimate_ncp(st: PatternStats, ncp_min: int = 0, ncp_max: int = 5, names=None,
+                 max_rounds: int = 5_000) -> pd.DataFrame:
+    """GCV criterion per rank; the chosen rank is the smallest with the least criterion
+    among the ranks whose imputation converged.
+
+    A rank whose imputation has not converged after ``max_rounds`` rounds
+    (two nearly equal eigenvalues can make the subspace drift slowly) is
+    scored at its last round and reported with ``converged`` false; it is
+    chosen only when no rank converged.
+    """
     p = st.masks.shape[1]
     rows = []
     for k in range(ncp_min, min(ncp_max, p - 1) + 1):
-        model = impute_model(st, k, names=names)
+        model = impute_model(st, k, names=names, max_rounds=max_rounds)
         rss, crit = gcv_error(model)
         rows.append({"ncp": k, "rss": rss, "gcv": crit, "rounds": model.rounds, "converged": model.converged})
     out = pd.DataFrame(rows)
-    best = out.loc[out["gcv"].idxmin(), "ncp"] if np.isfinite(out["gcv"]).any() else ncp_min
+    pool = out[out["converged"] & np.isfinite(out["gcv"])]
+    if pool.empty:
+        pool = out[np.isfinite(out["gcv"])]
+    best = pool.loc[pool["gcv"].idxmin(), "ncp"] if not pool.empty else ncp_min
     out["chosen"] = out["ncp"] == best
     return out
 
