@@ -52,6 +52,8 @@ def success_curve(log: DataFrame, window_batches: int = CURVE_BATCHES, target: i
 
     Frames are first reduced to one row per (actor, batch) with map-side
     aggregation, so the window runs over a table a hundred times smaller.
+    Repeated frames are exact copies and cannot change a maximum, so the
+    raw log needs no de-duplication shuffle here.
     """
     per_batch = log.groupBy("actor_id", "batch_no").agg(
         F.min("run_name").alias("run_name"), F.max("step_count").alias("batch_best")
@@ -63,12 +65,26 @@ def success_curve(log: DataFrame, window_batches: int = CURVE_BATCHES, target: i
     )
 
 
-def time_to_target(log: DataFrame, window_batches: int = CURVE_BATCHES, target: int = TARGET_STEPS) -> DataFrame:
-    """Per actor: first solved batch, and the frames and finished episodes up to it (all when never solved)."""
-    per_batch = log.groupBy("actor_id", "batch_no").agg(
+def batch_counts(log: DataFrame) -> DataFrame:
+    """Per (actor, batch): run, best step count, distinct frames and distinct done frames.
+
+    Repeats of a frame share its actor and batch, so they are dropped inside
+    a partitioning by (actor, batch) that the count then reuses: one shuffle,
+    and no group is larger than a batch.
+    """
+    distinct = log.repartition("actor_id", "batch_no").dropDuplicates(["actor_id", "batch_no", "frame_id"])
+    return distinct.groupBy("actor_id", "batch_no").agg(
         F.min("run_name").alias("run_name"), F.max("step_count").alias("batch_best"),
         F.count(F.lit(1)).alias("n_frames"), F.count_if("done").alias("n_done"),
     )
+
+
+def time_to_target(log: DataFrame, window_batches: int = CURVE_BATCHES, target: int = TARGET_STEPS) -> DataFrame:
+    """Per actor: first solved batch, and the frames and finished episodes up to it (all when never solved).
+
+    ``log`` may hold repeated frames; they are counted once.
+    """
+    per_batch = batch_counts(log)
     curve = st.trailing_max(per_batch, ["actor_id"], "batch_no", "batch_best", window_batches, "best_steps")
     first = curve.groupBy("actor_id").agg(
         F.min("run_name").alias("run_name"),
@@ -87,11 +103,11 @@ def pole_episode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pole_success_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return success_curve(frames(spark, data_dir))
+    return success_curve(read_table(spark, data_dir, "pole_frames"))
 
 
 def pole_time_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return time_to_target(frames(spark, data_dir))
+    return time_to_target(read_table(spark, data_dir, "pole_frames"))
 
 
 # -- offline learning ---------------------------------------------------------
