@@ -84,9 +84,30 @@ def training_sample(steps: DataFrame, n: int = 128, seed: int = 42, id_col: str
     )
 
 
-def recent_steps(steps: DataFrame, n: int = 100_000, id_col: str = "step_id", ts: str = "ts") -> DataFrame:
-    """The ``n`` distinct steps that come last in ``(ts, id)`` order: a bounded replay buffer."""
-    return distinct_rows(steps, id_col).orderBy(F.col(ts).desc(), F.col(id_col).desc()).limit(n)
+def recent_steps(steps: DataFrame, n: int = 100_000, id_col: str = "step_id", ts: str = "ts",
+                 slack: float = 0.5) -> DataFrame:
+    """The ``n`` distinct steps that come last in ``(ts, id)`` order: a bounded replay buffer.
+
+    A plain ordered limit makes every task send its own top ``n`` to one
+    final task.  Instead a cut-off time is read from an approximate quantile
+    of ``ts`` so that about ``(1 + slack) * n`` rows pass it; the count of
+    rows at or after the cut-off is checked (and the cut-off moved earlier
+    until it holds at least ``n``), and the exact top ``n`` is taken from
+    those rows only.
+    """
+    distinct = distinct_rows(steps, id_col)
+    ordered = [F.col(ts).desc(), F.col(id_col).desc()]
+    total = distinct.count()
+    if total <= n:
+        return distinct
+    keep = min(1.0, (1.0 + slack) * n / total)
+    while keep < 1.0:
+        cut = distinct.select(F.col(ts).cast("double").alias("_t")).approxQuantile("_t", [1.0 - keep], 0.1 * n / total)
+        candidates = distinct.where(F.col(ts).cast("double") >= F.lit(cut[0]))
+        if candidates.count() >= n:
+            return candidates.orderBy(*ordered).limit(n)
+        keep = min(1.0, 2.0 * keep)
+    return distinct.orderBy(*ordered).limit(n)
 
 
 def episode_ids(log: DataFrame, id_col: str, actor: str = "actor_id", ts: str = "ts",

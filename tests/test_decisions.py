@@ -179,11 +179,12 @@ def test_training_sample_is_repeatable_and_partition_free(spark, odd_dir):
     assert len({r["step_id"] for r in st.training_sample(shuffled, 128, 7).collect()} ^ a) > 0
 
 
-def test_recent_transitions_match_pandas(spark, odd_dir):
+@pytest.mark.parametrize("n", [1, 500, 5000, 12499, 12500, 20000])
+def test_recent_transitions_match_pandas(spark, odd_dir, n):
     s = _pdf(odd_dir, "grid_steps").drop_duplicates("step_id").sort_values(["ts", "step_id"])
     from tessera.operators import steps as st
-    got = {r["step_id"] for r in st.recent_steps(dq.read_table(spark, odd_dir, "grid_steps"), 500).collect()}
-    assert got == set(s.tail(500)["step_id"])
+    got = [r["step_id"] for r in st.recent_steps(dq.read_table(spark, odd_dir, "grid_steps"), n).collect()]
+    assert len(got) == len(set(got)) and set(got) == set(s.tail(n)["step_id"])
 
 
 def test_policies_are_distributions(spark, sf001):
