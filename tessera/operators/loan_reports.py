@@ -272,66 +272,90 @@ def menu_choices() -> list[tuple[str, str, str]]:
     return [(v, g, x) for v, graphs in MENU.items() for g, values in graphs.items() for x in values]
 
 
-def report(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
-    """The table behind one menu choice: its key columns and the chosen measure.
+_VALUE_COLUMN = {
+    "Amount": "total_amount", "Count": "loan_count",
+    "Standard Average": "standard_rate", "Weighted Average": "weighted_rate",
+    "Percent": "percent", "Actual": "clients",
+    "Amount (Percent)": "amount_percent", "Count (Percent)": "count_percent",
+    "Amount (Actual)": "total_amount", "Count (Actual)": "loan_count",
+}
 
-    Raises ``ValueError`` for a choice the menu does not offer.
-    """
-    allowed = MENU.get(view, {}).get(graph, ())
-    if value not in allowed:
-        raise ValueError(f"no report for view={view!r}, graph={graph!r}, value={value!r}")
-    pick = {
-        "Amount": "total_amount", "Count": "loan_count",
-        "Standard Average": "standard_rate", "Weighted Average": "weighted_rate",
-        "Percent": "percent", "Actual": "clients",
-        "Amount (Percent)": "amount_percent", "Count (Percent)": "count_percent",
-        "Amount (Actual)": "total_amount", "Count (Actual)": "loan_count",
-    }[value]
+
+def _graph_table(book: DataFrame, view: str, graph: str) -> tuple[DataFrame, list[str], dict[str, str]]:
+    """The report behind one (view, graph): its table, key columns and the column of each value choice."""
+    values = MENU[view][graph]
+    cols = {v: _VALUE_COLUMN[v] for v in values}
     if view == "Sales Manager Metrics":
         if graph == "Total Origination":
-            return total_origination(book).select("start_month", pick)
+            return total_origination(book), ["start_month"], cols
         if graph == "Origination per Client":
-            measure = "avg_amount" if value == "Amount" else "avg_loans"
-            return origination_per_client(book).select("start_month", measure)
+            return origination_per_client(book), ["start_month"], {"Amount": "avg_amount", "Count": "avg_loans"}
         if graph == "Average Annual Interest Rate":
-            return monthly_interest_rate(book).select("start_month", pick)
-        days = "standard_days" if value == "Standard Average" else "weighted_days"
-        return monthly_duration(book).select("start_month", days)
+            return monthly_interest_rate(book), ["start_month"], cols
+        return monthly_duration(book), ["start_month"], {"Standard Average": "standard_days",
+                                                         "Weighted Average": "weighted_days"}
     if view == "Sales Manager Clients":
         if graph == "New and Existing":
-            return new_vs_existing(book).select("start_month", "client_type", pick)
+            return new_vs_existing(book), ["start_month", "client_type"], cols
         if graph == "Times Rescheduled":
-            return reschedule_mix(book).select("start_month", "max_rescheduled", pick)
+            return reschedule_mix(book), ["start_month", "max_rescheduled"], cols
         dim = _GRAPH_DIM[graph]
-        return client_mix(book, dim).select("start_month", dim, pick)
+        return client_mix(book, dim), ["start_month", dim], cols
     if view == "Risk Manager Stat":
         if graph == "Overall":
-            return status_overall(book).select("account_status", pick)
+            return status_overall(book), ["account_status"], cols
         dim = _GRAPH_DIM[graph]
-        return status_by(book, dim).select("account_status", dim, pick)
+        return status_by(book, dim), ["account_status", dim], cols
     if graph == "Overall":
-        return interest_rate_overall(book).select(pick)
+        return interest_rate_overall(book), [], cols
     dim = _GRAPH_DIM[graph]
-    return interest_rate_by(book, dim).select(dim, pick)
+    return interest_rate_by(book, dim), [dim], cols
 
 
-def report_long(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
-    """One menu choice in a common long shape: period, two text groups and a double measure."""
-    df = report(book, view, graph, value)
-    keys, measure = df.columns[:-1], df.columns[-1]
+def report(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
+    """The table behind one menu choice: its key columns and the chosen measure.
+
+    Raises ``ValueError`` for a choice the menu does not offer.
+    """
+    allowed = MENU.get(view, {}).get(graph, ())
+    if value not in allowed:
+        raise ValueError(f"no report for view={view!r}, graph={graph!r}, value={value!r}")
+    table, keys, cols = _graph_table(book, view, graph)
+    return table.select(*keys, cols[value])
+
+
+def _long(table: DataFrame, keys: list[str], view: str, graph: str, measures: dict[str, str]) -> DataFrame:
+    """Rows of one report in the common long shape, one per key row and value choice."""
     period = F.col("start_month") if "start_month" in keys else F.lit(None).cast("date")
     groups = [F.col(k).cast("string") for k in keys if k != "start_month"]
     groups += [F.lit(None).cast("string")] * (2 - len(groups))
-    return df.select(
-        F.lit(view).alias("view"), F.lit(graph).alias("graph"), F.lit(value).alias("value"),
-        period.alias("period"), groups[0].alias("group_1"), groups[1].alias("group_2"),
-        F.col(measure).cast("double").alias("measure"),
-    )
+    choices = F.explode(F.array(*[
+        F.struct(F.lit(v).alias("value"), F.col(c).cast("double").alias("measure")) for v, c in measures.items()
+    ]))
+    return table.select(
+        F.lit(view).alias("view"), F.lit(graph).alias("graph"), period.alias("period"),
+        groups[0].alias("group_1"), groups[1].alias("group_2"), choices.alias("c"),
+    ).select("view", "graph", "c.value", "period", "group_1", "group_2", "c.measure")
+
+
+def report_long(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
+    """One menu choice in a common long shape: period, two text groups and a double measure."""
+    report(book, view, graph, value)
+    table, keys, cols = _graph_table(book, view, graph)
+    return _long(table, keys, view, graph, {value: cols[value]})
 
 
 def all_reports(book: DataFrame) -> DataFrame:
-    """Every menu choice stacked in the long shape of ``report_long``."""
-    parts = [report_long(book, *choice) for choice in menu_choices()]
+    """Every menu choice stacked in the long shape of ``report_long``.
+
+    Each (view, graph) report is computed once; its value choices are
+    measure columns of the same aggregate, unpivoted into rows.
+    """
+    parts = []
+    for view, graphs in MENU.items():
+        for graph in graphs:
+            table, keys, cols = _graph_table(book, view, graph)
+            parts.append(_long(table, keys, view, graph, cols))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
