@@ -15,12 +15,19 @@ checkpoint, so it scales past executor memory.
 * ``transition_model_stream`` merges each micro-batch's counts into a
   stored model table.  Every batch writes a new version of the table,
   named by its batch id, computed from the previous version and the batch
-  alone; a batch replayed after a failure rewrites the same version, so the
-  merge is exactly-once.
+  alone, so a batch replayed after a failure yields the same version and
+  the merge is exactly-once.
+
+Outputs are write-once: each batch writes a fresh ``attempt=<id>`` folder
+under ``batch=<n>`` (or ``version=<n>``) and readers take the newest batch
+with a complete attempt.  Nothing is ever overwritten or deleted; older
+batches can be pruned by the table's retention policy.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,8 +89,10 @@ def episode_monitor(spark: SparkSession, source_path: str, output_path: str, che
     totals = episode_totals(_stream(spark, source_path, POLE_FRAMES, max_files_per_trigger))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        if _complete_attempt(spark, _batch_path(output_path, "batch", batch_id)):
+            return
         batch.select("run_name", "frames", "episodes_finished", "best_step_count") \
-            .coalesce(1).write.mode("overwrite").parquet(output_path)
+            .coalesce(1).write.mode("errorifexists").parquet(_new_attempt(output_path, "batch", batch_id))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store) \
         .option("checkpointLocation", checkpoint_path)
@@ -92,7 +101,11 @@ def episode_monitor(spark: SparkSession, source_path: str, output_path: str, che
 
 
 def read_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(output_path).select(
+    """The totals written after the latest completed micro-batch."""
+    latest = _latest(spark, output_path, "batch")
+    if latest is None:
+        raise FileNotFoundError(f"no totals under {output_path}")
+    return spark.read.parquet(latest).select(
         "run_name", F.col("frames").cast("bigint"), F.col("episodes_finished").cast("bigint"),
         F.col("best_step_count").cast("int"),
     )
@@ -106,20 +119,43 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, base: str) -> list[int]:
+def _batch_path(base: str, kind: str, number: int) -> str:
+    return f"{base.rstrip('/')}/{kind}={number}"
+
+
+def _new_attempt(base: str, kind: str, number: int) -> str:
+    return f"{_batch_path(base, kind, number)}/attempt={uuid.uuid4().hex}"
+
+
+def _complete_attempt(spark: SparkSession, batch_path: str) -> str | None:
+    """A completely written attempt folder under ``batch_path``, or None."""
+    fs, p = _hadoop_fs(spark, batch_path)
+    if not fs.exists(p):
+        return None
+    for status in fs.listStatus(p):
+        if status.getPath().getName().startswith("attempt=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            return status.getPath().toString()
+    return None
+
+
+def _numbers(spark: SparkSession, base: str, kind: str) -> list[int]:
     fs, p = _hadoop_fs(spark, base)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    prefix = f"{kind}="
+    return sorted(int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(p)
+                  if s.getPath().getName().startswith(prefix))
 
 
-def _version_path(base: str, version: int) -> str:
-    return f"{base.rstrip('/')}/version={version}"
+def _latest(spark: SparkSession, base: str, kind: str, before: int | None = None) -> str | None:
+    """The complete attempt of the highest-numbered batch (below ``before`` when given)."""
+    for number in reversed(_numbers(spark, base, kind)):
+        if before is not None and number >= before:
+            continue
+        found = _complete_attempt(spark, _batch_path(base, kind, number))
+        if found:
+            return found
+    return None
 
 
 def model_counts(steps: DataFrame) -> DataFrame:
@@ -158,10 +194,12 @@ def transition_model_stream(spark: SparkSession, source_path: str, model_path: s
     steps = _stream(spark, source_path, GRID_STEPS, max_files_per_trigger).dropDuplicates(["step_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, model_path) if v < batch_id]
-        previous = spark.read.parquet(_version_path(model_path, earlier[-1])) if earlier else None
+        if _complete_attempt(spark, _batch_path(model_path, "version", batch_id)):
+            return
+        earlier = _latest(spark, model_path, "version", before=batch_id)
+        previous = spark.read.parquet(earlier) if earlier else None
         merged = merge_counts(previous, model_counts(batch))
-        merged.write.mode("overwrite").parquet(_version_path(model_path, batch_id))
+        merged.write.mode("errorifexists").parquet(_new_attempt(model_path, "version", batch_id))
 
     writer = steps.writeStream.outputMode("append").foreachBatch(merge) \
         .option("checkpointLocation", checkpoint_path)
@@ -171,7 +209,7 @@ def transition_model_stream(spark: SparkSession, source_path: str, model_path: s
 
 def read_model(spark: SparkSession, model_path: str) -> DataFrame:
     """The transition model from the latest complete version of the stored counts."""
-    versions = _versions(spark, model_path)
-    if not versions:
+    latest = _latest(spark, model_path, "version")
+    if latest is None:
         raise FileNotFoundError(f"no model version under {model_path}")
-    return model_from_counts(spark.read.parquet(_version_path(model_path, versions[-1])))
+    return model_from_counts(spark.read.parquet(latest))
