@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tessera.llm.bpe import codec, text_batches
 from tessera.llm.common import shown_id, stored, texts
 
-#: Partitions whose leftovers meet in one partition of the next round.
-MERGED = 64
+#: Pieces in a partition of the first round, and partitions whose leftovers meet in one of the next.
+PIECES, MERGED = 100_000, 64
 PIECE = "doc_id long, copy long, piece int, start long, length long, ids_crc32 long"
 PIECE_NAMES = [column.split()[0] for column in PIECE.split(", ")]
 PIECE_TYPES = [pa.int32() if column.endswith(" int") else pa.int64() for column in PIECE.split(", ")]
@@ -120,9 +120,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     and ``offset``, which are added.  A partition holds only lengths and these
     columns, a few dozen bytes a piece.  An empty input gives no rows.
     """
-    spark = pieces.sparkSession
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, -(-pieces.count() // PIECES))
     rest, packed, step = pieces.repartition(parts), [], 0
     while True:
         def run(batches, step=step, last=parts == 1):
