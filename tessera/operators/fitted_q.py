@@ -1,14 +1,16 @@
-"""Fitted Q iteration with a linear model over continuous observations.
-
-Each round regresses the one-step targets ``reward + gamma * max_a Q(next, a)``
-(just ``reward`` on a done frame) on quadratic features of the observation,
-one least-squares fit per action.  A fit needs only the feature cross
-products and feature-target sums per action.  Every task computes them for
-its own partition with NumPy over Arrow batches (``mapInPandas``) and emits
-one partial row per action, so the driver adds up a number of rows bounded
-by the partition count, then solves the small ridge systems.  The next round
-passes the new weights to the tasks; the prepared log is checkpointed once
-to the shared checkpoint folder, so the plan never grows.
+"""Action values over continuous observations, learned offline from a log by least squares.
+
+The values are linear in quadratic features of the observation, one weight
+vector per action.  Fitted Q iteration regresses the targets ``reward + gamma *
+max_a Q(next, a)`` (just ``reward`` on a done frame) again and again.  While
+the greedy choice at every next observation stays the same, the weights that
+this leads to solve one linear system.  So each pass over the log sums up the
+system of the current greedy choice, solves it, and the passes end when the
+weights no longer change, after a few instead of hundreds.
+
+Tasks sum their own rows with NumPy over Arrow batches, Spark adds up the
+sums, and the driver gets one system of fixed size.  The prepared log is
+checkpointed once to the shared folder, so the plan never grows.
 """
 
 from __future__ import annotations
@@ -37,36 +39,45 @@ def feature_names(dims: int) -> list[str]:
     return ["1", *[f"o{i}" for i in range(dims)], *[f"o{i}*o{j}" for i in range(dims) for j in range(i, dims)]]
 
 
-def _partials(weights: np.ndarray, actions: list, gamma: float):
+def _system_sums(weights: np.ndarray, actions: list, gamma: float):
+    """Sums of one pass, as (place, value) rows: the matrix, the right side, rows and squared errors."""
+
     def run(batches):
         n_feat = weights.shape[1]
-        acc = {a: [0, 0.0, np.zeros((n_feat, n_feat)), np.zeros(n_feat)] for a in actions}
+        size = len(actions) * n_feat
+        matrix, right, count, square = np.zeros((size, size)), np.zeros(size), 0, 0.0
         for pdf in batches:
+            act = np.searchsorted(actions, pdf["a"].to_numpy())
+            known = (act < len(actions)) & (np.asarray(actions)[np.minimum(act, len(actions) - 1)] == pdf["a"].to_numpy())
+            pdf, act = pdf[known], act[known]
             if pdf.empty:
                 continue
             phi = feature_matrix(np.stack(pdf["obs"].to_numpy()).astype(np.float64))
             phi_next = feature_matrix(np.stack(pdf["next_obs"].to_numpy()).astype(np.float64))
-            best_next = (phi_next @ weights.T).max(axis=1)
-            y = pdf["r"].to_numpy(np.float64) + np.where(pdf["d"].to_numpy(bool), 0.0, gamma * best_next)
-            act = pdf["a"].to_numpy()
-            for i, a in enumerate(actions):
-                sel = act == a
-                if not sel.any():
-                    continue
-                p, t = phi[sel], y[sel]
-                slot = acc[a]
-                slot[0] += int(sel.sum())
-                slot[1] += float(((t - p @ weights[i]) ** 2).sum())
-                slot[2] += p.T @ p
-                slot[3] += p.T @ t
-        yield pd.DataFrame({
-            "a": [int(a) for a in actions], "n": [acc[a][0] for a in actions], "sq": [acc[a][1] for a in actions],
-            "gram": [acc[a][2].ravel().tolist() for a in actions], "rhs": [acc[a][3].tolist() for a in actions],
-        })
+            value_next = phi_next @ weights.T
+            greedy = value_next.argmax(axis=1)
+            going_on = np.where(pdf["d"].to_numpy(bool), 0.0, gamma)
+            reward = pdf["r"].to_numpy(np.float64)
+            for i in range(len(actions)):
+                rows = slice(i * n_feat, (i + 1) * n_feat)
+                own = phi[act == i]
+                matrix[rows, rows] += own.T @ own
+                right[rows] += own.T @ reward[act == i]
+                for j in range(len(actions)):
+                    both = (act == i) & (greedy == j)
+                    matrix[rows, j * n_feat:(j + 1) * n_feat] -= phi[both].T @ (phi_next[both] * going_on[both, None])
+            error = reward + going_on * value_next.max(axis=1) - (phi * weights[act]).sum(axis=1)
+            count, square = count + len(pdf), square + float(error @ error)
+        sums = np.concatenate([matrix.ravel(), right, [count, square]])
+        yield pd.DataFrame({"place": np.arange(len(sums)), "value": sums})
 
     return run
 
 
+class NotSettledError(RuntimeError):
+    """The learned values still changed in the last round."""
+
+
 @dataclass
 class FittedQ:
     weights: np.ndarray                 # (actions, features)
@@ -78,13 +89,14 @@ class FittedQ:
 
 def fit(log: DataFrame, obs: str = "obs", next_obs: str = "next_obs", action: str = "action",
         reward: str = "reward", done: str = "done", dims: int = 4, gamma: float = 0.99,
-        rounds: int = 30, blend: float = 1.0, ridge: float = 1e-6, tol: float = 1e-8,
+        rounds: int = 200, blend: float = 1.0, ridge: float = 1e-9, tol: float = 1e-6,
         actions=(0, 1)) -> FittedQ:
-    """Run up to ``rounds`` rounds of fitted Q iteration on a log of transitions.
+    """Learn until no weight changes by more than ``tol`` times the largest weight.
 
-    ``blend`` is the soft target update: the target weights move that share
-    of the way to each new fit (1.0 replaces them).  Rows with a missing
-    observation are skipped.
+    ``blend`` is the soft target update: the weights move that share of the
+    way to each new solution (1.0 replaces them).  Rows with a missing
+    observation or another action are skipped.  Raises ``NotSettledError`` if
+    the values have not settled after ``rounds`` rounds.
     """
     spark = log.sparkSession
     checkpoint_dir(spark)
@@ -97,32 +109,24 @@ def fit(log: DataFrame, obs: str = "obs", next_obs: str = "next_obs", action: st
         )
         .checkpoint(eager=True)
     )
-    actions = list(actions)
-    target = np.zeros((len(actions), n_feat))
-    history = []
-    change, done_rounds = float("inf"), 0
+    actions = sorted(actions)
+    size = len(actions) * n_feat
+    target, history = np.zeros((len(actions), n_feat)), []
     for rnd in range(1, rounds + 1):
-        parts = prepared.mapInPandas(_partials(target, actions, gamma), PARTIAL_SCHEMA).collect()
-        fitted = target.copy()
-        total_n, total_sq = 0, 0.0
-        for i, a in enumerate(actions):
-            mine = [r for r in parts if r["a"] == a and r["n"] > 0]
-            if not mine:
-                continue
-            n = sum(r["n"] for r in mine)
-            gram = sum(np.array(r["gram"]).reshape(n_feat, n_feat) for r in mine)
-            rhs = sum(np.array(r["rhs"]) for r in mine)
-            fitted[i] = np.linalg.solve(gram + ridge * max(1.0, n) * np.eye(n_feat), rhs)
-            total_n += n
-            total_sq += sum(r["sq"] for r in mine)
+        sums = prepared.mapInPandas(_system_sums(target, actions, gamma), "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+        total = np.zeros(size * size + size + 2)
+        for r in sums.collect():
+            total[r["place"]] = r["value"]
+        matrix, right = total[:size * size].reshape(size, size), total[size * size:-2]
+        count, square = total[-2:]
+        fitted = np.linalg.solve(matrix + ridge * max(1.0, count) * np.eye(size), right).reshape(target.shape)
         new_target = (1 - blend) * target + blend * fitted
         change = float(np.max(np.abs(new_target - target)))
         target = new_target
-        done_rounds = rnd
-        history.append((rnd, change, total_sq / max(total_n, 1)))
-        if change < tol:
-            break
-    return FittedQ(target, actions, done_rounds, change, history)
+        history.append((rnd, change, square / max(count, 1)))
+        if change <= tol * max(1.0, float(np.abs(target).max())):
+            return FittedQ(target, actions, rnd, change, history)
+    raise NotSettledError(f"the weights still change by {change:.3g} after {rounds} rounds")
 
 
 def q_columns(model: FittedQ, obs: Column, dims: int = 4) -> dict[int, Column]:

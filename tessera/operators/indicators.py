@@ -167,7 +167,8 @@ def panel_summary_approx(panel: DataFrame, areas: DataFrame, accuracy: int = 10_
     long = long.where(F.col("value").isNotNull()).withColumn(
         "year", F.substring(F.col("year_col"), 2, 4).cast("int")
     )
-    q = F.percentile_approx("value", list(QUARTILES), accuracy)
+    # the sketch returns rank ceil(p * n) - 1; where n / 4 is whole, the next rank is nearer to (n - 1) / 4
+    q = F.percentile_approx("value", [p + 1e-6 if p < 0.5 else p for p in QUARTILES], accuracy)
     return (
         long.groupBy("indicator_code", "year")
         .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), q.alias("_q"),

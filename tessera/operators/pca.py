@@ -121,6 +121,11 @@ class ImputationModel:
     sd: np.ndarray         # column sample standard deviations of the completed matrix
     corr: np.ndarray       # correlation matrix of the completed matrix
     n_rows: int
+    regularized: bool = False
+
+
+class NotConvergedError(RuntimeError):
+    """An iteration that must reach its fixed point ran out of rounds."""
 
 
 def _completed_moments(st: PatternStats, A: np.ndarray, a: np.ndarray):
@@ -135,10 +140,18 @@ def _completed_moments(st: PatternStats, A: np.ndarray, a: np.ndarray):
     return m, cov, xbar
 
 
-def _top_subspace(corr: np.ndarray, ncp: int) -> np.ndarray:
+def _projection(corr: np.ndarray, ncp: int, regularized: bool) -> np.ndarray:
+    """Projection onto the top ``ncp`` eigenvectors of a correlation matrix.
+
+    The regularised form shrinks each direction by the share of its
+    eigenvalue that is noise, taken as the mean of the eigenvalues left out.
+    """
     w, V = np.linalg.eigh(corr)
-    order = np.argsort(w)[::-1]
-    return V[:, order[:ncp]]
+    w, V = w[::-1], V[:, ::-1]
+    top = V[:, :ncp]
+    if not regularized or ncp == len(w):
+        return top @ top.T
+    return (top * np.maximum(w[:ncp] - w[ncp:].mean(), 0.0) / w[:ncp]) @ top.T
 
 
 def _check_spread(sd: np.ndarray, names=None) -> None:
@@ -149,7 +162,7 @@ def _check_spread(sd: np.ndarray, names=None) -> None:
 
 
 def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int = 100_000,
-                 names=None) -> ImputationModel:
+                 names=None, regularized: bool = False) -> ImputationModel:
     """Run iterative PCA imputation to its fixed point on pattern summaries.
 
     Round t: with m, s the column means and sample standard deviations of
@@ -158,7 +171,10 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
     the standardised row.  The stop test is the root mean square change of
     each pattern's missing cells relative to their root mean square value,
     below ``tol`` (so the largest change over a pattern's rows is at most
-    ``tol * sqrt(rows)`` relative).
+    ``tol * sqrt(rows)`` relative).  With ``regularized`` the projection is
+    shrunk by the noise level, which also keeps the iteration from drifting
+    between directions of nearly equal weight.  Raises ``NotConvergedError``
+    when the fixed point is not reached.
     """
     masks, n = st.masks, st.n
     G, p = masks.shape
@@ -181,8 +197,7 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
             m, cov, xbar = _completed_moments(st, A, a)
             sd = np.sqrt(np.diag(cov))
             _check_spread(sd, names)
-            V = _top_subspace(cov / np.outer(sd, sd), ncp)
-            K = sd[:, None] * (V @ V.T) / sd[None, :]
+            K = sd[:, None] * _projection(cov / np.outer(sd, sd), ncp, regularized) / sd[None, :]
             Gm = np.where(masks[:, :, None], K[None, :, :], eye[None, :, :])
             A_new = Gm @ A
             a_new = np.einsum("gjk,gk->gj", Gm, a) + masks * ((eye - K) @ m)[None, :]
@@ -198,12 +213,14 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
             if change <= tol:
                 converged = True
                 break
+        if not converged:
+            raise NotConvergedError(f"imputation at rank {ncp} still changes by {change:.3g} after {rounds} rounds")
     else:
         converged, change = True, 0.0
     m, cov, _ = _completed_moments(st, A, a)
     sd = np.sqrt(np.diag(cov))
     _check_spread(sd, names)
-    return ImputationModel(st, A, a, ncp, rounds, converged, change, m, sd, cov / np.outer(sd, sd), int(N))
+    return ImputationModel(st, A, a, ncp, rounds, converged, change, m, sd, cov / np.outer(sd, sd), int(N), regularized)
 
 
 def gcv_error(model: ImputationModel) -> tuple[float, float]:
@@ -216,9 +233,8 @@ def gcv_error(model: ImputationModel) -> tuple[float, float]:
     """
     st, k = model.stats, model.ncp
     G, p = st.masks.shape
-    V = _top_subspace(model.corr, k) if k > 0 else np.zeros((p, 0))
     D, Dinv = np.diag(model.sd), np.diag(1.0 / model.sd)
-    K = D @ (V @ V.T) @ Dinv
+    K = D @ _projection(model.corr, k, model.regularized) @ Dinv
     rss = 0.0
     eye = np.eye(p)
     xbar = np.einsum("gjk,gk->gj", model.A, st.mean) + model.a
@@ -234,27 +250,20 @@ def gcv_error(model: ImputationModel) -> tuple[float, float]:
     return rss, crit
 
 
-def estimate_ncp(st: PatternStats, ncp_min: int = 0, ncp_max: int = 5, names=None,
-                 max_rounds: int = 5_000) -> pd.DataFrame:
-    """GCV criterion per rank; the chosen rank is the smallest with the least criterion
-    among the ranks whose imputation converged.
+def estimate_ncp(st: PatternStats, ncp_min: int = 0, ncp_max: int = 5, names=None, tol: float = 1e-9) -> pd.DataFrame:
+    """GCV criterion of the regularised fit per rank; the chosen rank is the smallest with the least criterion.
 
-    A rank whose imputation has not converged after ``max_rounds`` rounds
-    (two nearly equal eigenvalues can make the subspace drift slowly) is
-    scored at its last round and reported with ``converged`` false; it is
-    chosen only when no rank converged.
+    Every rank is run to its fixed point, and every rank competes.
     """
     p = st.masks.shape[1]
     rows = []
     for k in range(ncp_min, min(ncp_max, p - 1) + 1):
-        model = impute_model(st, k, names=names, max_rounds=max_rounds)
+        model = impute_model(st, k, tol=tol, names=names, regularized=True)
         rss, crit = gcv_error(model)
         rows.append({"ncp": k, "rss": rss, "gcv": crit, "rounds": model.rounds, "converged": model.converged})
     out = pd.DataFrame(rows)
-    pool = out[out["converged"] & np.isfinite(out["gcv"])]
-    if pool.empty:
-        pool = out[np.isfinite(out["gcv"])]
-    best = pool.loc[pool["gcv"].idxmin(), "ncp"] if not pool.empty else ncp_min
+    finite = out[np.isfinite(out["gcv"])]
+    best = finite.loc[finite["gcv"].idxmin(), "ncp"] if not finite.empty else ncp_min
     out["chosen"] = out["ncp"] == best
     return out
 
@@ -295,11 +304,11 @@ def apply_maps(matrix: DataFrame, variables, maps: DataFrame, keys=()) -> DataFr
     return joined.withColumns(filled).drop("_pattern", "coef").select(*matrix.columns)
 
 
-def impute(matrix: DataFrame, variables, ncp: int, tol: float = 1e-12) -> tuple[DataFrame, ImputationModel]:
+def impute(matrix: DataFrame, variables, ncp: int, tol: float = 1e-12, regularized: bool = False) -> tuple[DataFrame, ImputationModel]:
     """Complete ``matrix`` by iterative PCA imputation at rank ``ncp`` (0 is mean filling)."""
     variables = list(variables)
     st = collect_patterns(pattern_summary(matrix, variables), len(variables))
-    model = impute_model(st, ncp, tol=tol, names=variables)
+    model = impute_model(st, ncp, tol=tol, names=variables, regularized=regularized)
     maps = map_table(matrix.sparkSession, model)
     return apply_maps(matrix, variables, maps), model
 

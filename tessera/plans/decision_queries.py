@@ -95,7 +95,7 @@ def _q_table(transitions: DataFrame, solution: mdp.Solution) -> DataFrame:
 def optimal_q(spark: SparkSession, data_dir: str) -> DataFrame:
     """Optimal action values from value iteration run close to the exact fixed point."""
     t = _transitions(spark, data_dir)
-    return _q_table(t, mdp.solve(t, method="value", gamma=GAMMA, tol=EXACT_TOL, max_sweeps=100_000))
+    return _q_table(t, mdp.solve(t, method="value", gamma=GAMMA, tol=EXACT_TOL, max_sweeps=100_000, must_converge=True))
 
 
 def q_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def q_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def uniform_policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value of picking each of a state's actions with equal probability."""
     solution = mdp.solve(_transitions(spark, data_dir), method="evaluate", gamma=GAMMA, tol=EXACT_TOL,
-                         max_sweeps=100_000)
+                         max_sweeps=100_000, must_converge=True)
     return solution.values.select("env_id", "state", "value")
 
 
@@ -114,7 +114,7 @@ def behaviour_policy_values(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _transitions(spark, data_dir)
     logged = _steps(spark, data_dir)
     weights = logged.groupBy("state", "action").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    solution = mdp.solve(t, method="evaluate", gamma=GAMMA, tol=EXACT_TOL, max_sweeps=100_000, weights=weights)
+    solution = mdp.solve(t, method="evaluate", gamma=GAMMA, tol=EXACT_TOL, max_sweeps=100_000, must_converge=True, weights=weights)
     per_state = logged.groupBy("state").agg(F.count(F.lit(1)).alias("logged_steps"))
     return solution.values.join(per_state, "state", "left").select(
         "env_id", "state", F.coalesce(F.col("logged_steps"), F.lit(0)).cast("bigint").alias("logged_steps"), "value"
@@ -235,7 +235,7 @@ def grid_offline_q_learning_job(spark: SparkSession, data_dir: str, output_dir:
     tabular, full target update), run to its fixed point; store the action-value table."""
     out = output_dir or scratch_path(spark, "grid_offline_q_learning")
     logged = _steps(spark, data_dir)
-    solution = mdp.solve(None, method="value", gamma=gamma, tol=tol, max_sweeps=200_000,
+    solution = mdp.solve(None, method="value", gamma=gamma, tol=tol, max_sweeps=200_000, must_converge=True,
                          rows=offline_q_rows(logged))
     visits = logged.groupBy("state", "action").agg(F.count(F.lit(1)).alias("visits"))
     best = F.max("q").over(Window.partitionBy("state"))

@@ -282,7 +282,7 @@ def indicator_matrix_job(spark: SparkSession, data_dir: str, output_path: str |
     st = pca.collect_patterns(pca.pattern_summary(matrix, names), len(names))
     choice = pca.estimate_ncp(st, 0, ncp_max, names=names)
     ncp = int(choice.loc[choice["chosen"], "ncp"].iloc[0])
-    model = pca.impute_model(st, ncp, names=names, max_rounds=5_000)
+    model = pca.impute_model(st, ncp, names=names, regularized=True)
     filled = pca.apply_maps(matrix, names, pca.map_table(spark, model))
     path = output_path or scratch_path(spark, "indicator_matrix")
     write_matrix(filled.select("area_name", "area_code", *names), path, ["area_name"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ def pole_time_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- offline learning ---------------------------------------------------------
 
 def pole_offline_q_learning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                                rounds: int = 30, gamma: float = 0.99) -> JobResult:
+                                rounds: int = 200, gamma: float = 0.99) -> JobResult:
     """Learn action values over the four observations from the frame log alone.
 
     Stores the learned weights per (action, feature) and the per-round fit
@@ -137,3 +138,30 @@ def pole_offline_q_learning_job(spark: SparkSession, data_dir: str, output_dir:
 
 def pole_offline_q_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     return pole_offline_q_learning_job(spark, data_dir).table
+
+
+def action_choice(log: DataFrame, model: fitted_q.FittedQ, gamma: float = 0.99) -> DataFrame:
+    """Learned values and the better action at each frame's observation, and the frame's own target.
+
+    A missing observation has no values and no best action.
+    """
+    q, q_next = (fitted_q.q_columns(model, F.col(c)) for c in ("obs", "next_obs"))
+    return log.select(
+        "frame_id", "action", q[0].alias("q0"), q[1].alias("q1"),
+        F.when(q[0].isNotNull(), (q[1] > q[0]).cast("int")).alias("best_action"),
+        (F.col("reward") + F.when(F.col("done"), 0.0).otherwise(gamma * F.greatest(q_next[0], q_next[1]))).alias("target"),
+    )
+
+
+def pole_action_choice_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> JobResult:
+    """Learn the balancing task from the frame log, store the model and choose an action for every frame."""
+    learned = pole_offline_q_learning_job(spark, data_dir, output_dir)
+    rows = learned.table.orderBy("action").collect()  # one row per action and feature
+    names = fitted_q.feature_names(4)
+    weights = np.array([[next(r["weight"] for r in rows if (r["action"], r["feature"]) == (a, n)) for n in names] for a in (0, 1)])
+    model = fitted_q.FittedQ(weights, [0, 1], learned.facts["rounds"], learned.facts["last_change"])
+    return JobResult(action_choice(frames(spark, data_dir), model), learned.facts)
+
+
+def pole_action_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pole_action_choice_job(spark, data_dir).table

@@ -105,9 +105,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Header CSV scan; empty cells and the given tokens become null.
 
     Without a schema the column types are inferred from the data (one extra
-    pass over the file); production jobs should pass a schema.
+    pass over the file); production jobs should pass a schema.  The first
+    token is also left out of the inference, so numbers stay numbers.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    if null_tokens:
+        reader = reader.option("nullValue", null_tokens[0])
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -144,12 +147,12 @@ def read_indicator_tables(spark: SparkSession, paths: dict[str, str], fmt: str =
 def write_matrix(df: DataFrame, path: str, id_cols: list[str], fmt: str = "csv") -> None:
     """Write a completed matrix with its row labels first.
 
-    Labels may hold commas and quotes, so CSV output quotes and escapes them.
+    Labels may hold commas, quotes and outer blanks; CSV output keeps them all.
     The target path must not exist yet: the writer never replaces data.
     """
     ordered = df.select(*id_cols, *[c for c in df.columns if c not in id_cols])
     writer = ordered.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+        writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     else:
         writer.format(fmt).save(path)

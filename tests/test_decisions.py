@@ -111,16 +111,28 @@ def test_uniform_evaluation_and_q_values_match_brute_force(spark, sf001):
 @pytest.mark.parametrize("method", ["value", "evaluate", "policy"])
 def test_distributed_path_agrees_with_per_environment_path(spark, sf001, method):
     t = dq._transitions(spark, sf001)
-    kw = dict(method=method, gamma=0.5, tol=1e-6, max_sweeps=200, max_rounds=20)
+    for max_sweeps in (3, 200):
+        compare_solver_paths(t, dict(method=method, gamma=0.5, tol=1e-6, max_sweeps=max_sweeps, max_rounds=2 if max_sweeps == 3 else 20))
+
+
+def compare_solver_paths(t, kw):
+    # at convergence the distributed path sweeps all environments as often as the slowest needs
+    near = 1e-9 if kw["max_sweeps"] == 3 else 1e-5
     local = {r["state"]: r["value"] for r in mdp.solve(t, **kw).values.collect()}
     dist_sol = mdp.solve(t, max_local_rows=0, **kw)
     dist = {r["state"]: r["value"] for r in dist_sol.values.collect()}
     assert set(local) == set(dist)
     for s in local:
-        assert dist[s] == pytest.approx(local[s], abs=1e-5)
+        assert dist[s] == pytest.approx(local[s], abs=near)
     ql = {(r["state"], r["action"]): r["q"] for r in mdp.solve(t, **kw).q.collect()}
     qd = {(r["state"], r["action"]): r["q"] for r in dist_sol.q.collect()}
     assert set(ql) == set(qd)
+    assert all(qd[k] == pytest.approx(ql[k], abs=near) for k in ql)
+
+
+def test_a_solve_that_must_converge_says_so(spark, sf001):
+    with pytest.raises(RuntimeError, match="still change"):
+        mdp.solve(dq._transitions(spark, sf001), gamma=0.9, tol=1e-12, max_sweeps=3, must_converge=True)
 
 
 def test_transition_model_matches_pandas_on_odd_rows(spark, odd_dir):

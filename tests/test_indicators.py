@@ -132,8 +132,10 @@ def test_panel_summary_approx_quartiles_are_near_rank(spark, data_dir):
         assert r.mean == pytest.approx(vals.mean())
         for q, got_q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             ranks = np.where(vals == got_q)[0]
-            # the sketch's rank is ceil(q n) - 1, which is less than one rank from q (n - 1)
-            assert len(ranks) and np.min(np.abs(ranks - q * (n - 1))) <= max(0.01 * n, 1.0)
+            target = q * (n - 1)
+            nearest = min(target - np.floor(target), np.ceil(target) - target)
+            # a whole rank on either side will do only where none is within the bound
+            assert len(ranks) and np.min(np.abs(ranks - target)) <= (0.01 * n if nearest <= 0.01 * n else 1.0) + 1e-9
 
 
 def test_pca_fit_and_diagnostics_follow_their_laws(spark, data_dir):
@@ -213,7 +215,7 @@ def test_estimate_ncp_and_matrix_job_round_trip(spark, data_dir):
     job = iq.indicator_matrix_job(spark, data_dir)
     stored = job.table.toPandas().set_index("area_code").sort_index()
     m = iq.wide(spark, data_dir)
-    direct, _ = pca.impute(m.df, m.variables, job.facts["ncp"])
+    direct, _ = pca.impute(m.df, m.variables, job.facts["ncp"], regularized=True)
     exp = direct.toPandas().set_index("area_code").sort_index()
     assert list(stored.area_name) == list(exp.area_name)
     np.testing.assert_allclose(stored[NAMES].to_numpy(float), exp[NAMES].to_numpy(float), rtol=1e-12)
@@ -223,3 +225,15 @@ def test_short_names_reject_collisions(spark):
     df = spark.createDataFrame([("A", "Rural power"), ("B", "Rural roads")], "indicator_code string, indicator_name string")
     with pytest.raises(ind.NameCollisionError):
         ind.short_names(df, ["A", "B"])
+
+
+def test_rank_search_runs_every_rank_to_the_end(spark):
+    """Made-up data of rank 3 with gaps: the slowest ranks finish too, and the least criterion wins."""
+    rng = np.random.default_rng(11)
+    X = rng.normal(size=(400, 3)) @ rng.normal(size=(3, 9)) + 0.05 * rng.normal(size=(400, 9))
+    X[rng.random(X.shape) < 0.1] = np.nan
+    names = [f"v{j}" for j in range(9)]
+    df = spark.createDataFrame([tuple(None if np.isnan(x) else float(x) for x in row) for row in X], ", ".join(f"{n} double" for n in names))
+    table = pca.estimate_ncp(pca.collect_patterns(pca.pattern_summary(df, names), 9), 0, 5, names=names)
+    assert table["converged"].all() and list(table["ncp"]) == list(range(6))
+    assert list(table.loc[table["chosen"], "ncp"]) == [3] == [table.loc[table["gcv"].idxmin(), "ncp"]]

@@ -87,6 +87,42 @@ def test_fitted_q_recovers_a_made_up_linear_q_function(spark):
     pdf = pd.DataFrame({"obs": list(obs), "next_obs": list(obs), "action": act.astype(np.int32),
                         "reward": reward, "done": True})
     df = spark.createDataFrame(pdf, "obs array<float>, next_obs array<float>, action int, reward double, done boolean")
-    model = fitted_q.fit(df.repartition(3), rounds=3, ridge=0.0)
+    model = fitted_q.fit(df.repartition(3), rounds=3, ridge=0.0, tol=1e-9)
     assert np.allclose(model.weights, true_w, atol=1e-6)
     assert model.history[-1][1] < 1e-9
+
+
+def test_fitted_q_matches_repeated_regression_on_unfinished_episodes(spark):
+    """Made-up frames of long episodes, against plain NumPy regression rounds run to their end."""
+    rng = np.random.default_rng(6)
+    n, gamma = 3000, 0.8
+    obs, act = rng.normal(size=(n, 4)).astype(np.float32), rng.integers(0, 2, size=n)
+    nxt = (0.5 * obs + 0.1 * act[:, None] + 0.1 * rng.normal(size=(n, 4))).astype(np.float32)
+    reward, done = obs[:, 0] * (2.0 * act - 1) + 1.0, rng.random(n) < 0.05
+    phi, phi_next, w = fitted_q.feature_matrix(obs.astype(float)), fitted_q.feature_matrix(nxt.astype(float)), np.zeros((2, 15))
+    for _ in range(400):
+        y = reward + np.where(done, 0.0, gamma * (phi_next @ w.T).max(axis=1))
+        w = np.stack([np.linalg.lstsq(phi[act == a], y[act == a], rcond=None)[0] for a in (0, 1)])
+    pdf = pd.DataFrame({"frame_id": range(n), "obs": list(obs), "next_obs": list(nxt), "action": act.astype(np.int32), "reward": reward.astype(float), "done": done})
+    df = spark.createDataFrame(pdf, "frame_id long, obs array<float>, next_obs array<float>, action int, reward double, done boolean")
+    model = fitted_q.fit(df.repartition(3), gamma=gamma, ridge=0.0)
+    assert np.allclose(model.weights, w, atol=1e-4)
+    assert (~done).mean() > 0.9
+    got = pq.action_choice(df, model, gamma).toPandas().set_index("frame_id").sort_index()
+    values = phi @ w.T
+    assert np.allclose(got[["q0", "q1"]], values, atol=1e-3)
+    clear = np.abs(values[:, 0] - values[:, 1]) > 1e-2
+    assert (got["best_action"].to_numpy() == values.argmax(axis=1))[clear].all()
+    with pytest.raises(fitted_q.NotSettledError):
+        fitted_q.fit(df, gamma=gamma, rounds=1)
+
+
+def test_action_choice_keeps_its_laws(spark, data_dir):
+    got = pq.pole_action_choice(spark, data_dir).toPandas()
+    raw = pd.read_parquet(os.path.join(data_dir, "pole_frames.parquet")).drop_duplicates("frame_id").set_index("frame_id")
+    assert len(got) == len(raw)
+    seen = got[got.q0.notna()]
+    assert set(got[got.q0.isna()].frame_id) == set(raw.index[raw.obs.isna()])
+    for a, q in ((0, "q0"), (1, "q1")):
+        own = seen[seen.action == a]
+        assert own[q].mean() == pytest.approx(own.target.mean(), rel=0.01)
