@@ -14,7 +14,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and list what the files hold."""
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(read(spark, data_dir, "documents"), path, bpe.read_model(), end_id=2)
-    return token_store.checksums(token_store.read_tokens(spark, path))
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

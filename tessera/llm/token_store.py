@@ -120,7 +120,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the token files below ``path``.
 
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``,
-    ``ids`` (binary, little-endian unsigned 32-bit).
+    ``ids`` (binary, little-endian unsigned 32-bit) and ``ids_crc32``, their
+    unsigned CRC-32.  Ids that are not selected do not leave their task.
     """
     dictionary = spark.read.parquet(f"{path}/dictionary").first().value
 
@@ -147,11 +148,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.mapInArrow(totals, "path string, total long").select(
         "path", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
-    rows = files.mapInArrow(documents, "path string, doc_id long, within long, n_tokens long, ids binary")
+    rows = files.mapInArrow(documents, "path string, doc_id long, within long, n_tokens long, ids binary").withColumn("ids_crc32", F.crc32("ids"))
     return rows.join(starts, "path").select(
-        shown_id(), (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids")
-
-
-def checksums(tokens: DataFrame) -> DataFrame:
-    """``read_tokens`` with the unsigned CRC-32 of the ids (``ids_crc32``) in place of the ids."""
-    return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+        shown_id(), (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids", "ids_crc32")
