@@ -118,13 +118,14 @@ def test_distributed_path_agrees_with_per_environment_path(spark, sf001, method)
 def compare_solver_paths(t, kw):
     # at convergence the distributed path sweeps all environments as often as the slowest needs
     near = 1e-9 if kw["max_sweeps"] == 3 else 1e-5
-    local = {r["state"]: r["value"] for r in mdp.solve(t, **kw).values.collect()}
+    local_sol = mdp.solve(t, **kw)
+    local = {r["state"]: r["value"] for r in local_sol.values.collect()}
     dist_sol = mdp.solve(t, max_local_rows=0, **kw)
     dist = {r["state"]: r["value"] for r in dist_sol.values.collect()}
     assert set(local) == set(dist)
     for s in local:
         assert dist[s] == pytest.approx(local[s], abs=near)
-    ql = {(r["state"], r["action"]): r["q"] for r in mdp.solve(t, **kw).q.collect()}
+    ql = {(r["state"], r["action"]): r["q"] for r in local_sol.q.collect()}
     qd = {(r["state"], r["action"]): r["q"] for r in dist_sol.q.collect()}
     assert set(ql) == set(qd)
     assert all(qd[k] == pytest.approx(ql[k], abs=near) for k in ql)
