@@ -8,11 +8,13 @@ which are small, with a window over the group they are a share of.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import percent, ratio
-from tessera.operators.loans import MONEY, SIZE_LEVELS, with_terms
+from tessera.operators.loans import DEFAULT_AS_OF, MONEY, SIZE_LEVELS, size_rank, with_terms
 
 DIMENSIONS = ("company_type", "industry", "company_size", "times_rescheduled")
 NEW, EXISTING = "New", "Existing"
@@ -312,51 +314,79 @@ def _graph_table(book: DataFrame, view: str, graph: str) -> tuple[DataFrame, lis
     return interest_rate_by(book, dim), [dim], cols
 
 
+def _sort_key(column: str) -> Column:
+    """What the groups of ``column`` sort by: sizes by level, new clients first, others by value."""
+    if column == "company_size":
+        return size_rank(F.col(column))
+    return F.col(column) == EXISTING if column == "client_type" else F.col(column)
+
+
+def _chart_order(view: str, keys: list[str], measure: str) -> list[Column]:
+    """Order of a chart's points: client charts by group, then month; others by month or status, then measure."""
+    first = [F.col(k) for k in keys if k in ("start_month", "account_status")]
+    category = [_sort_key(k) for k in keys if k not in ("start_month", "account_status")]
+    by = [*category, *first] if view == "Sales Manager Clients" else [*first, F.col(measure), *category]
+    return [c.asc_nulls_last() for c in by]
+
+
 def report(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
-    """The table behind one menu choice: its key columns and the chosen measure.
+    """The table behind one menu choice, in chart order: its key columns and the chosen measure.
 
     Raises ``ValueError`` for a choice the menu does not offer.
     """
-    allowed = MENU.get(view, {}).get(graph, ())
-    if value not in allowed:
+    if value not in MENU.get(view, {}).get(graph, ()):
         raise ValueError(f"no report for view={view!r}, graph={graph!r}, value={value!r}")
     table, keys, cols = _graph_table(book, view, graph)
-    return table.select(*keys, cols[value])
-
-
-def _long(table: DataFrame, keys: list[str], view: str, graph: str, measures: dict[str, str]) -> DataFrame:
-    """Rows of one report in the common long shape, one per key row and value choice."""
-    period = F.col("start_month") if "start_month" in keys else F.lit(None).cast("date")
-    groups = [F.col(k).cast("string") for k in keys if k != "start_month"]
-    groups += [F.lit(None).cast("string")] * (2 - len(groups))
-    choices = F.explode(F.array(*[
-        F.struct(F.lit(v).alias("value"), F.col(c).cast("double").alias("measure")) for v, c in measures.items()
-    ]))
-    return table.select(
-        F.lit(view).alias("view"), F.lit(graph).alias("graph"), period.alias("period"),
-        groups[0].alias("group_1"), groups[1].alias("group_2"), choices.alias("c"),
-    ).select("view", "graph", "c.value", "period", "group_1", "group_2", "c.measure")
-
-
-def report_long(book: DataFrame, view: str, graph: str, value: str) -> DataFrame:
-    """One menu choice in a common long shape: period, two text groups and a double measure."""
-    report(book, view, graph, value)
-    table, keys, cols = _graph_table(book, view, graph)
-    return _long(table, keys, view, graph, {value: cols[value]})
+    return table.orderBy(*_chart_order(view, keys, cols[value])).select(*keys, cols[value])
 
 
-def all_reports(book: DataFrame) -> DataFrame:
-    """Every menu choice stacked in the long shape of ``report_long``.
+def charts(book: DataFrame) -> DataFrame:
+    """The points of every menu chart, numbered in the order in which the chart shows them.
 
-    Each (view, graph) report is computed once; its value choices are
-    measure columns of the same aggregate, unpivoted into rows.
+    Each (view, graph) report is aggregated once; its value choices are columns
+    of that aggregate.  The windows run over finished reports, which hold one
+    row per month, status or group and no longer one per loan.
     """
     parts = []
     for view, graphs in MENU.items():
         for graph in graphs:
             table, keys, cols = _graph_table(book, view, graph)
-            parts.append(_long(table, keys, view, graph, cols))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            # a constant key: one chart is one ordered list
+            places = {f"_{k}": F.row_number().over(Window.partitionBy(F.lit(graph)).orderBy(*_chart_order(view, keys, c)))
+                      for k, c in enumerate(cols.values())}
+            points = F.explode(F.array(*[
+                F.struct(F.lit(v).alias("value"), F.col(f"_{k}").alias("position"), F.col(c).cast("double").alias("y"))
+                for k, (v, c) in enumerate(cols.items())]))
+            category = [F.col(k).cast("string") for k in keys if k not in ("start_month", "account_status")]
+            parts.append(table.withColumns(places).select(
+                F.lit(view).alias("view"), F.lit(graph).alias("graph"), points.alias("p"),
+                (F.col("start_month") if "start_month" in keys else F.lit(None).cast("date")).alias("start_month"),
+                (F.col("account_status") if "account_status" in keys else F.lit(None).cast("string")).alias("account_status"),
+                (category[0] if category else F.lit(None).cast("string")).alias("category"),
+            ).select("view", "graph", "p.value", "p.position", "start_month", "account_status", "category", "p.y"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _months(date: Column) -> Column:
+    return F.year(date) * 12 + F.month(date)
+
+
+def repayment_vintages(book: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each start month's principal that was repaid by each month of age, up to ``as_of``.
+
+    Payments before the start month count from age 0, those after ``as_of`` and
+    those without a date not at all.  One aggregate over the book leaves a row
+    per month and payment age; ages without payments are filled in from there.
+    """
+    counts = F.col("paid_date") <= F.lit(as_of)
+    age = F.when(counts, F.greatest(F.lit(0), _months(F.col("paid_date")) - _months(F.col("start_month"))))
+    per_age = book.where(F.col("start_month") <= F.lit(as_of)).groupBy("start_month", age.alias("age")).agg(
+        _sum_money("current_principal").alias("lent"), _sum_money("paid_principal").alias("repaid"))
+    # at most one entry per month between the first loan and as_of
+    paid = F.collect_list(F.when(F.col("age").isNotNull(), F.struct("age", "repaid")))
+    months = per_age.groupBy("start_month").agg(_sum_money("lent").alias("lent"), paid.alias("paid"))
+    ages = F.explode(F.sequence(F.lit(0), _months(F.lit(as_of)) - _months(F.col("start_month"))))
+    so_far = F.aggregate(F.filter("paid", lambda p: p["age"] <= F.col("age_months")), F.lit(0).cast(MONEY),
+                         lambda total, p: (total + p["repaid"]).cast(MONEY))
+    return months.withColumn("age_months", ages).withColumn("repaid", so_far).select(
+        "start_month", "age_months", "lent", "repaid", percent(F.col("repaid"), F.col("lent")).alias("repaid_percent"))

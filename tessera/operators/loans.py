@@ -186,3 +186,35 @@ def loan_book(repayments: DataFrame, borrowers: DataFrame, as_of=DEFAULT_AS_OF)
         })
         .select(*BOOK_COLUMNS)
     )
+
+
+def orphaned_repayments(repayments: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Exported loan rows whose client is not in the client table; a null client never is."""
+    return repayments.join(borrowers.select("client_uuid"), "client_uuid", "left_anti").select(*repayments.columns)
+
+
+def book_reconciliation(repayments: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Rows, distinct loans and principal on the way from the export to the book: five items.
+
+    exported - orphaned + fan-out = book; ``clean`` holds each loan with a
+    client once.  Everything is summed per loan first, so loans are counted
+    without a second shuffle.
+    """
+    clients = borrowers.where(F.col("client_uuid").isNotNull()).groupBy("client_uuid").agg(F.count(F.lit(1)).alias("matches"))
+    rows = repayments.join(clients, "client_uuid", "left").select(
+        "loan_id", F.col("current_principal").alias("amount"), F.coalesce("matches", F.lit(0)).alias("matches"))
+    matched = F.col("matches") > 0
+    weights = {
+        "exported": F.lit(1), "orphaned": F.when(matched, 0).otherwise(1),
+        "fan-out": F.greatest(F.col("matches") - 1, F.lit(0)), "book": F.col("matches"),
+    }
+    per_loan = rows.groupBy("loan_id").agg(
+        *[F.struct(F.sum(w.cast("long")).alias("rows"), F.sum(w.cast("decimal(10,0)") * F.col("amount")).cast(MONEY).alias("principal")).alias(item)
+          for item, w in weights.items()],
+        F.struct(F.max(matched.cast("long")).alias("rows"), F.max(F.when(matched, F.col("amount"))).alias("principal")).alias("clean"))
+    totals = per_loan.agg(*[
+        F.struct(F.lit(item).alias("item"), F.coalesce(F.sum(F.col(f"`{item}`.rows")), F.lit(0)).alias("rows"),
+                 F.count(F.when(F.col(f"`{item}`.rows") > 0, F.col("loan_id"))).alias("loans"),
+                 F.coalesce(F.sum(F.col(f"`{item}`.principal")), F.lit(0)).cast(MONEY).alias("principal")).alias(item)
+        for item in (*weights, "clean")])
+    return totals.select(F.inline(F.array(*[F.col(f"`{item}`") for item in totals.columns])))

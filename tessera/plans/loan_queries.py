@@ -9,7 +9,10 @@ start month, which later reports can read directly.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import loan_reports as reports
 from tessera.operators import loans
@@ -23,10 +26,23 @@ def _book(spark: SparkSession, data_dir: str, as_of=loans.DEFAULT_AS_OF) -> Data
 
 
 def write_loan_book(book: DataFrame, path: str) -> DataFrame:
-    """Store the book as Parquet partitioned by start month and return the stored table."""
-    book.write.mode("errorifexists").partitionBy("start_month").parquet(path)
-    stored = book.sparkSession.read.parquet(path)
-    return stored.withColumn("start_month", stored["start_month"].cast("date")).select(*loans.BOOK_COLUMNS)
+    """Store the book below ``path`` divided by start month and return the stored table.
+
+    Every run adds a version of its own, and readers take the newest one, so a
+    rerun replaces the rows without touching files that somebody may be reading.
+    Rows of one month are brought together before the write; large months are
+    split again by size, so a month has few files however many tasks there are.
+    """
+    dealt = book.sparkSession.sql("SELECT /*+ REBALANCE(start_month) */ * FROM {book}", book=book)
+    dealt.withColumn("version", F.lit(time.time_ns())).write.mode("append").partitionBy("version", "start_month").parquet(path)
+    return stored_loan_book(book.sparkSession, path)
+
+
+def stored_loan_book(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the book that ``write_loan_book`` stored below ``path``."""
+    table = spark.read.parquet(path)
+    newest = table.agg(F.max("version")).first()[0]
+    return table.where(F.col("version") == newest).withColumn("start_month", F.col("start_month").cast("date")).select(*loans.BOOK_COLUMNS)
 
 
 def loan_book_job(spark: SparkSession, data_dir: str, output_path: str | None = None,
@@ -137,7 +153,24 @@ def interest_rate_by_times_rescheduled(spark: SparkSession, data_dir: str) -> Da
     return reports.interest_rate_by(_book(spark, data_dir), "times_rescheduled")
 
 
-def loan_report_menu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 48 menu reports, each read from one stored copy of the loan book."""
-    book = loan_book_job(spark, data_dir)
-    return reports.all_reports(book)
+def loan_report_menu(spark: SparkSession, data_dir: str, view: str = "Risk Manager Stat",
+                     graph: str = "Industry", value: str = "Amount (Percent)") -> DataFrame:
+    """The table behind one menu choice, in the order of its chart; other choices are an error."""
+    return reports.report(_book(spark, data_dir), view, graph, value)
+
+
+def loan_report_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered points of all 48 menu charts, each read from one stored copy of the loan book."""
+    return reports.charts(loan_book_job(spark, data_dir))
+
+
+def repayment_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repayment_vintages(_book(spark, data_dir))
+
+
+def loan_book_reconciliation(spark: SparkSession, data_dir: str, orphans_path: str | None = None) -> DataFrame:
+    """Account for every exported loan row; loans without a client go to a table of their own."""
+    repayments, borrowers = read_table(spark, data_dir, "repayments"), read_table(spark, data_dir, "borrowers")
+    path = orphans_path or scratch_path(spark, "orphaned_repayments")
+    loans.orphaned_repayments(repayments, borrowers).write.parquet(path)
+    return loans.book_reconciliation(repayments, borrowers)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tessera.operators import loan_reports as reports
+from tessera.operators import loans
 from tessera.plans import loan_queries as lq
 from tessera.plans.sql_text import loan_sql
+from tessera.sources.tables import read_table
 from tests.frames import assert_same_rows
 
 LOAN_QUERIES = [
@@ -16,6 +19,7 @@ LOAN_QUERIES = [
     "status_by_company_type", "status_by_industry", "status_by_company_size", "status_by_times_rescheduled",
     "interest_rate_overall", "interest_rate_by_company_type", "interest_rate_by_industry",
     "interest_rate_by_company_size", "interest_rate_by_times_rescheduled",
+    "repayment_vintages", "loan_book_reconciliation",
 ]
 
 
@@ -34,20 +38,85 @@ def test_loan_book_job_writes_and_matches(spark, sf001):
     assert_same_rows(stored, sf001, loan_sql("loan_book"))
 
 
+def test_rerun_replaces_the_stored_book(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        stored = lq.loan_book_job(spark, odd_dir, str(tmp_path / "book"))
+        assert_same_rows(stored, odd_dir, loan_sql("loan_book"))
+
+
+def test_orphaned_loans_are_set_aside(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "orphans")
+    items = {r["item"]: r for r in lq.loan_book_reconciliation(spark, odd_dir, path).collect()}
+    assert spark.read.parquet(path).count() == items["orphaned"]["rows"] > 0
+    assert items["exported"]["rows"] - items["orphaned"]["rows"] + items["fan-out"]["rows"] == items["book"]["rows"]
+
+
+def test_reconciliation_of_empty_tables_is_all_zero(spark, sf001):
+    none = [read_table(spark, sf001, t).limit(0) for t in ("repayments", "borrowers")]
+    assert {tuple(r)[1:] for r in loans.book_reconciliation(*none).collect()} == {(0, 0, 0)}
+
+
 def test_menu_has_48_choices_and_rejects_others(spark, sf001):
-    from tessera.operators.loan_reports import menu_choices, report
-    assert len(menu_choices()) == 48
-    book = lq._book(spark, sf001)
+    assert len(reports.menu_choices()) == 48
     with pytest.raises(ValueError):
-        report(book, "Risk Manager Int", "Overall", "Count")
+        lq.loan_report_menu(spark, sf001, "Risk Manager Int", "Overall", "Count")
     with pytest.raises(ValueError):
-        report(book, "Sales Manager Clients", "Overall", "Percent")
+        lq.loan_report_menu(spark, sf001, "Sales Manager Clients", "Overall", "Percent")
+
+
+# the named report behind each graph, its group column and the column of each value choice
+RATES = {"Standard Average": "standard_rate", "Weighted Average": "weighted_rate"}
+SHARES = {"Percent": "percent", "Actual": "clients"}
+STATUS = {"Amount (Percent)": "amount_percent", "Count (Percent)": "count_percent", "Amount (Actual)": "total_amount", "Count (Actual)": "loan_count"}
+CHARTS = {
+    ("Sales Manager Metrics", "Total Origination"): ("total_origination", None, {"Amount": "total_amount", "Count": "loan_count"}),
+    ("Sales Manager Metrics", "Origination per Client"): ("origination_per_client", None, {"Amount": "avg_amount", "Count": "avg_loans"}),
+    ("Sales Manager Metrics", "Average Annual Interest Rate"): ("monthly_interest_rate", None, RATES),
+    ("Sales Manager Metrics", "Average Duration"): ("monthly_duration", None, {"Standard Average": "standard_days", "Weighted Average": "weighted_days"}),
+    ("Sales Manager Clients", "Times Rescheduled"): ("reschedule_mix", "max_rescheduled", SHARES),
+    ("Sales Manager Clients", "New and Existing"): ("new_vs_existing_clients", "client_type", SHARES),
+    ("Risk Manager Stat", "Overall"): ("status_overall", None, STATUS),
+    ("Risk Manager Int", "Overall"): ("interest_rate_overall", None, RATES),
+    **{("Sales Manager Clients", g): (f"client_mix_{c}", c, SHARES)
+       for g, c in (("Company Type", "company_type"), ("Industry", "industry"), ("Company Size", "company_size"))},
+    **{(view, g): (f"{name}_by_{c}", c, values)
+       for view, name, values in (("Risk Manager Stat", "status", STATUS), ("Risk Manager Int", "interest_rate", RATES))
+       for g, c in (("Company Type", "company_type"), ("Industry", "industry"), ("Company Size", "company_size"), ("Times Rescheduled", "times_rescheduled"))},
+}
+
+
+def _last(x):
+    return (x is None, 0 if x is None else x)
+
+
+def _group_key(group, x):
+    if group == "company_size":
+        return _last(None if x is None else loans.SIZE_LEVELS.index(x))
+    return _last(["New", "Existing"].index(x) if group == "client_type" else x)
+
+
+def test_every_chart_holds_its_report_in_order(spark, odd_dir):
+    points = {}
+    for r in lq.loan_report_charts(spark, odd_dir).collect():
+        points.setdefault((r["view"], r["graph"], r["value"]), []).append(r)
+    assert set(points) == set(reports.menu_choices())
+    for (view, graph), (name, group, values) in CHARTS.items():
+        rows = getattr(lq, name)(spark, odd_dir).collect()
+        for value, column in values.items():
+            def key(r):
+                r = r.asDict()
+                first = [_last(r[k]) for k in ("start_month", "account_status") if k in r]
+                category = [_group_key(group, r[group])] if group else []
+                return [*category, *first] if view == "Sales Manager Clients" else [*first, _last(r[column]), *category]
+            expected = sorted(rows, key=key)
+            got = sorted(points[view, graph, value], key=lambda r: r["position"])
+            assert [r["position"] for r in got] == list(range(1, len(rows) + 1))
+            assert [r["y"] for r in got] == pytest.approx([None if r[column] is None else float(r[column]) for r in expected])
+            if group:
+                assert [r["category"] for r in got] == [None if r[group] is None else str(r[group]) for r in expected]
 
 
-def test_menu_reports_match_named_reports(spark, sf001):
-    menu = lq.loan_report_menu(spark, sf001)
-    rows = menu.where("view = 'Risk Manager Stat' AND graph = 'Overall' AND value = 'Count (Actual)'").collect()
-    direct = {r["account_status"]: r["loan_count"] for r in lq.status_overall(spark, sf001).collect()}
-    assert {r["group_1"]: int(r["measure"]) for r in rows} == direct
-    per_choice = menu.groupBy("view", "graph", "value").count().count()
-    assert per_choice == 48
+def test_one_report_comes_alone_and_in_order(spark, sf001):
+    got = [r["clients"] for r in lq.loan_report_menu(spark, sf001, "Sales Manager Clients", "Company Size", "Actual").collect()]
+    rows = lq.client_mix_company_size(spark, sf001).collect()
+    assert got == [r["clients"] for r in sorted(rows, key=lambda r: (loans.SIZE_LEVELS.index(r["company_size"]), _last(r["start_month"])))]
