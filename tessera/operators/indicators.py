@@ -14,7 +14,7 @@ Spark's bounded-memory quantile sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import first_word
@@ -176,3 +176,26 @@ def panel_summary_approx(panel: DataFrame, areas: DataFrame, accuracy: int = 10_
         .select("indicator_code", "year", "n", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                 "mean", F.col("_q")[2].alias("q3"), "max")
     )
+
+
+def coverage_by_topic(panel: DataFrame, areas: DataFrame, series: DataFrame) -> DataFrame:
+    """Rank the indicators of every region, year and topic by the number of areas without a value.
+
+    One aggregate per panel row's key and one per region; the list of
+    indicators is a fixed table, so every region carries it whole.
+    """
+    years = [f"y{y}" for y in PANEL_YEARS]
+    regional = conform(areas, PANEL_AREAS, "panel_areas").where(F.col("region").isNotNull()).select("area_code", "region")
+    present = conform(panel, INDICATOR_PANEL, "indicator_panel").groupBy("area_code", "indicator_code").agg(
+        *[F.max(F.col(y).isNotNull().cast("int")).alias(y) for y in years])
+    observed = present.join(regional, "area_code").groupBy("region", "indicator_code").agg(*[F.sum(y).alias(y) for y in years])
+    codes = series.agg(F.collect_set(F.struct("indicator_code", "topic")).alias("codes")).scalar()
+    wanted = regional.groupBy("region").agg(F.count(F.lit(1)).alias("areas")).withColumn("codes", codes).select(
+        "region", "areas", F.explode("codes").alias("s")).select("region", "areas", "s.*")
+    by_year = F.explode(F.array(*[F.struct(F.lit(y).alias("year"), F.coalesce(F.col(c), F.lit(0)).alias("observed")) for y, c in zip(PANEL_YEARS, years)]))
+    counted = wanted.join(observed, ["region", "indicator_code"], "left").select(
+        "region", "topic", "indicator_code", "areas", by_year.alias("o")).select("*", "o.*").withColumn("missing", F.col("areas") - F.col("observed"))
+    rank = F.row_number().over(Window.partitionBy("region", "year", "topic").orderBy("missing", "indicator_code"))
+    return counted.withColumn("rank", rank).select(
+        "region", "year", "topic", "indicator_code", "areas", "observed", "missing", "rank",
+        ((F.col("rank") == 1) & (F.col("observed") > 0)).alias("chosen"))

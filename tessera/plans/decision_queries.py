@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import mdp
 from tessera.operators import steps as st
+from tessera.operators import target_learning
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -83,6 +84,14 @@ def grid_policy_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_policy_iteration_job(spark, data_dir).table
 
 
+def policy_iteration_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sweeps, last change and changed states of every round of policy iteration, stored as a table."""
+    rounds = mdp.policy_rounds(_transitions(spark, data_dir), gamma=GAMMA, tol=VALUE_TOL)
+    table = rounds.withColumn("last_change", F.when(F.col("last_change") < 1e-12, 0.0).otherwise(F.col("last_change"))).withColumn(
+        "finished", F.col("changed_states") == 0)
+    return _write_pair(table, output_dir or scratch_path(spark, "policy_iteration"), "rounds")
+
+
 def _q_table(transitions: DataFrame, solution: mdp.Solution) -> DataFrame:
     pairs = transitions.groupBy("state", "action").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("prob") * F.col("reward")).alias("expected_reward")
@@ -253,6 +262,11 @@ def grid_offline_q_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_offline_q_learning_job(spark, data_dir).table
 
 
+def grid_learning_curve(spark: SparkSession, data_dir: str, updates: int = 10_000) -> DataFrame:
+    """Error of the agent with slowly moving targets after each update over the whole log."""
+    return target_learning.learning_curve(_steps(spark, data_dir), gamma=TARGET_GAMMA, updates=updates)
+
+
 # -- episodes and replay -----------------------------------------------------
 
 def episode_numbering(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tessera.operators import indicators as ind
 from tessera.operators import pca
 from tessera.session import scratch_path
-from tessera.sources.tables import read_csv, read_table, write_matrix
+from tessera.sources.tables import PANEL_YEARS, read_csv, read_table, write_matrix
 
 EM_RANK = 2
 RETAIN_THRESHOLD = 80.0
@@ -110,6 +110,11 @@ def indicator_panel_summary_approx(spark: SparkSession, data_dir: str) -> DataFr
     return ind.panel_summary_approx(panel, areas)
 
 
+def indicator_choice_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicators of every region, year and topic, best covered first."""
+    return ind.coverage_by_topic(*_tables(spark, data_dir), read_table(spark, data_dir, "indicator_series"))
+
+
 def indicator_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     m, model = _fit(spark, data_dir)
     return pca.standardize(m.df, model, "area_code")
@@ -127,6 +132,28 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.scores(m.df, model, ["area_code", "area_name"]).select("area_code", "area_name", "component", "score")
 
 
+def component_scores_by_year(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
+    """Scores of the region's areas in every year on the components fitted to the standard year.
+
+    A missing value counts as the mean.  Each panel row adds its share to its
+    area's scores, so one grouped sum over the long panel gives them all.
+    """
+    _, model = _fit(spark, data_dir)
+    panel, areas = _tables(spark, data_dir)
+    fit = F.create_map(*[x for j, code in enumerate(ind.STANDARD_INDICATORS) for x in (
+        F.lit(code), F.array(*[F.lit(float(v)) for v in (model.mean[j], model.sd[j], *model.loadings[j, :components])]))])
+    rows = ind.distinct_panel(panel).where(F.col("indicator_code").isin(*ind.STANDARD_INDICATORS)).join(
+        areas.where(F.col("region") == ind.STANDARD_REGION), "area_code", "left_semi")
+    by_year = F.explode(F.array(*[F.struct(F.lit(y).alias("year"), F.col(f"y{y}").alias("value")) for y in PANEL_YEARS]))
+    cells = rows.select("area_code", fit[F.col("indicator_code")].alias("fit"), by_year.alias("cell")).where("cell.value is not null")
+    z = (F.col("cell.value") - F.col("fit")[0]) / F.col("fit")[1]
+    numbers = range(1, min(components, model.k) + 1)
+    sums = cells.groupBy("area_code", F.col("cell.year").alias("year")).agg(
+        F.count(F.lit(1)).cast("int").alias("observed"), *[F.sum(z * F.col("fit")[k + 1]).alias(f"_{k}") for k in numbers])
+    scores = F.inline(F.array(*[F.struct(F.lit(k).alias("component"), F.col(f"_{k}").alias("score")) for k in numbers]))
+    return sums.select("area_code", "year", "observed", scores).select("area_code", "year", "component", "observed", "score")
+
+
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = _fit(spark, data_dir)
     return pca.model_tables(spark, model)["scree"]

@@ -219,3 +219,53 @@ def test_offline_q_is_a_fixed_point_of_its_update(spark, odd_dir):
     for k, val in upd.items():
         assert q[k] == pytest.approx(val, rel=1e-3, abs=1e-6)
     assert got.groupby("state")["greedy"].any().all()
+
+
+def test_policy_rounds_are_alike_on_both_paths_and_end_finished(spark, sf001):
+    stored = dq.policy_iteration_rounds(spark, sf001).toPandas()
+    last = stored.groupby("env_id")["round"].transform("max") == stored["round"]
+    assert (stored["finished"] == last).all() and (stored["finished"] == (stored["changed_states"] == 0)).all()
+    assert ((stored["last_change"] < 1e-5) | (stored["sweeps"] == 100)).all()
+    env = int(stored["env_id"].min())
+    one = dq._transitions(spark, sf001).where(F.col("env_id") == env)
+    key = lambda df: [(r["round"], r["sweeps"], r["changed_states"]) for r in df.orderBy("round").collect()]
+    assert key(mdp.policy_rounds(one, max_sweeps=4, max_rounds=2)) == key(mdp.policy_rounds(one, max_sweeps=4, max_rounds=2, max_local_rows=0))
+
+
+def test_learning_curve_matches_a_loop_over_steps(spark, odd_dir):
+    steps = _pdf(odd_dir, "grid_steps").drop_duplicates("step_id")
+    pair = pd.MultiIndex.from_frame(steps[["state", "action"]])
+    q = target = pd.Series(0.0, index=pair.unique())
+    got = dq.grid_learning_curve(spark, odd_dir, updates=5).orderBy("update").collect()
+    for r in got:
+        best = steps["next_state"].map(target.groupby(level=0).max()).fillna(0.0)
+        y = steps["reward"] + np.where(steps["done"], 0.0, 0.99 * best)
+        error = y.to_numpy() - q.loc[pair].to_numpy()
+        q = pd.Series(y.to_numpy(), index=pair).groupby(level=[0, 1]).mean().reindex(q.index)
+        change = 0.01 * (q - target)
+        target = target + change
+        assert (r["mse"], r["mae"], r["largest_change"]) == pytest.approx(((error**2).mean(), np.abs(error).mean(), change.abs().max()))
+    assert [r["update"] for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_td_errors_match_pandas(spark, sf001):
+    q = dq.q_values(spark, sf001).toPandas().set_index(["state", "action"])["q"]
+    steps = _pdf(sf001, "grid_steps").drop_duplicates("step_id").set_index("step_id")
+    target = steps["reward"] + np.where(steps["done"], 0.0, 0.99 * steps["next_state"].map(q.groupby(level=0).max()).fillna(0.0))
+    error = target - q.reindex(pd.MultiIndex.from_frame(steps[["state", "action"]])).to_numpy()
+    got = dq.td_errors(spark, sf001).toPandas().set_index("step_id")["td_error"]
+    assert len(got) == len(error) and np.allclose(got, error.loc[got.index], equal_nan=True, atol=1e-6)
+    by_env = error.dropna().groupby(steps["env_id"])
+    summary = dq.td_error_summary(spark, sf001).toPandas().set_index("env_id")
+    assert np.allclose(summary["mse"], by_env.apply(lambda e: (e**2).mean()).loc[summary.index])
+    assert np.allclose(summary["mae"], by_env.apply(lambda e: e.abs().mean()).loc[summary.index])
+
+
+def test_exploration_policies_match_their_formulas(spark, sf001):
+    rows = dq.boltzmann_policy(spark, sf001, tau=0.5).toPandas()
+    weight = np.exp((rows["q"] - rows.groupby("state")["q"].transform("max")) / 0.5)
+    assert np.allclose(rows["prob"], weight / weight.groupby(rows["state"]).transform("sum"))
+    best = {r["state"]: r["best_action"] for r in dq.grid_value_iteration(spark, sf001).collect()}
+    greedy = dq.epsilon_greedy_policy(spark, sf001).toPandas()
+    share = 0.3 / greedy.groupby("state")["action"].transform("size")
+    assert np.allclose(greedy["prob"], share + 0.7 * (greedy["action"] == greedy["state"].map(best)))

@@ -237,3 +237,30 @@ def test_rank_search_runs_every_rank_to_the_end(spark):
     table = pca.estimate_ncp(pca.collect_patterns(pca.pattern_summary(df, names), 9), 0, 5, names=names)
     assert table["converged"].all() and list(table["ncp"]) == list(range(6))
     assert list(table.loc[table["chosen"], "ncp"]) == [3] == [table.loc[table["gcv"].idxmin(), "ncp"]]
+
+
+def test_scores_by_year_agree_with_a_plain_loop(spark, sf001):
+    loadings = {(r["variable"], r["component"]): r["loading"] for r in iq.pca_loadings(spark, sf001).collect()}
+    fitted = iq.indicator_standardize(spark, sf001).toPandas()
+    names = dict(zip(ind.STANDARD_INDICATORS, iq.wide(spark, sf001).variables))
+    # two cells of a variable give back its mean and deviation
+    scale = {}
+    for name, rows in fitted.groupby("variable"):
+        a, b = rows.loc[rows["z"].idxmax()], rows.loc[rows["z"].idxmin()]
+        sd = (a["value"] - b["value"]) / (a["z"] - b["z"])
+        scale[name] = a["value"] - a["z"] * sd, sd
+    panel = pd.read_parquet(f"{sf001}/indicator_panel.parquet").drop_duplicates()
+    areas = pd.read_parquet(f"{sf001}/panel_areas.parquet")
+    panel = panel[panel["area_code"].isin(areas.loc[areas["region"] == ind.STANDARD_REGION, "area_code"]) & panel["indicator_code"].isin(list(names))]
+    expected = {}
+    for row in panel.to_dict("records"):
+        name = names[row["indicator_code"]]
+        for year in range(2010, 2021):
+            if not pd.isna(row[f"y{year}"]):
+                z = (row[f"y{year}"] - scale[name][0]) / scale[name][1]
+                for k in (1, 2, 3):
+                    n, score = expected.get((row["area_code"], year, k), (0, 0.0))
+                    expected[row["area_code"], year, k] = n + 1, score + z * loadings[name, k]
+    got = {(r["area_code"], r["year"], r["component"]): (r["observed"], r["score"]) for r in iq.component_scores_by_year(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    assert all(got[k] == pytest.approx(v, abs=1e-6) for k, v in expected.items())
