@@ -4,8 +4,8 @@ Each partition packs its own pieces by best-fit decreasing.  Dual-feasible
 functions give a lower bound of the bins that any packing of these pieces
 needs.  Where the count meets the bound, the partition is certified and keeps
 its sequences, but for the emptiest one.  Where it does not, it gives up every
-sequence with a gap.  The pieces given up meet in fewer partitions and are
-packed again, until one partition has packed the rest.
+sequence with a gap.  The pieces given up meet in fewer partitions, none larger
+than before, and are packed again until their partitions can't get fewer.
 """
 
 from __future__ import annotations
@@ -122,18 +122,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
     parts = max(1, -(-pieces.count() // PIECES))
-    rest, packed, step = pieces.repartition(parts), [], 0
+    rest, packed, step, last = pieces.repartition(parts), [], 0, parts == 1
     while True:
-        def run(batches, step=step, last=parts == 1):
+        def run(batches, step=step, last=last):
             first_id = (step << 56) + (TaskContext.get().partitionId() << 32)
             return _pack_partition(batches, capacity, first_id, last)
 
         done = stored(rest.mapInArrow(run, schema), "packed")
         packed.append(done.where("sequence_id is not null"))
-        if parts == 1:
+        if last:
             break
-        parts, step = -(-parts // MERGED), step + 1
-        rest = done.where("sequence_id is null").drop("sequence_id", "offset").repartition(parts)
+        rest = done.where("sequence_id is null").drop("sequence_id", "offset")
+        fewer = max(-(-parts // MERGED), -(-rest.count() // PIECES))
+        parts, step, last = min(fewer, parts), step + 1, fewer == 1 or fewer >= parts
+        rest = rest.repartition(parts)
     out = packed[0]
     for more in packed[1:]:
         out = out.unionByName(more)
