@@ -71,43 +71,37 @@ def training_sample(steps: DataFrame, n: int = 128, seed: int = 42, id_col: str
     """A repeatable uniform sample of ``n`` distinct steps, without replacement.
 
     Each step gets a pseudo-random rank from a hash of ``(seed, id)``; the
-    ``n`` smallest ranks win.  Spark keeps only the running top ``n`` per task,
-    so no more than ``n`` rows per task move, whatever the log size.
+    ``n`` smallest ranks win.  Only ids are compared; whole rows are then read
+    for the ``n`` winners alone.
     """
-    rank = F.xxhash64(F.lit(seed), F.col(id_col))
-    return (
-        distinct_rows(steps, id_col)
-        .withColumn("_rank", rank)
-        .orderBy("_rank", id_col)
-        .limit(n)
-        .drop("_rank")
-    )
+    ids = steps.select(F.col(id_col).alias("_id")).distinct()
+    chosen = ids.orderBy(F.xxhash64(F.lit(seed), F.col("_id")), "_id").limit(n)
+    return distinct_rows(steps.join(F.broadcast(chosen), F.col(id_col).eqNullSafe(F.col("_id")), "left_semi"), id_col)
 
 
 def recent_steps(steps: DataFrame, n: int = 100_000, id_col: str = "step_id", ts: str = "ts",
-                 slack: float = 0.5) -> DataFrame:
+                 buckets: int = 10_000) -> DataFrame:
     """The ``n`` distinct steps that come last in ``(ts, id)`` order: a bounded replay buffer.
 
-    A plain ordered limit makes every task send its own top ``n`` to one
-    final task.  Instead a cut-off time is read from an approximate quantile
-    of ``ts`` so that about ``(1 + slack) * n`` rows pass it; the count of
-    rows at or after the cut-off is checked (and the cut-off moved earlier
-    until it holds at least ``n``), and the exact top ``n`` is taken from
-    those rows only.
+    Rows are counted in equal spans of time, of which the latest that hold
+    enough steps are kept.  Only their rows are de-duplicated and ordered;
+    repeats of a step share its time, so none is parted from its copy.
     """
-    distinct = distinct_rows(steps, id_col)
-    ordered = [F.col(ts).desc(), F.col(id_col).desc()]
-    total = distinct.count()
-    if total <= n:
-        return distinct
-    keep = min(1.0, (1.0 + slack) * n / total)
-    while keep < 1.0:
-        cut = distinct.select(F.col(ts).cast("double").alias("_t")).approxQuantile("_t", [1.0 - keep], 0.1 * n / total)
-        candidates = distinct.where(F.col(ts).cast("double") >= F.lit(cut[0]))
-        if candidates.count() >= n:
-            return candidates.orderBy(*ordered).limit(n)
-        keep = min(1.0, 2.0 * keep)
-    return distinct.orderBy(*ordered).limit(n)
+    order = [F.col(ts).desc(), F.col(id_col).desc()]
+    seconds = F.col(ts).cast("double")
+    low, high = steps.agg(F.min(seconds), F.max(seconds)).first()
+    if low is not None and low < high:
+        bucket = F.floor((seconds - low) * (buckets / (high - low)))
+        counts = sorted(steps.where(F.col(ts).isNotNull()).groupBy(bucket.alias("bucket")).count().collect(), reverse=True)
+        total, seen, wanted = sum(c for _, c in counts), 0, n
+        for first, count in counts:
+            seen += count
+            if seen >= wanted and seen < total:
+                recent = distinct_rows(steps.where(bucket >= first), id_col)
+                if recent.count() >= n:
+                    return recent.orderBy(*order).limit(n)
+                wanted = 2 * seen  # many rows were repeats
+    return distinct_rows(steps, id_col).orderBy(*order).limit(n)
 
 
 def episode_ids(log: DataFrame, id_col: str, actor: str = "actor_id", ts: str = "ts",
