@@ -31,29 +31,28 @@ def _check_dim(dim: str) -> None:
 
 
 def complete_levels(agg: DataFrame, keys: list[str], col: str, levels=SIZE_LEVELS,
-                    zeros: dict[str, Column] | None = None, key_source: DataFrame | None = None
-                    ) -> DataFrame:
+                    zeros: dict[str, Column] | None = None) -> DataFrame:
     """Add a zero row for every level of ``col`` missing under each distinct ``keys`` value.
 
-    The key values come from ``key_source`` (``agg`` by default); ``zeros``
-    gives the value of each measure column on an added row (0 by default).
-    The added rows are unioned with ``agg`` and summed per group, so no join
-    is needed.
+    ``zeros`` gives the value of each measure column on an added row (0 by
+    default).  Every row of ``agg`` brings the added rows of its own keys
+    along, and all are summed per group, so ``agg`` is computed only once.
+    Rows whose ``col`` is null just name their keys and are left out.
     """
     measures = [c for c in agg.columns if c not in (*keys, col)]
     zeros = zeros or {}
-    level_array = F.array(*[F.lit(v) for v in levels])
+    added = [
+        F.struct(F.lit(level).cast(agg.schema[col].dataType).alias(col),
+                 *[zeros.get(m, F.lit(0)).cast(agg.schema[m].dataType).alias(m) for m in measures])
+        for level in levels
+    ]
     if keys:
-        source = agg if key_source is None else key_source
-        filler = source.select(*keys).distinct().select(*keys, F.explode(level_array).alias(col))
+        own = F.struct(col, *measures)
+        rows = agg.select(*keys, F.explode(F.array(own, *added)).alias("_row")).select(*keys, "_row.*")
     else:
-        filler = agg.sparkSession.range(1).select(F.explode(level_array).alias(col))
-    filler = filler.select(
-        *keys, F.col(col).cast(agg.schema[col].dataType).alias(col),
-        *[(zeros.get(m, F.lit(0))).cast(agg.schema[m].dataType).alias(m) for m in measures],
-    )
+        rows = agg.unionByName(agg.sparkSession.range(1).select(F.explode(F.array(*added)).alias("_row")).select("_row.*"))
     return (
-        agg.unionByName(filler)
+        rows.where(F.col(col).isNotNull())
         .groupBy(*keys, col)
         .agg(*[F.sum(m).cast(agg.schema[m].dataType).alias(m) for m in measures])
     )
@@ -146,14 +145,9 @@ def client_mix(book: DataFrame, dim: str) -> DataFrame:
     get a zero row for every level missing in a month.
     """
     _check_dim(dim)
-    pairs = (
-        book.where(F.col(dim).isNotNull())
-        .select("start_month", dim, "client_uuid")
-        .distinct()
-    )
+    pairs = book.select("start_month", dim, "client_uuid").distinct()
     agg = pairs.groupBy("start_month", dim).agg(F.count(F.lit(1)).alias("clients"))
-    if dim == "company_size":
-        agg = complete_levels(agg, ["start_month"], dim, key_source=book)
+    agg = complete_levels(agg, ["start_month"], dim) if dim == "company_size" else agg.where(F.col(dim).isNotNull())
     return _share_within(agg, "clients", ["start_month"]).select("start_month", dim, "clients", "percent")
 
 
@@ -201,16 +195,11 @@ def status_overall(book: DataFrame) -> DataFrame:
 def status_by(book: DataFrame, dim: str) -> DataFrame:
     """Principal and loans per (status, dim value); shares are within the dim value."""
     _check_dim(dim)
-    agg = (
-        book.where(F.col(dim).isNotNull())
-        .groupBy("account_status", dim)
-        .agg(
-            _sum_money("current_principal").alias("total_amount"),
-            F.count(F.lit(1)).alias("loan_count"),
-        )
+    agg = book.groupBy("account_status", dim).agg(
+        _sum_money("current_principal").alias("total_amount"),
+        F.count(F.lit(1)).alias("loan_count"),
     )
-    if dim == "company_size":
-        agg = complete_levels(agg, ["account_status"], dim, key_source=book)
+    agg = complete_levels(agg, ["account_status"], dim) if dim == "company_size" else agg.where(F.col(dim).isNotNull())
     w = Window.partitionBy(dim)
     return agg.select(
         "account_status", dim, "total_amount", "loan_count",

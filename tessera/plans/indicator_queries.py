@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators import holdout
 from tessera.operators import indicators as ind
 from tessera.operators import pca
 from tessera.session import scratch_path
@@ -234,6 +235,12 @@ def observation_ranking_by_contribution(spark: SparkSession, data_dir: str) -> D
     )
 
 
+def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each imputation rank on known cells that were hidden from it, to check the chosen rank."""
+    m = wide(spark, data_dir)
+    return holdout.holdout_errors(m.df, m.variables, "area_code")
+
+
 # -- every region at once ------------------------------------------------------
 
 REGION_SCREE_SCHEMA = T.StructType([
@@ -324,12 +331,17 @@ def indicator_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_pca_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> JobResult:
-    """Fit the PCA on the completed matrix and store scree, variable and observation diagnostics."""
+    """Fit the PCA on the completed matrix and store scree, variable and observation diagnostics.
+
+    Variables carry the full name and topic that the series table gives them.
+    """
     m, model = _fit(spark, data_dir)
     out = (output_dir or scratch_path(spark, "indicator_pca")).rstrip("/")
     small = pca.model_tables(spark, model)
     small["scree"].write.mode("errorifexists").parquet(f"{out}/scree")
-    small["variables"].write.mode("errorifexists").parquet(f"{out}/variables")
+    series = read_table(spark, data_dir, "indicator_series").select("indicator_code", "indicator_name", "topic")
+    codes = spark.createDataFrame(list(zip(m.variables, ind.STANDARD_INDICATORS)), "variable string, indicator_code string")
+    small["variables"].join(codes.join(series, "indicator_code", "left"), "variable").write.mode("errorifexists").parquet(f"{out}/variables")
     pca.scores(m.df, model, ["area_code", "area_name"]).write.mode("errorifexists").parquet(f"{out}/observations")
     stored = spark.read.parquet(f"{out}/scree")
     retained = int(np.argmax(np.cumsum(model.eigenvalues) / model.eigenvalues.sum() * 100 >= RETAIN_THRESHOLD - 1e-9)) + 1

@@ -269,3 +269,37 @@ def test_exploration_policies_match_their_formulas(spark, sf001):
     greedy = dq.epsilon_greedy_policy(spark, sf001).toPandas()
     share = 0.3 / greedy.groupby("state")["action"].transform("size")
     assert np.allclose(greedy["prob"], share + 0.7 * (greedy["action"] == greedy["state"].map(best)))
+
+
+def test_behaviour_values_match_a_loop_over_rows(spark, sf001):
+    tr, steps = _pdf(sf001, "transitions"), _pdf(sf001, "grid_steps").drop_duplicates("step_id")
+    pairs = tr.groupby(["state", "action"]).size()
+    taken = steps.groupby(["state", "action"]).size().reindex(pairs.index).fillna(0.0)
+    logged = taken.groupby(level=0).transform("sum")
+    policy = (taken / logged).where(logged > 0, 1.0 / pairs.groupby(level=0).transform("size"))
+    v = pd.Series(dtype=float)
+    for _ in range(300):
+        gain = tr["prob"] * (tr["reward"] + 0.9 * tr["next_state"].map(v).fillna(0.0))
+        v = (gain.groupby([tr["state"], tr["action"]]).sum() * policy).groupby(level=0).sum()
+    got = dq.behaviour_policy_values(spark, sf001).toPandas().set_index("state")
+    assert set(got.index) == set(tr["state"]) | set(tr["next_state"])
+    assert np.allclose(got["value"], v.reindex(got.index).fillna(0.0), atol=1e-6)
+    assert (got["logged_steps"] == steps.groupby("state").size().reindex(got.index).fillna(0)).all()
+
+
+def test_estimated_values_and_their_agreement_match_brute_force(spark, sf001):
+    steps = _pdf(sf001, "grid_steps").drop_duplicates("step_id")
+    model = steps.groupby(["state", "action", "next_state"]).agg(visits=("step_id", "size"), reward=("reward", "mean"))
+    model["prob"] = model["visits"] / model.groupby(level=[0, 1])["visits"].transform("sum")
+    v, q = _exact(model.reset_index(), 0.9, "max")
+    got = dq.estimated_model_values(spark, sf001).toPandas().set_index("state")
+    assert got["value"].to_dict() == pytest.approx(v, abs=1e-4)
+    chosen = got.dropna(subset="best_action")
+    assert set(chosen.index) == {s for s, _ in q}
+    assert all(q[s, int(a)] == pytest.approx(v[s], abs=1e-3) for s, a in chosen["best_action"].items())
+    both = chosen.join(dq.grid_value_iteration(spark, sf001).toPandas().dropna(subset="best_action").set_index("state"), rsuffix="_true", how="inner")
+    both["agrees"] = [a in best for a, best in zip(both["best_action"], both["best_actions_true"])]
+    both["gap"] = both["value_true"] - both["value"]
+    expected = both.groupby("env_id_true").agg(states=("agrees", "size"), agreeing=("agrees", "sum"), share=("agrees", "mean"), value_gap=("gap", "mean"))
+    table = dq.model_policy_agreement(spark, sf001).toPandas().set_index("env_id").sort_index()
+    assert list(table.index) == list(expected.index) and np.allclose(table[expected.columns].astype(float), expected.astype(float), atol=1e-6)

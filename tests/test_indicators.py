@@ -264,3 +264,52 @@ def test_scores_by_year_agree_with_a_plain_loop(spark, sf001):
     got = {(r["area_code"], r["year"], r["component"]): (r["observed"], r["score"]) for r in iq.component_scores_by_year(spark, sf001).collect()}
     assert set(got) == set(expected)
     assert all(got[k] == pytest.approx(v, abs=1e-6) for k, v in expected.items())
+
+
+def _pd_holdout(X: np.ndarray, rank: int) -> float:
+    """Hide, fit row by row and compare, one fold after the other."""
+    n, p = X.shape
+    fold = (np.arange(n)[:, None] + np.arange(p)) % 20
+    deviation, errors = np.nanstd(X, 0, ddof=1), []
+    for f in range(20):
+        hidden = (fold == f) & ~np.isnan(X)
+        known = ~np.isnan(X) & ~hidden
+        Y, last = np.where(known, X, np.nanmean(np.where(known, X, np.nan), 0)), None
+        for _ in range(1000 if rank else 0):
+            m, s = Y.mean(0), Y.std(0, ddof=1)
+            Z = (Y - m) / s
+            w, V = np.linalg.eigh(np.corrcoef(Z, rowvar=False))
+            w, V = w[::-1], V[:, ::-1]
+            noise = min(w[rank], n * w[rank:].sum() / ((n - 1 - rank) * (p - rank)))
+            R = sum((w[j] - noise) / w[j] * np.outer(Z @ V[:, j], V[:, j]) for j in range(rank))
+            rss = ((Z - R)[known] ** 2).sum()
+            Y = np.where(known, X, m + s * R)
+            if last is not None and abs(rss - last) < 1e-6 * last:
+                break
+            last = rss
+        errors.append(((Y - X) / deviation)[hidden])
+    return float(np.sqrt((np.concatenate(errors) ** 2).mean()))
+
+
+def test_holdout_errors_match_row_wise_fits(spark, data_dir):
+    _, wide = _pd_wide(data_dir)
+    X = wide.to_numpy(float)
+    got = iq.imputation_holdout_error(spark, data_dir).toPandas().sort_values("rank")
+    assert list(got["rank"]) == list(range(min(5, len(X) - 2) + 1))
+    assert (got.hidden_cells == (~np.isnan(X)).sum()).all()
+    assert got.rmse.to_numpy() == pytest.approx([_pd_holdout(X, k) for k in got["rank"]], rel=1e-5)
+    assert list(got["rank"][got.best]) == [got["rank"][got.rmse.idxmin()]]
+
+
+def test_pca_job_stores_the_diagnostics_of_the_queries(spark, sf001):
+    job = iq.indicator_pca_job(spark, sf001)
+    scree = job.table.toPandas().sort_values("component")
+    direct = iq.explained_variance(spark, sf001).toPandas().sort_values("component")
+    np.testing.assert_allclose(scree.eigenvalue, direct.eigenvalue, atol=1e-9)
+    assert job.facts["retained"] == iq.retain_components(spark, sf001).first()["components"]
+    read = lambda name: spark.read.parquet(f"{job.facts['path']}/{name}").toPandas()
+    both = read("observations").merge(iq.pca_scores(spark, sf001).toPandas(), on=["area_code", "component"])
+    assert len(both) == job.facts["areas"] * job.facts["components"]
+    np.testing.assert_allclose(both.score_x, both.score_y, atol=1e-9)
+    variables = read("variables")
+    assert (variables.indicator_name.str.split().str[0] == variables.variable).all() and set(variables.variable) == set(NAMES)
