@@ -26,15 +26,10 @@ def number_episodes(log: DataFrame, id_col: str = "step_id", actor: str = "actor
     last done step form an unfinished episode.  ``episode_no`` counts from 1
     per actor and ``step_no`` from 1 per episode.
     """
-    scanned = ordered_scan(log, [actor], [ts, id_col], flag=done).withColumn(
-        "episode_no", (F.col("flags_before") + 1).cast("int")
-    )
-    starts = scanned.groupBy(actor, "episode_no").agg(F.min("idx").alias("_start"))
-    return (
-        scanned.join(starts, [actor, "episode_no"])
-        .withColumn("step_no", (F.col("idx") - F.col("_start") + 1).cast("int"))
-        .drop("_start", "flags_before")
-    )
+    return ordered_scan(log, [actor], [ts, id_col], flag=done).withColumns({
+        "episode_no": (F.col("flags_before") + 1).cast("int"),
+        "step_no": (F.col("idx") - F.col("last_flag")).cast("int"),
+    }).drop("flags_before", "last_flag")
 
 
 def episode_summary(numbered: DataFrame, extra: dict | None = None, actor: str = "actor_id") -> DataFrame:
@@ -104,18 +99,6 @@ def recent_steps(steps: DataFrame, n: int = 100_000, id_col: str = "step_id", ts
     return distinct_rows(steps, id_col).orderBy(*order).limit(n)
 
 
-def episode_ids(log: DataFrame, id_col: str, actor: str = "actor_id", ts: str = "ts",
-                done: str = "done") -> DataFrame:
-    """Add ``episode_no`` and ``idx`` (position within the actor) to a de-duplicated log.
-
-    Cheaper than :func:`number_episodes` when the position within the
-    episode is not needed.
-    """
-    return ordered_scan(log, [actor], [ts, id_col], flag=done).withColumn(
-        "episode_no", (F.col("flags_before") + 1).cast("int")
-    ).drop("flags_before")
-
-
 def trailing_max(per_key: DataFrame, keys: list[str], pos: str, value: str, width: int, out: str) -> DataFrame:
     """Largest ``value`` over positions ``pos - width + 1 .. pos`` within ``keys``.
 

@@ -37,7 +37,7 @@ def frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_stats(log: DataFrame) -> DataFrame:
     """Length, best step count, return and completion of every episode of a de-duplicated log."""
-    numbered = st.episode_ids(log.select("frame_id", "run_name", "actor_id", "ts", "reward", "step_count", "done"),
+    numbered = st.number_episodes(log.select("frame_id", "run_name", "actor_id", "ts", "reward", "step_count", "done"),
                               "frame_id")
     return numbered.groupBy("actor_id", "episode_no").agg(
         F.min("run_name").alias("run_name"),

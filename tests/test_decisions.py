@@ -164,8 +164,9 @@ def test_episode_numbering_matches_pandas_for_any_slicing(spark, odd_dir, slices
     logged = dq._steps(spark, odd_dir)
     from tessera.operators.scan import ordered_scan
     scanned = ordered_scan(logged, ["actor_id"], ["ts", "step_id"], flag="done", slices=slices)
-    got = scanned.select("step_id", (F.col("flags_before") + 1).alias("episode_no")).toPandas().set_index("step_id")
+    got = scanned.select("step_id", (F.col("flags_before") + 1).alias("episode_no"), (F.col("idx") - F.col("last_flag")).alias("step_no")).toPandas().set_index("step_id")
     assert (got["episode_no"] == exp.loc[got.index, "episode_no"]).all()
+    assert (got["step_no"] == exp.loc[got.index, "step_no"]).all()
     full = st.number_episodes(logged).toPandas().set_index("step_id")
     assert len(full) == len(exp)
     assert (full["step_no"] == exp.loc[full.index, "step_no"]).all()
