@@ -304,3 +304,20 @@ def test_estimated_values_and_their_agreement_match_brute_force(spark, sf001):
     expected = both.groupby("env_id_true").agg(states=("agrees", "size"), agreeing=("agrees", "sum"), share=("agrees", "mean"), value_gap=("gap", "mean"))
     table = dq.model_policy_agreement(spark, sf001).toPandas().set_index("env_id").sort_index()
     assert list(table.index) == list(expected.index) and np.allclose(table[expected.columns].astype(float), expected.astype(float), atol=1e-6)
+
+
+@pytest.mark.parametrize("tie", ["number", "name"])
+def test_positions_are_right_and_spread_when_most_rows_share_a_value(spark, tie):
+    from tessera.operators.scan import _slice_column, ordered_scan
+    big = 2**53  # the next whole number is the same double
+    rows = pd.DataFrame({"number": np.random.default_rng(1).permutation(2000)})
+    rows["name"] = "row" + rows["number"].astype(str)
+    rows["key"] = np.where(rows["number"] % 10 == 0, "b", "a")
+    rows["value"] = np.select([rows["number"] % 7 == 0, rows["number"] % 7 == 1], [rows["number"], big + 1], big)
+    df = spark.createDataFrame(rows)
+    exp = rows.sort_values(["key", "value", tie])
+    exp["idx"] = exp.groupby("key").cumcount() + 1
+    got = ordered_scan(df, ["key"], ["value", tie], slices=8).toPandas().set_index("number")["idx"]
+    assert (got == exp.set_index("number")["idx"].loc[got.index]).all() and len(got) == 2000
+    largest = _slice_column(df, ["value", tie], 8, "slice").groupBy("slice").count().agg(F.max("count")).first()[0]
+    assert largest < 600
