@@ -163,9 +163,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     documents: ``doc_id``, ``text`` (null: empty, fingerprint zero); other
     columns are ignored.  Returns one row per input row: ``doc_id``,
     ``text_hash`` (tells rows with equal ids apart), ``print`` (the bits as a
-    signed 64-bit integer) and ``component_id``, the smallest id that links of
-    ``distance`` bits or fewer reach.  Rows without an id come last: their
-    component is null only if no member has an id.
+    signed 64-bit integer), ``root``, the fingerprint that names the component,
+    and ``component_id``, the smallest id that links of ``distance`` bits or
+    fewer reach.  Rows without an id come last: their ``component_id`` is null
+    only if no member has an id.  Components can share a ``component_id`` where
+    ids are missing or repeated, but never a ``root``.
     """
 
     def run(batches):
@@ -181,16 +183,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     rooted = stored(classes.join(roots.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print")), "fingerprint-roots")
     firsts = stored(rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "component-ids")
     # only fingerprints whose class has another smallest document need a component of their own
-    found = stored(rooted.join(firsts, "root").select("print", "component_id"), "fingerprint-components")
-    return printed.join(found, "print").select(shown_id(), "text_hash", "print", shown_id("component_id"))
+    found = stored(rooted.join(firsts, "root").select("print", "root", "component_id"), "fingerprint-components")
+    return printed.join(found, "print").select(shown_id(), "text_hash", "print", "root", shown_id("component_id"))
 
 
 def keep_first(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One document of each near-duplicate component, that of smallest id, with its own columns."""
     rows = as_rows(documents, "text")
     groups = stored(near_duplicates(documents, shingle, distance).select(
-        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.col("text_hash").alias("row_hash"), F.coalesce("component_id", F.lit(LAST_ID)).alias("component_id")), "near-duplicates")
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_hash")).alias("first"))
+        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), F.col("text_hash").alias("row_hash"), "root"), "near-duplicates")
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "row_hash")).alias("first"))
     kept = rows.join(first.select("first.*").hint("shuffle_hash"), ["doc_id", "row_hash"], "left_semi")
     if not groups.groupBy("doc_id", "row_hash").count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id", "row_hash"])  # rows equal in id and text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -9,7 +10,7 @@ import xxhash
 
 from tessera.llm import line_dedup, simhash, substring_dedup
 from tessera.llm.components import connected_components
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, odd_texts, sentence
 
 LAST = 2**63 - 1
 known = lambda i: LAST if i is None else i
@@ -111,6 +112,15 @@ def test_near_duplicates(spark):
     assert kept.columns == documents(spark).columns and kept.count() == len(set(root))
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    rng = random.Random(12)
+    unlike = [sentence(rng, 60) for _ in range(6)]
+    texts = [*((None, t) for t in unlike[:4]), (None, unlike[0]), (7, unlike[4]), (7, unlike[5]), (8, unlike[5])]
+    assert len(set(brute_roots(brute_prints(texts), 4))) == len(unlike)
+    kept = [(r.doc_id, r.text) for r in simhash.keep_first(documents(spark, texts)).collect()]
+    assert in_order(kept) == in_order([*((None, t) for t in unlike[:4]), (7, unlike[4]), (7, unlike[5])])
+
+
 def test_links_in_crowded_cells(spark, monkeypatch):
     rng = np.random.default_rng(2)
     centre = int(rng.integers(0, 2**62))
