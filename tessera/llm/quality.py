@@ -3,8 +3,11 @@
 Every document is measured by built-in functions alone: words, symbols, equal
 lines and words in repeated eight-word windows.  A document that is very short
 or repeats itself fails at once.  Weaker signs (many symbols, many equal
-lines) are common in good documents too, so they count only on hosts that
-fail often.  A host's failure rate is shrunk towards the mean of all hosts by
+lines) are common in good documents too, so they are weighed against the
+host's record: the odds that a document of this host fails, times the square
+of how far its strongest sign exceeds the usual limit, must be better than
+even to reject it.  On a host that mostly fails any weak sign is enough; on an
+ordinary host it takes a strong one.  A host's failure rate is shrunk towards the mean of all hosts by
 a beta prior fitted to the hosts themselves, so that a host with few documents
 is not judged by one bad page.
 """
@@ -24,8 +27,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Weak signs: symbols in percent of words, equal lines in percent of lines with words.
 MAX_SYMBOL_PERCENT, MAX_EQUAL_LINE_PERCENT = 10, 30
-#: A host whose shrunk failure rate is above this makes weak signs count.
-HOST_RATE = 0.5
+#: The odds of failure grow with this power of a weak sign's excess over its limit.
+SIGN_POWER = 2
 
 
 def bind(value: Column, use) -> Column:
@@ -97,18 +100,21 @@ def judge(documents: DataFrame, keys: list[str], host: str = "source") -> DataFr
     """
     rows = documents.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{host}`").cast("string").alias("_host"), measures(F.col("text")).alias("_m"))
     words = F.col("_m.words.n_words")
+    # how many times its limit each weak sign reaches; above one the sign is there
+    excess = lambda count, whole, percent: count * 100 / (F.greatest(whole, F.lit(1)) * percent)
     measured = rows.select(
         *keys, "_host", words.alias("n_words"), "_m.word_chars", "_m.n_symbols", "_m.lines.n_dup_lines", "_m.words.n_repeat_words",
-        ((F.col("_m.n_symbols") * 100 > words * MAX_SYMBOL_PERCENT)
-         | (F.col("_m.lines.n_dup_lines") * 100 > F.col("_m.lines.n_lines") * MAX_EQUAL_LINE_PERCENT)).alias("_weak"),
+        F.greatest(excess(F.col("_m.n_symbols"), words, MAX_SYMBOL_PERCENT),
+                   excess(F.col("_m.lines.n_dup_lines"), F.col("_m.lines.n_lines"), MAX_EQUAL_LINE_PERCENT)).alias("_sign"),
     ).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT))
     measured = stored(measured, "quality-measures")
     hosts = stored(measured.groupBy("_host").agg(
-        F.count("*").alias("n"), F.count(F.when(F.col("base_failed") | F.col("_weak"), 1)).alias("failed")), "hosts")
+        F.count("*").alias("n"), F.count(F.when(F.col("base_failed") | (F.col("_sign") > 1), 1)).alias("failed")), "hosts")
     a, b = failure_prior(hosts)
     rates = hosts.select(F.col("_host").alias("_of"), ((F.col("failed") + a) / (F.col("n") + a + b)).alias("host_rate"))
     joined = measured.join(rates, F.col("_host").eqNullSafe(F.col("_of")))
-    return joined.withColumn("kept", ~F.col("base_failed") & ~(F.col("_weak") & (F.col("host_rate") > HOST_RATE))).drop("_host", "_of", "_weak")
+    likely = F.col("host_rate") * F.pow("_sign", F.lit(SIGN_POWER)) > 1 - F.col("host_rate")
+    return joined.withColumn("kept", ~F.col("base_failed") & ~((F.col("_sign") > 1) & likely)).drop("_host", "_of", "_sign")
 
 
 def keep_good(documents: DataFrame, host: str = "source") -> DataFrame:

@@ -47,6 +47,14 @@ def test_weak_signs_count_on_bad_hosts_only(spark):
     assert verdicts[501].host_rate < 1, "one document does not decide about a host"
 
 
+def test_strong_signs_count_on_ordinary_hosts(spark, sf01):
+    read = lambda name: spark.read.parquet(f"{sf01}/{name}.parquet")
+    verdicts = quality.judge(read("documents"), ["doc_id"]).where("NOT base_failed").join(read("labels"), "doc_id")
+    kept = {good: [r.kept for r in verdicts.collect() if r.quality == good] for good in (0, 1)}
+    assert len(kept[0]) >= 10 and sum(kept[0]) < 0.2 * len(kept[0]), "documents labelled bad go"
+    assert len(kept[1]) >= 100 and sum(kept[1]) > 0.99 * len(kept[1]), "clean documents stay"
+
+
 def test_empty_documents(spark):
     none = documents(spark, [])
     assert quality.judge(none, ["doc_id"]).count() == quality.keep_good(none).count() == 0
