@@ -18,6 +18,10 @@ share the smallest hash among their ``seed`` byte substrings.  Documents first
 exchange these hashes, four bytes each, and only strings whose hash occurs in
 two documents go on to the suffix sort, which compares the bytes themselves.
 
+All strings of one hash are sorted in one task.  Around a line or passage that
+very many documents share they would not fit, so strings of a crowded hash are
+dealt by their own 128-bit hashes instead and compared like phrases.
+
 The documents are stored once, in buckets by row number.  All later joins then
 move the short side only.
 """
@@ -39,6 +43,10 @@ LENGTH, TRIGGER, SEED = 50, 16, 24
 #: Mean distance of two triggers in bytes.
 PHRASE = 128
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Runs of strings with one seed hash that are sorted together; each takes about four kilobytes there.
+CROWD = 10_000
+#: Rows of single strings sent at once.
+ROWS = 100_000
 #: Bytes of text handled together; hashes take about forty times as much memory.
 BATCH = 2 << 20
 
@@ -159,14 +167,36 @@ def by_task(seeds: np.ndarray, tasks: int):
             yield k, order[edges[k]:edges[k + 1]]
 
 
+def crowd_names(seeds: np.ndarray, tasks: int) -> np.ndarray:
+    """Task and short hash of each seed in one number, which tells apart what ``repeated_seeds`` counts apart."""
+    return (seeds & np.uint64(0xFFFFFFFF)) % np.uint64(tasks) << np.uint64(32) | seeds >> np.uint64(32)
+
+
+def listed(names: np.ndarray, own: np.ndarray, lists: list[list[bytes] | None]) -> np.ndarray:
+    """Which strings, each of the text ``own``, have their name in the lists of that text."""
+    wanted = np.zeros(len(names), bool)
+    edges = np.searchsorted(own, np.arange(len(lists) + 1))
+    for at, some in enumerate(lists):
+        if some:
+            part = slice(edges[at], edges[at + 1])
+            wanted[part] = np.isin(names[part], np.frombuffer(b"".join(some), names.dtype))
+    return wanted
+
+
 def repeated_seeds(documents: DataFrame, length: int, tasks: int) -> DataFrame:
-    """``no`` and ``seeds``: for each document, the short hashes that another document has too."""
+    """``no``, ``seeds`` and ``crowded``: for each document, the hashes that another document has too.
+
+    ``seeds`` has the short hashes of up to ``CROWD`` runs of strings, ``crowded`` the names of the others.
+    """
+    most, widest = CROWD, length - SEED + 1
 
     def send(batches):
         for batch in text_batches(batches, most=BATCH):
             data, offsets = joined_texts(batch)
             _, own, seeds = string_seeds(data, offsets, batch["known"], length)
             first = run_starts(own, seeds) if len(own) else np.empty(0, int)
+            # a run is longer than this only in periodic text; it then counts as several
+            first = np.repeat(first, -(-np.diff(np.append(first, len(own))) // widest))
             own, seeds, no = own[first], seeds[first], batch["no"].to_numpy()
             for task, part in by_task(seeds, tasks):
                 yield pa.RecordBatch.from_arrays([pa.array([task]), pa.array([no[own[part]].tobytes()]), pa.array([short(seeds[part]).tobytes()])], ["task", "nos", "seeds"])
@@ -180,17 +210,27 @@ def repeated_seeds(documents: DataFrame, length: int, tasks: int) -> DataFrame:
             no, seed = no[order], seed[order]
             first = run_starts(seed)
             several = np.minimum.reduceat(no, first) < np.maximum.reduceat(no, first)
-            held = np.repeat(several, np.diff(np.append(first, len(seed))))
-            no, seed = no[held], seed[held]
-            order = np.lexsort((seed, no))
-            no, seed = no[order], seed[order]
-            edges = np.append(run_starts(no), len(no)) if len(no) else np.zeros(1, int)
-            for a in range(0, len(edges) - 1, 10_000):
-                part = edges[a:a + 10_001]
-                yield pa.RecordBatch.from_arrays([pa.array(no[part[:-1]]), pa.array([seed[x:y].tobytes() for x, y in zip(part, part[1:])])], ["no", "seeds"])
+            size = np.diff(np.append(first, len(seed)))
+            for crowded in (False, True):
+                held = np.repeat(several & ((size > most) == crowded), size)
+                if not held.any():
+                    continue
+                nos, names = no[held], seed[held]
+                order = np.lexsort((names, nos))
+                nos, names = nos[order], names[order]
+                once = run_starts(nos, names)
+                nos, names = nos[once], names[once]
+                if crowded:
+                    names = np.uint64(task) << np.uint64(32) | names.astype(np.uint64)
+                edges = np.append(run_starts(nos), len(nos))
+                for a in range(0, len(edges) - 1, 10_000):
+                    part = edges[a:a + 10_001]
+                    lists = pa.array([names[x:y].tobytes() for x, y in zip(part, part[1:])])
+                    none = pa.nulls(len(lists), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(nos[part[:-1]]), none if crowded else lists, lists if crowded else none], ["no", "seeds", "crowded"])
 
     sent = documents.mapInArrow(send, "task long, nos binary, seeds binary")
-    return sent.repartition(tasks, "task").mapInArrow(meet, "no long, seeds binary")
+    return sent.repartition(tasks, "task").mapInArrow(meet, "no long, seeds binary, crowded binary")
 
 
 def repeated_strings(documents: DataFrame, length: int, tasks: int) -> DataFrame:
@@ -203,12 +243,7 @@ def repeated_strings(documents: DataFrame, length: int, tasks: int) -> DataFrame
         for batch in text_batches(batches, most=BATCH):
             data, offsets = joined_texts(batch)
             starts, own, seeds = string_seeds(data, offsets, batch["known"], length)
-            wanted = np.zeros(len(starts), bool)
-            edges = np.searchsorted(own, np.arange(len(offsets)))
-            for at, lists in enumerate(batch["seeds"].to_pylist()):
-                if lists:
-                    part = slice(edges[at], edges[at + 1])
-                    wanted[part] = np.isin(short(seeds[part]), np.frombuffer(b"".join(lists), np.uint32))
+            wanted = listed(short(seeds), own, batch["seeds"].to_pylist())
             starts, own, seeds = starts[wanted], own[wanted], seeds[wanted]
             if not len(starts):
                 continue
@@ -248,6 +283,38 @@ def repeated_strings(documents: DataFrame, length: int, tasks: int) -> DataFrame
     return sent.repartition(tasks, "task").mapInArrow(sort, "no long, starts binary")
 
 
+def held_earlier(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows whose ``key`` a document of smaller id has too."""
+    first = stored(
+        rows.groupBy(key).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+        .where("first_doc < last_doc").drop("last_doc"), name)
+    return rows.join(first, key).where("doc_id > first_doc")
+
+
+def crowded_strings(documents: DataFrame, length: int, tasks: int) -> DataFrame:
+    """``no`` and ``starts`` like ``repeated_strings``, for the strings whose seeds are ``crowded``."""
+
+    def send(batches):
+        for batch in text_batches(batches, most=BATCH):
+            data, offsets = joined_texts(batch)
+            starts, own, seeds = string_seeds(data, offsets, batch["known"], length)
+            wanted = listed(crowd_names(seeds, tasks), own, batch["crowded"].to_pylist())
+            starts, own = starts[wanted], own[wanted]
+            view = memoryview(np.ascontiguousarray(data))
+            for k in range(0, len(starts), ROWS):
+                at, text = starts[k:k + ROWS], own[k:k + ROWS]
+                names = [xxhash.xxh3_128_digest(view[a:a + length]) for a in at.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), batch["doc_id"].take(pa.array(text)), batch["no"].take(pa.array(text)), pa.array(at - offsets[text])], ["string", "doc_id", "no", "start"])
+
+    def pack(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["no"], pa.array([x.values.to_numpy().astype("<i8").tobytes() for x in batch["starts"]], pa.binary())], ["no", "starts"])
+
+    strings = stored(documents.mapInArrow(send, "string binary, doc_id long, no long, start long"), "crowded-strings")
+    return held_earlier(strings, "string", "repeated-crowded-strings").groupBy("no").agg(F.collect_list("start").alias("starts")).mapInArrow(pack, "no long, starts binary")
+
+
 def removed_bytes(size: int, phrases: list[dict] | None, starts: list[bytes] | None, length: int) -> np.ndarray:
     """Which bytes of a text are covered by strings of known phrases and by single strings."""
     cover = np.zeros(size + 1, np.int64)
@@ -279,15 +346,17 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
     table = spark.table(name)
 
     phrases = stored(parse(table, length), "parse")
-    first = stored(
-        phrases.groupBy("phrase").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc").drop("last_doc"), "repeated-phrases")
     known = stored(
-        phrases.join(first, "phrase").where("doc_id > first_doc")
+        held_earlier(phrases, "phrase", "repeated-phrases")
         .groupBy("no").agg(F.collect_list(F.struct("start", "size")).alias("known")), "known-phrases")
     dictionary = table.join(known.hint("shuffle_hash"), "no", "left")
-    seeds = stored(repeated_seeds(dictionary, length, tasks), "repeated-seeds").groupBy("no").agg(F.collect_list("seeds").alias("seeds"))
+    shared = stored(repeated_seeds(dictionary, length, tasks), "repeated-seeds")
+    seeds = shared.where("seeds IS NOT NULL").groupBy("no").agg(F.collect_list("seeds").alias("seeds"))
     strings = stored(repeated_strings(dictionary.join(seeds.hint("shuffle_hash"), "no", "left"), length, tasks), "repeated-strings")
+    crowds = shared.where("crowded IS NOT NULL")
+    if not crowds.isEmpty():
+        crowded = crowds.groupBy("no").agg(F.collect_list("crowded").alias("crowded"))
+        strings = strings.union(stored(crowded_strings(dictionary.join(crowded.hint("shuffle_hash"), "no"), length, tasks), "repeated-strings-of-crowds"))
     starts = strings.groupBy("no").agg(F.collect_list("starts").alias("starts"))
 
     def cut(batches):

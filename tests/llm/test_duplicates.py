@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -21,7 +22,7 @@ def lower(text: str) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text)
 
 
-def test_repeated_strings(spark):
+def test_repeated_strings(spark, monkeypatch):
     texts = odd_texts() + [(50, "ab" * 100), (51, "x" + "ab" * 40), (52, "q" * 49), (53, "q" * 49)]
     raw = [(known(i), (t or "").encode()) for i, t in texts]
     first: dict[bytes, int] = {}
@@ -36,9 +37,30 @@ def test_repeated_strings(spark):
                 gone[k:k + 50] = True
         runs = int(np.diff(np.concatenate([[0], gone.astype(int)])).clip(0).sum())
         expected.append((i, len(data), int(gone.sum()), runs, bytes(np.frombuffer(data, np.uint8)[~gone])))
-    rows = substring_dedup.remove_repeated_strings(documents(spark, texts)).collect()
-    assert in_order((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == in_order(expected)
     assert any(e[2] for e in expected)
+    for crowd in (substring_dedup.CROWD, 2):
+        monkeypatch.setattr(substring_dedup, "CROWD", crowd)
+        rows = substring_dedup.remove_repeated_strings(documents(spark, texts)).collect()
+        assert in_order((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == in_order(expected)
+
+
+def test_strings_around_a_common_line_are_not_sorted_in_one_task(spark, monkeypatch):
+    rng, most = random.Random(13), 20
+    line = sentence(rng, 12)
+    texts = [(k, f"{sentence(rng, 20)}\n{line}\n{sentence(rng, 20)}") for k in range(200)]
+    sorted_together, sort = [], substring_dedup.repeated_strings
+
+    def watched(documents, length, tasks):
+        lists = [b"".join(r.seeds or []) for r in documents.select("seeds").collect()]
+        holders = Counter(x for own in lists for x in set(np.frombuffer(own, np.uint32).tolist()))
+        sorted_together.append(max(holders.values(), default=0))
+        return sort(documents, length, tasks)
+
+    monkeypatch.setattr(substring_dedup, "repeated_strings", watched)
+    monkeypatch.setattr(substring_dedup, "CROWD", most, raising=False)
+    rows = substring_dedup.remove_repeated_strings(documents(spark, texts)).collect()
+    assert sorted_together[0] <= most
+    assert all((r.n_removed >= len(line)) == (r.doc_id > 0) for r in rows)
 
 
 def test_rolling_hashes_depend_on_their_bytes_only():
