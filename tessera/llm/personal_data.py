@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import random
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from tessera.llm.bpe import text_batches
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret")
 MAX_WORDS = 6
+#: Words whose spans are scored together; the features of one word's spans take about three kilobytes.
+BLOCK = 2000
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # a match that fails at the first digit of a run fails at the later ones too, hence the look-behind
@@ -90,9 +93,9 @@ def features(span: str, before: str, words: int) -> list[float]:
     ]
 
 
-def spans_of(words: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """First and one past the last word of every candidate span."""
-    return [(i, j) for i in range(len(words)) for j in range(i + 1, min(i + MAX_WORDS, len(words)) + 1)]
+def spans_of(words: list[tuple[int, int]], first: int = 0, stop: int | None = None) -> list[tuple[int, int]]:
+    """First and one past the last word of every candidate span that starts at the words ``first`` to ``stop``."""
+    return [(i, j) for i in range(len(words))[first:stop] for j in range(i + 1, min(i + MAX_WORDS, len(words)) + 1)]
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -104,10 +107,10 @@ def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def describe(text: str, words: list[tuple[int, int]]) -> list[list[float]]:
-    """Features of every candidate span of a run of words."""
+def describe(text: str, words: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[list[float]]:
+    """Features of candidate spans of a run of words."""
     out = []
-    for i, j in spans_of(words):
+    for i, j in spans:
         start, end = trimmed(text, words[i][0], words[j - 1][1])
         out.append(features(text[start:end], text[max(0, start - 16):start], j - i))
     return out
@@ -186,7 +189,7 @@ def trained_field(examples: int = 600, rounds: int = 60) -> np.ndarray:
         for words in runs(text):
             gold = {(start, end): KINDS.index(kind) for kind, start, end in found}
             labels = [gold.get(trimmed(text, words[i][0], words[j - 1][1]), -1) for i, j in spans_of(words)]
-            lines.append((words, describe(text, words), labels))
+            lines.append((words, describe(text, words, spans_of(words)), labels))
     x = np.array([row for _, rows, _ in lines for row in rows], float)
     weights, none = np.zeros((x.shape[1], len(KINDS) + 1)), len(KINDS)
     target, offset, order = np.zeros((len(x), none + 1)), 0, []
@@ -223,39 +226,61 @@ def trained_field(examples: int = 600, rounds: int = 60) -> np.ndarray:
     return weights
 
 
-def best_labelling(n: int, spans: list[tuple[int, int]], score: np.ndarray) -> list[tuple[int, int, str]]:
-    """First and one past the last word and the kind of each entity in the best labelling of ``n`` words."""
-    none = len(KINDS)
-    kinds = score[:, :none].argmax(axis=1)
-    value = score[np.arange(len(spans)), kinds].tolist()
-    best, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
-    for k, (i, j) in enumerate(spans):
-        if best[i] + value[k] > best[j]:
-            best[j], back[j] = best[i] + value[k], (i, kinds[k])
-        if j == i + 1 and best[i] + score[k, none] >= best[j]:
-            best[j], back[j] = best[i] + score[k, none], (i, none)
-    out, j = [], n
-    while j:
-        i, kind = back[j]
-        if kind != none:
-            out.append((i, j, KINDS[kind]))
-        j = i
-    return out[::-1]
+class Labelling:
+    """The best labelling of a run of ``n`` words, from the scores of its spans in order of their first word."""
+
+    def __init__(self, n: int):
+        self.best = array("d", [0.0]) + array("d", [-np.inf]) * n
+        self.width, self.kind = bytearray(n + 1), bytearray(n + 1)  # of the last span of the best labelling up to each word
+
+    def add(self, spans: list[tuple[int, int]], score: np.ndarray) -> None:
+        """Go on with the next spans; all spans of a first word come together."""
+        none, best = len(KINDS), self.best
+        kinds = score[:, :none].argmax(axis=1)
+        value = score[np.arange(len(spans)), kinds].tolist()
+        for k, (i, j) in enumerate(spans):
+            if best[i] + value[k] > best[j]:
+                best[j], self.width[j], self.kind[j] = best[i] + value[k], j - i, kinds[k]
+            if j == i + 1 and best[i] + score[k, none] >= best[j]:
+                best[j], self.width[j], self.kind[j] = best[i] + score[k, none], 1, none
+
+    def entities(self) -> list[tuple[int, int, str]]:
+        """First and one past the last word and the kind of each entity."""
+        out, j = [], len(self.best) - 1
+        while j:
+            i = j - self.width[j]
+            if self.kind[j] != len(KINDS):
+                out.append((i, j, KINDS[self.kind[j]]))
+            j = i
+        return out[::-1]
 
 
 def added_spans(texts: list[str], weights: np.ndarray) -> list[list[Span]]:
     """What the field finds in each text."""
-    todo = [(k, words) for k, text in enumerate(texts) for words in runs(text)]
     out: list[list[Span]] = [[] for _ in texts]
-    for a in range(0, len(todo), 2000):
-        part = todo[a:a + 2000]
-        rows = [describe(texts[k], words) for k, words in part]
-        scores = field_scores([r for own in rows for r in own], weights)
+
+    def label(part: list[tuple[int, list[tuple[int, int]], Labelling, int]]) -> None:
+        spans = [spans_of(words, first, first + BLOCK) for _, words, _, first in part]
+        scores = field_scores([r for (k, words, _, _), own in zip(part, spans) for r in describe(texts[k], words, own)], weights)
         at = 0
-        for (k, words), own in zip(part, rows):
-            for i, j, kind in best_labelling(len(words), spans_of(words), scores[at:at + len(own)]):
-                out[k].append((kind, *trimmed(texts[k], words[i][0], words[j - 1][1])))
+        for (k, words, labelling, first), own in zip(part, spans):
+            labelling.add(own, scores[at:at + len(own)])
             at += len(own)
+            if first + BLOCK >= len(words):
+                out[k] += [(kind, *trimmed(texts[k], words[i][0], words[j - 1][1])) for i, j, kind in labelling.entities()]
+
+    part, size = [], 0
+    for k, text in enumerate(texts):
+        for words in runs(text):
+            labelling = Labelling(len(words))
+            for first in range(0, len(words), BLOCK):
+                part.append((k, words, labelling, first))
+                size += min(BLOCK, len(words) - first)
+                if size >= BLOCK:
+                    label(part)
+                    part, size = [], 0
+    if part:
+        label(part)
     return out
 
 

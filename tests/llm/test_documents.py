@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,21 @@ def test_random_field_on_held_out_examples():
     assert right / sum(len(a) for _, a in lines) > 0.97 and right / sum(map(len, found)) > 0.97
 
 
+def test_long_runs_of_numbers_take_little_memory(monkeypatch):
+    # made-up numbers and contact data
+    rng, weights = random.Random(5), personal_data.trained_field()
+    numbers = " ".join(str(rng.randint(0, 99999)) for _ in range(20_000))
+    tracemalloc.start()
+    personal_data.added_spans([numbers], weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1000 * 20_000, f"{peak / 20_000:.0f} bytes a word"
+    mixed = [" ".join(re.findall(r"\S*[0-9@]\S*", " ".join(personal_data.example(rng)[0] for _ in range(60)))), numbers[:500], "", "1"]
+    whole = personal_data.added_spans(mixed, weights)
+    monkeypatch.setattr(personal_data, "BLOCK", 7)
+    assert personal_data.added_spans(mixed, weights) == whole and len(whole[0]) > 20
+
+
 def test_personal_data_is_masked(spark):
     # made-up contact data
     text = 'write to ann.lee@mail.example.com or +1 (839) 555-1724, token = "e7fbfec6a80404dc513b99d3fdbf2a6e53400638" room 12'
