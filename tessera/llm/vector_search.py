@@ -127,12 +127,14 @@ def top_k(vectors: DataFrame, queries, k: int = 10, scale: int = 1024) -> DataFr
     vectors: ``vec_id``, ``embedding``; other columns are ignored.  ``queries``
     is a condition that picks the query rows.  Components become
     floor(scale * x).  Vectors with null or non-finite components, of another
-    length than the longest, or without an id take no part.  Equal scores go to
+    length than most (of equally common lengths the longest counts), or without
+    an id take no part.  Equal scores go to
     the smaller id.  Returns ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
     """
     spark = vectors.sparkSession
     whole = whole_vectors(vectors, scale)
-    size = whole.agg(F.max(F.size("vector"))).first()[0]
+    sizes = whole.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = sizes and sizes["size"]
     kind = "query_id long, rank int, vec_id long, score long"
     if not size:
         return spark.createDataFrame([], kind)

@@ -139,6 +139,13 @@ def test_archive_round_trip(spark):
     assert body.endswith(("\r\n\r\n" + pages[4][2]).encode())
 
 
+def test_one_longer_vector_does_not_remove_the_others(spark):
+    # the vector with extra components is malformed on purpose
+    vectors = [(k, [float(k), 1.0]) for k in range(5)] + [(9, [1.0] * 3)]
+    found = vector_search.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"), "vec_id = 0", k=10).collect()
+    assert sorted(r.vec_id for r in found) == [1, 2, 3, 4]
+
+
 def test_vector_search(spark, monkeypatch):
     rng = np.random.default_rng(6)
     vectors = [(k, [float(x) for x in rng.normal(size=8) * rng.uniform(0.1, 2)]) for k in range(300)]
