@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, line_dedup, packing, personal_data, quality, simhash, substring_dedup, token_store, vector_search, web_archive
+from tessera.llm import bpe, decontamination, line_dedup, packing, personal_data, quality, simhash, substring_dedup, token_store, vector_search, web_archive
 from tessera.llm.common import read
 from tessera.session import scratch_path
 
@@ -77,3 +77,11 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the 50-byte strings that an earlier document holds."""
     rows = substring_dedup.remove_repeated_strings(read(spark, data_dir, "documents"), length=50)
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which ones."""
+    rows = decontamination.shared_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
+    return rows.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
