@@ -13,7 +13,9 @@ Memory follows the batch, not the vocabulary of the corpus.
 
 The codec reads the JSON file of a ``tokenizers`` BPE model that lower-cases,
 drops white space, splits by the usual contraction/letter/number/other pattern
-and marks word ends, and gives the same ids as that library.
+and marks word ends, and gives the same ids as that library.  The library's
+Unicode tables may be newer than Python's: it encodes the words that hold
+characters which Python does not know.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 WORD_END = "</w>"
 NONE = np.iinfo(np.int64).max
@@ -37,7 +40,7 @@ NONE = np.iinfo(np.int64).max
 BLOCK_SYMBOLS = 1 << 18
 #: Texts encoded together hold this many bytes at most, unless one text is longer.
 BATCH_BYTES = 8 << 20
-SPACE, LETTER, NUMBER, OTHER = range(4)
+SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 
 
 def byte_letters() -> list[str]:
@@ -49,9 +52,10 @@ def byte_letters() -> list[str]:
 
 @functools.cache
 def character_classes() -> np.ndarray:
-    """Class of every code point: white space, letter, number or other."""
+    """Class of every code point: white space, letter, number, other, or unknown to this Python's Unicode tables."""
     kinds = {"L": LETTER, "N": NUMBER}
-    out = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.int8)
+    names = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    out = np.fromiter((UNKNOWN if name == "Cn" else kinds.get(name[0], OTHER) for name in names), np.int8)
     out[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
     return out
 
@@ -68,6 +72,7 @@ class Codec:
     """Encoder and decoder for one vocabulary file, given as its JSON text."""
 
     def __init__(self, model_json: str):
+        self.model_json = model_json
         spec = json.loads(model_json)
         vocab = spec["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -197,6 +202,19 @@ class Codec:
         first = np.searchsorted(chunk, np.arange(len(chunks) + 1))
         return ids, ends[first]
 
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.model_json)
+
+    def _unknown(self, chunks: pa.Array) -> np.ndarray:
+        """Whether each chunk holds a character that this Python does not know."""
+        out = np.zeros(len(chunks), bool)
+        wide = np.flatnonzero(pc.not_equal(pc.binary_length(chunks), pc.utf8_length(chunks)).to_numpy(zero_copy_only=False))
+        if len(wide):
+            code = np.frombuffer(" ".join(chunks.take(pa.array(wide)).to_pylist()).encode("utf-32-le"), np.uint32)
+            out[wide[np.cumsum(code == 32)[character_classes()[code] == UNKNOWN]]] = True
+        return out
+
     def _encode_added(self, chunk: str) -> np.ndarray:
         """Ids of a chunk that holds the text of special tokens: the leftmost, longest ones count."""
         plain = lambda part: self._encode_chunks(pa.array([part], pa.large_string()))[0]
@@ -218,9 +236,12 @@ class Codec:
         special = np.zeros(len(chunks), bool)
         for token in self.added:
             special |= pc.match_substring(chunks, token).to_numpy(zero_copy_only=False)
+        unknown = self._unknown(chunks)
+        special |= unknown
         ids, ends = self._encode_chunks(pc.if_else(pa.array(special), "", chunks) if special.any() else chunks)
         if special.any():
-            extra = {i: self._encode_added(chunks[i].as_py()) for i in np.flatnonzero(special)}
+            by_library = lambda chunk: np.array(self.library.encode(chunk, add_special_tokens=False).ids, np.uint32)
+            extra = {i: (by_library if unknown[i] else self._encode_added)(chunks[i].as_py()) for i in np.flatnonzero(special)}
             parts = [extra.get(i, ids[ends[i]:ends[i + 1]]) for i in range(len(chunks))]
             ids, ends = np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         ids, ends = take_lists(ids, ends, coded.indices.to_numpy())

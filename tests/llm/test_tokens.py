@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,6 +42,14 @@ def test_round_trip_equals_the_library(spark, library):
     assert by_last(got) == by_last(expected)
 
 
+def test_every_character_has_the_library_s_ids(library):
+    encode, _ = library
+    codes = [c for c in range(1, 0x40000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"{chr(c)} a{chr(c)}1" for c in codes[k:k + 50]) for k in range(0, len(codes), 50)]
+    ids, ends = bpe.codec(bpe.read_model()).encode(pa.array(texts))
+    assert [texts[k] for k in range(len(texts)) if ids[ends[k]:ends[k + 1]].tolist() != encode(texts[k])] == []
+
+
 def test_token_files_hold_all_ids_in_order(spark, library):
     encode, _ = library
     path = scratch_path(spark, "test-tokens")
@@ -80,6 +90,9 @@ def test_packing_keeps_every_token(spark, library, monkeypatch, pieces, spare):
     assert sum(r.length for r in rows) == sum(sizes) and len(rows) == sum(-(-n // 256) for n in sizes)
     lengths = np.array([r.length for r in rows])
     assert len(places) <= packing.bin_bound(lengths, 256) + spare
+    pieces = lambda t: [ids[k:k + 256] for ids in [[*encode(t), 0]] for k in range(0, len(ids), 256)]
+    expected = Counter((i, n, 256 * n, len(ids), zlib.crc32(raw(ids))) for i, t in odd_texts() for n, ids in enumerate(pieces(t)))
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == expected
 
 
 def test_bound_and_best_fit():
