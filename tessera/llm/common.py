@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
@@ -74,3 +75,8 @@ def with_text(changed: DataFrame, columns: list[str]) -> DataFrame:
     """Documents with their first ``columns`` from ``row`` (without text) and ``text``; ``n_chars`` follows the text."""
     own = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return changed.select(*[own.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns])
+
+
+def row_schema(rows: DataFrame, rest: str) -> StructType:
+    """The struct column ``row`` as ``rows`` has it, whatever its fields are called, followed by the columns of ``rest``."""
+    return StructType([StructField("row", rows.schema["row"].dataType), *StructType.fromDDL(rest)])

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import text_batches
+from tessera.llm.common import row_schema
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret")
@@ -66,7 +67,7 @@ def base_spans(text: str) -> list[Span]:
             end = m.end()
             out.append(("email", start, end))
         at = text.find("@", at + 1)
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     out += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 16 and 16 <= len(d := DIGITS.sub("", m[0])) <= 19 and luhn(d)]
     out += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(DIGITS.sub("", m[0])) <= 15]
     return out
@@ -316,7 +317,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("row"),
                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = "array<struct<kind:string,first:bigint,last:bigint>>"
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, text string, base {found}, spans {found}")
+    return rows.mapInArrow(run, row_schema(rows, f"text string, base {found}, spans {found}"))
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -343,4 +344,4 @@ def mask_personal_data(found: DataFrame) -> DataFrame:
             out = [masked(t, s) if s else t for t, s in zip(batch["text"].to_pylist(), spans)]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(out, pa.string())], ["row", "text"])
 
-    return found.select("row", "text", "spans").mapInArrow(run, f"row {found.schema['row'].dataType.simpleString()}, text string")
+    return found.select("row", "text", "spans").mapInArrow(run, row_schema(found, "text string"))

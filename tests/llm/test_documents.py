@@ -81,7 +81,8 @@ def plain_spans(text):
 def test_base_patterns_equal_a_plain_search():
     # made-up addresses and numbers
     rng = random.Random(8)
-    texts = ["a@b@c.d a@b.c@d.e x@-.-", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "+1 +12 345 678 9 10 +1 (839) 555-1724", "4111-1111 1111 1111 4111111111111111", "@", ""]
+    texts = ["a@b@c.d a@b.c@d.e x@-.-", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4", "+1 +12 345 678 9 10 +1 (839) 555-1724", "4111-1111 1111 1111 4111111111111111", "@", "",
+             "0" * 4000 + ".1.2.3 " + "0" * 4000 + "256.1.2.3"]
     texts += ["".join(rng.choice("0123456789.+-@ a(") for _ in range(200)) for _ in range(200)]
     for text in texts:
         assert personal_data.base_spans(text) == plain_spans(text), text
@@ -120,6 +121,13 @@ def test_personal_data_is_masked(spark):
     assert masked == {1: 'write to [email] or [phone], token = "[secret]" room 12', 2: "", None: "plain words"}
 
 
+def test_very_long_numbers_and_odd_column_names(spark):
+    # made-up numbers
+    table = spark.createDataFrame([("0" * 5000 + ".1.2.3", 1, 2)], "text string, `my col` int, `a-b` int")
+    row = personal_data.mask_personal_data(personal_data.find_personal_data(table)).first()
+    assert row.text == "[ip]" and row.row.asDict() == {"my col": 1, "a-b": 2}
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "http://a.example/x?y=1", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://[bad", None), (4, "line\nbreak", ""), (5, "u", "é\r\n\r\n" * 3000), (None, "v", "<p>one</p>"), (6, "w", "two"), (6, "w", "two")]
     path = scratch_path(spark, "test-archives")
