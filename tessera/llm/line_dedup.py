@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import text_batches
-from tessera.llm.common import LAST_ID, stored
+from tessera.llm.common import LAST_ID, row_schema, stored
 
 #: Filter bits for each line, and the size to which a filter grows: 64 MB, the most that is broadcast.
 #: With fewer bits a line more lines are suspected and confirmed; the result is the same.
@@ -42,29 +42,38 @@ def bit_places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes & mask, (hashes >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20) & mask
 
 
+def masks(places: np.ndarray) -> np.ndarray:
+    """The byte in which each place is the bit that is set."""
+    return np.uint8(128) >> (places & np.uint64(7)).astype(np.uint8)
+
+
+def all_set(bits: np.ndarray, *places: np.ndarray) -> np.ndarray:
+    """Whether the packed ``bits`` hold the bits at all ``places`` of a hash."""
+    return np.logical_and.reduce([bits[at >> np.uint64(3)] & masks(at) > 0 for at in places])
+
+
 class LineFilters:
     """Bits of keys seen once and of keys seen twice."""
 
     def __init__(self, bits: int):
         self.bits = bits
-        self.once, self.twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        self.once, self.twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
 
     def add(self, hashes: np.ndarray) -> None:
         """Note one hash for each document and key."""
         own, counts = np.unique(hashes, return_counts=True)
         a, b = bit_places(own, self.bits)
-        again = (counts > 1) | (self.once[a] & self.once[b])
+        again = (counts > 1) | all_set(self.once, a, b)
         for places in (a, b):
-            self.once[places] = True
-            self.twice[places[again]] = True
+            np.bitwise_or.at(self.once, places >> np.uint64(3), masks(places))
+            np.bitwise_or.at(self.twice, places[again] >> np.uint64(3), masks(places[again]))
 
     def sections(self):
         """``section, once, twice`` as bytes, without the sections that hold nothing."""
-        once, twice = np.packbits(self.once), np.packbits(self.twice)
-        for k in range(0, len(once), SECTION_BYTES):
-            part = once[k:k + SECTION_BYTES]
+        for k in range(0, len(self.once), SECTION_BYTES):
+            part = self.once[k:k + SECTION_BYTES]
             if part.any():
-                yield k // SECTION_BYTES, part.tobytes(), twice[k:k + SECTION_BYTES].tobytes()
+                yield k // SECTION_BYTES, part.tobytes(), self.twice[k:k + SECTION_BYTES].tobytes()
 
 
 def filter_bits(documents: DataFrame) -> int:
@@ -119,10 +128,7 @@ def suspected_lines(documents: DataFrame) -> DataFrame:
             if not rows:
                 continue
             hashes = np.array([xxhash.xxh3_64_intdigest(r[2]) for r in rows], np.uint64)
-            held = np.ones(len(rows), bool)
-            for at in bit_places(hashes, bits):
-                held &= (twice[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-            kept = [rows[i] for i in np.flatnonzero(held)]
+            kept = [rows[i] for i in np.flatnonzero(all_set(twice, *bit_places(hashes, bits)))]
             if kept:
                 kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*kept), kinds)], ["doc_id", "text_hash", "key", "lines"])
@@ -167,5 +173,4 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", "text", "n_lines", "n_dropped"])
 
     joined = rows.join(drops.hint("shuffle_hash"), ["doc_id", "text_hash"], "left").select("row", "text", "dropped")
-    kind = rows.schema["row"].dataType.simpleString()
-    return joined.mapInArrow(rewrite, f"row {kind}, text string, n_lines long, n_dropped long")
+    return joined.mapInArrow(rewrite, row_schema(rows, "text string, n_lines long, n_dropped long"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,8 +99,8 @@ def test_merged_filters_miss_no_repeat():
     for own, hashes in zip(filters, (a, b)):
         own.add(hashes)
     twice = filters[0].twice | filters[1].twice | (filters[0].once & filters[1].once)
-    x, y = line_dedup.bit_places(a, filters[0].bits)
-    assert (twice[x] & twice[y])[:50].all() and (twice[x] & twice[y])[50:].mean() < 0.05
+    held = line_dedup.all_set(twice, *line_dedup.bit_places(a, filters[0].bits))
+    assert held[:50].all() and held[50:].mean() < 0.05
 
 
 def brute_prints(texts):
@@ -122,6 +123,21 @@ def brute_roots(prints, distance):
     return root
 
 
+def test_filters_of_full_size_take_little_memory():
+    tracemalloc.start()
+    own = line_dedup.LineFilters(line_dedup.MOST_BITS)
+    own.add(np.random.default_rng(2).integers(0, 2**64, 200_000, np.uint64))
+    sections = sum(len(once) for _, once, _ in own.sections())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6 and sections == line_dedup.MOST_BITS // 8
+
+
+def test_lines_of_tables_with_odd_column_names(spark):
+    table = spark.createDataFrame([(1, "a repeated line", 5), (2, "a repeated line\nown", 6)], "doc_id long, text string, `my col` int")
+    assert sorted((r.row["my col"], r.text) for r in line_dedup.drop_repeated_lines(table).collect()) == [(5, "a repeated line"), (6, "own")]
+
+
 def test_near_duplicates(spark):
     texts = odd_texts()
     prints = brute_prints(texts)
