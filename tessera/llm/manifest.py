@@ -21,6 +21,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tessera.llm.common import stored
@@ -138,7 +139,7 @@ def with_proofs(gathered: DataFrame, band: int) -> DataFrame:
                 tree = pa.array([row["tree"][0].as_py()] * len(nodes), pa.string())
                 yield pa.RecordBatch.from_arrays([tree, members, pa.array(found, step)], ["tree", "node", "proof"])
 
-    return gathered.mapInArrow(run, f"tree string, node {node.simpleString()}, proof {STEPS}").select("tree", "node.*", "proof")
+    return gathered.mapInArrow(run, StructType().add("tree", "string").add("node", node).add(StructType.fromDDL(f"proof {STEPS}")[0])).select("tree", "node.*", "proof")
 
 
 def grow(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:

@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.bpe import codec, text_batches
-from tessera.llm.common import read_binary, shown_id, texts, write_binary
+from tessera.llm.common import read_binary, shown_id, stored, texts, write_binary
 
 MAGIC = b"TOKSTORE"
 HEAD = struct.Struct("<8s32sQ")
 #: Bytes of frames after which a file ends.
-FILE_BYTES = 16 << 20
+FILE_BYTES = 4 << 20
+#: Text that is encoded together.
+BATCH_BYTES = 2 << 20
 #: The dictionary is trained on this many documents at most, and has this size at most.
 SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 1000, 64 << 10
 
@@ -92,25 +94,32 @@ def write_tokens(documents: DataFrame, path: str, model_json: str, end_id: int)
     rows = texts(documents)
     dictionary = train_dictionary(rows, model_json)
 
-    def run(batches):
+    def encode(batches):
         own = codec(model_json)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         writer = zstandard.ZstdCompressor(level=1, dict_data=shared)
-        doc_ids, counts, frames, size = [], [], [], 0
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, most=BATCH_BYTES):
             ids, ends = own.encode(batch["text"])
-            for doc_id, a, b in zip(batch["doc_id"].to_pylist(), ends, ends[1:]):
-                frames.append(writer.compress(np.append(ids[a:b], end_id).astype("<u4").tobytes()))
+            frames = [writer.compress(np.append(ids[a:b], end_id).astype("<u4").tobytes()) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends) + 1), pa.array(frames, pa.binary())], ["doc_id", "n_tokens", "frame"])
+
+    def pack(batches):
+        doc_ids, counts, frames, size = [], [], [], 0
+        for batch in batches:
+            for doc_id, count, frame in zip(*(batch[c].to_pylist() for c in ("doc_id", "n_tokens", "frame"))):
+                frames.append(frame)
                 doc_ids.append(doc_id)
-                counts.append(b - a + 1)
-                size += len(frames[-1])
+                counts.append(count)
+                size += len(frame)
                 if size >= FILE_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array([pack_file(dictionary, doc_ids, counts, frames)])], ["value"])
                     doc_ids, counts, frames, size = [], [], [], 0
         if frames:
             yield pa.RecordBatch.from_arrays([pa.array([pack_file(dictionary, doc_ids, counts, frames)])], ["value"])
 
-    files = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(run, "value binary")
+    # frames are shuffled instead of texts, and the encoder is not needed any more where files are made
+    frames = stored(rows.mapInArrow(encode, "doc_id long, n_tokens long, frame binary"), "frames")
+    files = frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "frame").mapInArrow(pack, "value binary")
     write_binary(files, f"{path}/files")
     spark = documents.sparkSession
     spark.createDataFrame([(dictionary,)], "value binary").write.parquet(f"{path}/dictionary")
