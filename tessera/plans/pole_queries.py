@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import fitted_q
+from tessera.operators import cell_values
 from tessera.operators import steps as st
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
@@ -113,39 +112,28 @@ def pole_time_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- offline learning ---------------------------------------------------------
 
-def pole_offline_q_learning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                                rounds: int = 200, gamma: float = 0.99) -> JobResult:
+def pole_offline_q_learning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, gamma: float = 0.99) -> JobResult:
     """Learn action values over the four observations from the frame log alone.
 
-    Stores the learned weights per (action, feature) and the per-round fit
-    history, and returns the weights table.
+    Stores the model and returns its table: the value of each action within
+    each cell of observations.
     """
-    log = frames(spark, data_dir)
-    model = fitted_q.fit(log, rounds=rounds, gamma=gamma)
+    model = cell_values.fit(frames(spark, data_dir), gamma=gamma)
     out = (output_dir or scratch_path(spark, "pole_offline_q_learning")).rstrip("/")
-    names = fitted_q.feature_names(4)
-    weights = spark.createDataFrame(
-        [(int(a), names[k], float(model.weights[i, k])) for i, a in enumerate(model.actions) for k in range(len(names))],
-        "action int, feature string, weight double",
-    )
-    history = spark.createDataFrame([(int(r), float(c), float(m)) for r, c, m in model.history],
-                                    "round int, largest_change double, mean_squared_td double")
-    weights.write.mode("errorifexists").parquet(f"{out}/weights")
-    history.write.mode("errorifexists").parquet(f"{out}/history")
-    stored = spark.read.parquet(f"{out}/weights")
-    return JobResult(stored, {"rounds": model.rounds, "last_change": model.last_change, "path": out})
+    cell_values.save(spark, model, out)
+    return JobResult(spark.read.parquet(f"{out}/values"), {"rounds": model.rounds, "last_change": model.last_change, "path": out})
 
 
 def pole_offline_q_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     return pole_offline_q_learning_job(spark, data_dir).table
 
 
-def action_choice(log: DataFrame, model: fitted_q.FittedQ, gamma: float = 0.99) -> DataFrame:
+def action_choice(log: DataFrame, model: cell_values.CellValues, gamma: float = 0.99) -> DataFrame:
     """Learned values and the better action at each frame's observation, and the frame's own target.
 
     A missing observation has no values and no best action.
     """
-    q, q_next = (fitted_q.q_columns(model, F.col(c)) for c in ("obs", "next_obs"))
+    q, q_next = (cell_values.q_columns(model, F.col(c)) for c in ("obs", "next_obs"))
     return log.select(
         "frame_id", "action", q[0].alias("q0"), q[1].alias("q1"),
         F.when(q[0].isNotNull(), (q[1] > q[0]).cast("int")).alias("best_action"),
@@ -156,11 +144,7 @@ def action_choice(log: DataFrame, model: fitted_q.FittedQ, gamma: float = 0.99)
 def pole_action_choice_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> JobResult:
     """Learn the balancing task from the frame log, store the model and choose an action for every frame."""
     learned = pole_offline_q_learning_job(spark, data_dir, output_dir)
-    rows = learned.table.orderBy("action").collect()  # one row per action and feature
-    names = fitted_q.feature_names(4)
-    weights = np.array([[next(r["weight"] for r in rows if (r["action"], r["feature"]) == (a, n)) for n in names] for a in (0, 1)])
-    model = fitted_q.FittedQ(weights, [0, 1], learned.facts["rounds"], learned.facts["last_change"])
-    return JobResult(action_choice(frames(spark, data_dir), model), learned.facts)
+    return JobResult(action_choice(frames(spark, data_dir), cell_values.load(spark, learned.facts["path"])), learned.facts)
 
 
 def pole_action_choice(spark: SparkSession, data_dir: str) -> DataFrame:

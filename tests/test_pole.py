@@ -7,10 +7,12 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.operators import fitted_q
+from tessera.operators import cell_values
 from tessera.operators import steps as st
 from tessera.plans import pole_queries as pq
+from tessera.session import scratch_path
 
 
 def _frames(data_dir):
@@ -76,48 +78,61 @@ def test_trailing_max_with_a_small_window_and_sparse_positions(spark):
         assert got[(k, p)] == exp
 
 
-def test_fitted_q_recovers_a_made_up_linear_q_function(spark):
-    """Made-up transitions where every step ends, so Q(s, a) is the mean reward of a quadratic of s."""
-    rng = np.random.default_rng(5)
-    obs = rng.normal(size=(4000, 4)).astype(np.float32)
-    act = rng.integers(0, 2, size=4000)
-    true_w = rng.normal(size=(2, 15))
-    phi = fitted_q.feature_matrix(obs.astype(np.float64))
-    reward = (phi * true_w[act]).sum(1)
-    pdf = pd.DataFrame({"obs": list(obs), "next_obs": list(obs), "action": act.astype(np.int32),
-                        "reward": reward, "done": True})
-    df = spark.createDataFrame(pdf, "obs array<float>, next_obs array<float>, action int, reward double, done boolean")
-    model = fitted_q.fit(df.repartition(3), rounds=3, ridge=0.0, tol=1e-9)
-    assert np.allclose(model.weights, true_w, atol=1e-6)
-    assert model.history[-1][1] < 1e-9
-
-
-def test_fitted_q_matches_repeated_regression_on_unfinished_episodes(spark):
-    """Made-up frames of long episodes, against plain NumPy regression rounds run to their end."""
-    rng = np.random.default_rng(6)
-    n, gamma = 3000, 0.8
+def _made_up_frames(n=3000, seed=6):
+    """Made-up frames of long episodes; the first ones lack an observation or one of its values."""
+    rng = np.random.default_rng(seed)
     obs, act = rng.normal(size=(n, 4)).astype(np.float32), rng.integers(0, 2, size=n)
     nxt = (0.5 * obs + 0.1 * act[:, None] + 0.1 * rng.normal(size=(n, 4))).astype(np.float32)
     reward, done = obs[:, 0] * (2.0 * act - 1) + 1.0, rng.random(n) < 0.05
-    phi, phi_next, w = fitted_q.feature_matrix(obs.astype(float)), fitted_q.feature_matrix(nxt.astype(float)), np.zeros((2, 15))
-    for _ in range(400):
-        y = reward + np.where(done, 0.0, gamma * (phi_next @ w.T).max(axis=1))
-        w = np.stack([np.linalg.lstsq(phi[act == a], y[act == a], rcond=None)[0] for a in (0, 1)])
-    pdf = pd.DataFrame({"frame_id": range(n), "obs": list(obs), "next_obs": list(nxt), "action": act.astype(np.int32), "reward": reward.astype(float), "done": done})
-    df = spark.createDataFrame(pdf, "frame_id long, obs array<float>, next_obs array<float>, action int, reward double, done boolean")
-    model = fitted_q.fit(df.repartition(3), gamma=gamma, ridge=0.0)
-    assert np.allclose(model.weights, w, atol=1e-4)
-    assert (~done).mean() > 0.9
-    got = pq.action_choice(df, model, gamma).toPandas().set_index("frame_id").sort_index()
-    values = phi @ w.T
-    assert np.allclose(got[["q0", "q1"]], values, atol=1e-3)
-    clear = np.abs(values[:, 0] - values[:, 1]) > 1e-2
-    assert (got["best_action"].to_numpy() == values.argmax(axis=1))[clear].all()
-    with pytest.raises(fitted_q.NotSettledError):
-        fitted_q.fit(df, gamma=gamma, rounds=1)
-
-
-def test_action_choice_keeps_its_laws(spark, data_dir):
+    act[obs[:, 0] > 0.3] = 1  # cells in which an action is never tried
+    rows = [(k, o.tolist(), m.tolist(), int(a), float(r), bool(d)) for k, (o, m, a, r, d) in enumerate(zip(obs, nxt, act, reward, done))]
+    return [(0, None, *rows[0][2:]), (1, [None, *rows[1][1][1:]], *rows[1][2:]), *rows[2:]]
+
+
+def test_cell_values_match_rounds_over_single_frames(spark):
+    rows, gamma = _made_up_frames(), 0.9
+    df = spark.createDataFrame(rows, "frame_id long, obs array<float>, next_obs array<float>, action int, reward double, done boolean").repartition(3)
+    model = cell_values.fit(df, gamma=gamma, bins=3)
+    cell = lambda o: tuple(int(np.searchsorted(own, x)) for own, x in zip(model.cuts, o))
+    known = [(cell(o), cell(m), a, r, d) for _, o, m, a, r, d in rows[2:]]
+    value = {}
+    for _ in range(300):
+        best = lambda c: max(value.get((c, a), value.get(a, 0.0)) for a in (0, 1))
+        targets = {}
+        for c, after, a, r, d in known:
+            target = r + (0.0 if d else gamma * best(after))
+            for key in ((c, a), a):
+                targets.setdefault(key, []).append(target)
+        value = {key: np.mean(own) for key, own in targets.items()}
+    got = {r.frame_id: r for r in pq.action_choice(df, model, gamma).collect()}
+    assert len(got) == len(rows) and got[0].q0 is got[0].best_action is got[1].q1 is None
+    assert any((c, 0) not in value for c, *_ in known)
+    for frame, (c, after, a, r, d) in enumerate(known, 2):
+        q = [value.get((c, a), value[a]) for a in (0, 1)]
+        assert [got[frame].q0, got[frame].q1] == pytest.approx(q, abs=1e-4)
+        assert got[frame].target == pytest.approx(r + (0.0 if d else gamma * best(after)), abs=1e-4)
+
+
+def test_a_stored_model_scores_like_the_learned_one(spark):
+    df = spark.createDataFrame(_made_up_frames(500), "frame_id long, obs array<float>, next_obs array<float>, action int, reward double, done boolean")
+    model, path = cell_values.fit(df, gamma=0.5), scratch_path(spark, "test-model")
+    cell_values.save(spark, model, path)
+    loaded = cell_values.load(spark, path)
+    assert loaded.cuts == model.cuts and (loaded.values == model.values).all() and loaded.history == model.history
+    inside = F.transform(F.arrays_zip("above", "up_to"), lambda x: F.coalesce(x["up_to"], x["above"] + 1))
+    assert spark.read.parquet(f"{path}/values").where(cell_values.cell_of(inside, model.cuts) != F.col("cell")).count() == 0
+
+
+def test_values_that_do_not_settle_are_an_error(spark):
+    df = spark.createDataFrame(_made_up_frames(300), "frame_id long, obs array<float>, next_obs array<float>, action int, reward double, done boolean")
+    with pytest.raises(cell_values.NotSettledError):
+        cell_values.fit(df, rounds=3)
+    assert not cell_values.fit(df.where("frame_id < 0")).values.any()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_action_choice_keeps_its_laws(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = pq.pole_action_choice(spark, data_dir).toPandas()
     raw = pd.read_parquet(os.path.join(data_dir, "pole_frames.parquet")).drop_duplicates("frame_id").set_index("frame_id")
     assert len(got) == len(raw)
