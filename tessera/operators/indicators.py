@@ -7,8 +7,8 @@ so AQE broadcasts it).  The wide matrix is one grouped aggregate with one
 conditional column per indicator, which is what ``pivot`` does, with the
 output names fixed up front.
 
-Summaries never gather a whole column into one task: exact quartiles are
-read off a distributed ordered scan (ranks), approximate quartiles use
+Summaries never gather a whole column into one task: exact quartiles
+narrow the range of values that can hold them, approximate quartiles use
 Spark's bounded-memory quantile sketch.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import first_word
-from tessera.operators.scan import ordered_scan
+from tessera.session import stored
 from tessera.sources.tables import INDICATOR_PANEL, PANEL_AREAS, PANEL_YEARS, conform
 
 # The nine indicators of the standard regional analysis, in output order.
@@ -29,6 +29,8 @@ STANDARD_INDICATORS = (
 STANDARD_REGION = "Borean Highlands"
 STANDARD_YEAR = 2019
 QUARTILES = (0.25, 0.5, 0.75)
+#: Exact quantiles: values that are put in order for one group, and steps into which a wider range is cut.
+RANKED, QUANTILE_STEPS = 1_000_000, 100
 
 
 class NameCollisionError(ValueError):
@@ -116,29 +118,50 @@ def mean_variance(matrix: DataFrame, variables) -> DataFrame:
     return wide.select(stack.alias("s")).select("s.*")
 
 
-def exact_quartiles(values: DataFrame, keys: list[str], value: str, tie: str,
-                    probs=QUARTILES) -> DataFrame:
-    """Linear-interpolation quantiles per group, without gathering a group in one task.
+def _narrowed(values: DataFrame, keys: list[str], value: str, wanted: DataFrame) -> DataFrame:
+    """Narrow each range ``low`` to ``high`` around position ``k`` (and the next one) of its group to a few percent of the values in it.
+
+    Values in the range are cut at about equal steps of rank, and values below
+    it are counted, which tells the steps that enclose the position.
+    """
+    grid = [i / QUANTILE_STEPS for i in range(QUANTILE_STEPS + 1)]
+    inside = F.col(value).between(F.col("low"), F.col("high"))
+    found = values.join(wanted, keys).groupBy(*keys, "q", "n", "k", "low", "high").agg(
+        F.count_if(F.col(value) < F.col("low")).alias("below"), F.count_if(inside).alias("inside"),
+        F.percentile_approx(F.when(inside, F.col(value)), grid, 10 * QUANTILE_STEPS).alias("cuts"))
+    step = F.floor((F.col("k") - F.col("below")) * QUANTILE_STEPS / F.col("inside")).cast("int")
+    few = F.col("inside") <= QUANTILE_STEPS
+    return found.select(
+        *keys, "q", "n", "k",
+        F.when(few | (step < 2), F.col("low")).otherwise(F.get("cuts", step - 1)).alias("low"),
+        F.when(few | (step + 3 >= QUANTILE_STEPS), F.col("high")).otherwise(F.get("cuts", step + 3)).alias("high"))
+
+
+def exact_quartiles(values: DataFrame, keys: list[str], value: str, probs=QUARTILES) -> DataFrame:
+    """Linear-interpolation quantiles per group, without ranking or gathering a group.
 
     For probability q the position is h = (n - 1) q over the ascending values
     (0-based); the result interpolates between positions floor(h) and ceil(h).
-    Ranks come from a distributed ordered scan (``tie`` breaks equal values),
-    and only the two rows around each position are kept.
+    The range of values that can hold these positions is narrowed until it has
+    at most ``RANKED`` different values; only those are counted and put in
+    order.  Many equal values are one count.
     """
-    clean = values.where(F.col(value).isNotNull())
-    counts = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ordered_scan(clean, keys, [value, tie]).withColumn("_pos", F.col("idx") - 1)
-    wanted = counts.select(*keys, "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("_q"))
-    wanted = wanted.withColumn("_h", (F.col("_n") - 1) * F.col("_q")).withColumns({
-        "_lo": F.floor("_h"), "_hi": F.ceil("_h"),
-    })
-    lo = wanted.join(ranked.select(*keys, F.col("_pos").alias("_lo"), F.col(value).alias("_vlo")), [*keys, "_lo"])
-    both = lo.join(ranked.select(*keys, F.col("_pos").alias("_hi"), F.col(value).alias("_vhi")), [*keys, "_hi"])
-    interp = both.select(
-        *keys, "_q",
-        (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias("_v"),
-    )
-    return interp.groupBy(*keys).pivot("_q", [float(q) for q in probs]).agg(F.first("_v"))
+    clean = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_value"))
+    sizes = clean.groupBy(*keys).agg(F.count("*").alias("n"), F.min("_value").alias("low"), F.max("_value").alias("high"))
+    position = (F.col("n") - 1) * F.col("q")
+    wanted = stored(sizes.withColumn("q", F.explode(F.lit([float(q) for q in probs]))).select(*keys, "q", "n", F.floor(position).alias("k"), "low", "high"), "quantile-ranges")
+    left = wanted.agg(F.max("n")).first()[0] or 0
+    while left > RANKED:  # each round leaves at most six steps between the ends, which may be common values
+        wanted, left = stored(_narrowed(clean, keys, "_value", wanted), "quantile-ranges"), left * 6 // QUANTILE_STEPS
+    near = clean.join(wanted, keys).where(F.col("_value") <= F.col("high"))
+    # all values below the range count as one
+    counts = near.groupBy(*keys, "q", "n", "k", F.when(F.col("_value") >= F.col("low"), F.col("_value")).alias("_value")).count()
+    through = F.sum("count").over(Window.partitionBy(*keys, "q").orderBy(F.col("_value").asc_nulls_first()))
+    at = lambda place: F.min(F.when(F.col("through") > place, F.col("_value")))
+    ends = counts.withColumn("through", through).where("_value IS NOT NULL").groupBy(*keys, "q", "n", "k").agg(
+        at(F.col("k")).alias("lower"), at(F.least(F.col("k") + 1, F.col("n") - 1)).alias("upper"))
+    between = F.col("lower") + (position - F.col("k")) * (F.col("upper") - F.col("lower"))
+    return ends.groupBy(*keys).pivot("q", [float(q) for q in probs]).agg(F.first(between))
 
 
 def column_summary(matrix: DataFrame, id_col: str, variables) -> DataFrame:
@@ -147,7 +170,7 @@ def column_summary(matrix: DataFrame, id_col: str, variables) -> DataFrame:
     basic = long.groupBy("variable").agg(
         F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max")
     )
-    quart = exact_quartiles(long, ["variable"], "value", id_col)
+    quart = exact_quartiles(long, ["variable"], "value")
     q1, q2, q3 = (F.col(f"`{float(q)}`") for q in QUARTILES)
     return basic.join(quart, "variable").select(
         "variable", "min", q1.alias("q1"), q2.alias("median"), "mean", q3.alias("q3"), "max",

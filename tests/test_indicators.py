@@ -313,3 +313,18 @@ def test_pca_job_stores_the_diagnostics_of_the_queries(spark, sf001):
     np.testing.assert_allclose(both.score_x, both.score_y, atol=1e-9)
     variables = read("variables")
     assert (variables.indicator_name.str.split().str[0] == variables.variable).all() and set(variables.variable) == set(NAMES)
+
+
+@pytest.mark.parametrize("ranked", [1_000_000, 10])
+def test_exact_quartiles_equal_numpy_with_many_ties(spark, monkeypatch, ranked):
+    monkeypatch.setattr(ind, "RANKED", ranked)
+    rng = np.random.default_rng(3)
+    groups = {
+        "spread": rng.lognormal(0, 4, 5001), "ties": rng.choice([1.0, 2.0, 2.0, 2.0, 7.5], 4000), "one": np.array([3.0]), "two": np.array([5.0, 1.0]),
+        "half": np.concatenate([np.full(2500, -1.0), rng.normal(size=2501)]), "equal": np.full(300, 4.0), "few": rng.normal(size=130),
+    }
+    rows = [(g, float(x)) for g, own in groups.items() for x in own] + [("spread", None), ("empty", None)]
+    got = ind.exact_quartiles(spark.createDataFrame(rows, "g string, x double").repartition(4), ["g"], "x", (0.0, 0.25, 0.5, 0.75, 0.999, 1.0)).collect()
+    assert {r["g"] for r in got} == set(groups)
+    for r in got:
+        assert list(r)[1:] == pytest.approx(np.quantile(groups[r["g"]], [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]).tolist(), rel=1e-12), r["g"]
