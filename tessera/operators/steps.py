@@ -20,13 +20,14 @@ def distinct_rows(log: DataFrame, id_col: str) -> DataFrame:
 
 def number_episodes(log: DataFrame, id_col: str = "step_id", actor: str = "actor_id",
                     ts: str = "ts", done: str = "done") -> DataFrame:
-    """Add ``episode_no`` and ``step_no`` to a de-duplicated log.
+    """Add ``episode_no`` and ``step_no`` to a log; of repeated steps one is kept.
 
-    An episode ends with, and includes, a done step; steps after an actor's
+    Repeats agree in actor, time and id, so they lie side by side in this
+    order and need no shuffle of their own.  An episode ends with, and includes, a done step; steps after an actor's
     last done step form an unfinished episode.  ``episode_no`` counts from 1
     per actor and ``step_no`` from 1 per episode.
     """
-    return ordered_scan(log, [actor], [ts, id_col], flag=done).withColumns({
+    return ordered_scan(log, [actor], [ts, id_col], flag=done, copies=True).withColumns({
         "episode_no": (F.col("flags_before") + 1).cast("int"),
         "step_no": (F.col("idx") - F.col("last_flag")).cast("int"),
     }).drop("flags_before", "last_flag")

@@ -270,13 +270,13 @@ def grid_learning_curve(spark: SparkSession, data_dir: str, updates: int = 10_00
 # -- episodes and replay -----------------------------------------------------
 
 def episode_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.number_episodes(_steps(spark, data_dir)).select(
+    return st.number_episodes(read_table(spark, data_dir, "grid_steps")).select(
         "step_id", "actor_id", "episode_no", "step_no", "done"
     )
 
 
 def episode_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    numbered = st.number_episodes(_steps(spark, data_dir))
+    numbered = st.number_episodes(read_table(spark, data_dir, "grid_steps"))
     return st.episode_summary(numbered, {"env_id": F.min_by("env_id", F.col("idx"))}).select(
         "actor_id", "episode_no", "env_id", "steps", "total_reward", "completed", "start_ts", "end_ts"
     )

@@ -35,7 +35,7 @@ def frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def episode_stats(log: DataFrame) -> DataFrame:
-    """Length, best step count, return and completion of every episode of a de-duplicated log."""
+    """Length, best step count, return and completion of every episode of a log, which may hold repeated frames."""
     numbered = st.number_episodes(log.select("frame_id", "run_name", "actor_id", "ts", "reward", "step_count", "done"),
                               "frame_id")
     return numbered.groupBy("actor_id", "episode_no").agg(
@@ -99,7 +99,7 @@ def time_to_target(log: DataFrame, window_batches: int = CURVE_BATCHES, target:
 
 
 def pole_episode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episode_stats(frames(spark, data_dir))
+    return episode_stats(read_table(spark, data_dir, "pole_frames"))
 
 
 def pole_success_curve(spark: SparkSession, data_dir: str) -> DataFrame:

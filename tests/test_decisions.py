@@ -308,7 +308,7 @@ def test_estimated_values_and_their_agreement_match_brute_force(spark, sf001):
 
 @pytest.mark.parametrize("tie", ["number", "name"])
 def test_positions_are_right_and_spread_when_most_rows_share_a_value(spark, tie):
-    from tessera.operators.scan import _slice_column, ordered_scan
+    from tessera.operators.scan import in_ranges, ordered_scan
     big = 2**53  # the next whole number is the same double
     rows = pd.DataFrame({"number": np.random.default_rng(1).permutation(2000)})
     rows["name"] = "row" + rows["number"].astype(str)
@@ -319,5 +319,29 @@ def test_positions_are_right_and_spread_when_most_rows_share_a_value(spark, tie)
     exp["idx"] = exp.groupby("key").cumcount() + 1
     got = ordered_scan(df, ["key"], ["value", tie], slices=8).toPandas().set_index("number")["idx"]
     assert (got == exp.set_index("number")["idx"].loc[got.index]).all() and len(got) == 2000
-    largest = _slice_column(df, ["value", tie], 8, "slice").groupBy("slice").count().agg(F.max("count")).first()[0]
+    largest = in_ranges(df, ["key"], ["value", tie], 8).groupBy("_part").count().agg(F.max("count")).first()[0]
     assert largest < 600
+
+
+def test_scan_goes_on_across_batches_and_partitions(spark):
+    """Made-up steps of one busy actor, few others and one without a name, every third step repeated."""
+    from tessera.operators.scan import ordered_scan
+    rng = np.random.default_rng(7)
+    steps = pd.DataFrame({"step": np.arange(900), "at": rng.integers(0, 300, 900)})
+    steps["actor"] = rng.choice(np.array(["a", "b", "c", None], object), 900, p=[0.85, 0.05, 0.05, 0.05])
+    steps["done"] = (rng.random(900) < 0.05) | (steps["actor"] == "c")
+    exp = steps.sort_values(["at", "step"])
+    groups = exp.groupby("actor", dropna=False)
+    exp["idx"] = groups.cumcount() + 1
+    exp["before"] = groups["done"].cumsum() - exp["done"]
+    exp["last"] = exp["idx"].where(exp["done"]).groupby(exp["actor"].fillna("-")).transform(lambda x: x.shift().ffill()).fillna(0).astype(int)
+    logged = spark.createDataFrame(pd.concat([steps, steps[::3]]), "step long, at long, actor string, done boolean").repartition(4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = ordered_scan(logged, ["actor"], ["at", "step"], flag="done", slices=6, copies=True).toPandas().set_index("step")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 900
+    got = got.loc[exp["step"]]
+    for own, expected in (("idx", "idx"), ("flags_before", "before"), ("last_flag", "last")):
+        assert (got[own].to_numpy() == exp[expected].to_numpy()).all(), own
