@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import percent, ratio
 from tessera.operators.loans import DEFAULT_AS_OF, MONEY, SIZE_LEVELS, size_rank, with_terms
+from tessera.operators.scan import running_totals
 from tessera.session import stored
 
 DIMENSIONS = ("company_type", "industry", "company_size", "times_rescheduled")
@@ -408,6 +409,20 @@ def charts(book: DataFrame) -> DataFrame:
     return points.withColumn("position", place).select("view", "graph", "value", "position", "start_month", "account_status", "category", "y")
 
 
+def borrower_exposure(book: DataFrame) -> DataFrame:
+    """Debt of each borrower, how much of it is overdue, and the share of all debt up to its position.
+
+    A loan owes what is outstanding, or nothing if that is null or negative: an
+    overpaid loan doesn't lower the borrower's other debts.
+    """
+    owes = F.greatest(F.coalesce("total_outstanding", F.lit(0)), F.lit(0)).cast(MONEY)
+    borrowers = book.groupBy("client_uuid").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum(owes).cast(MONEY).alias("owed"), F.sum(F.when(F.col("is_due"), owes).otherwise(0)).cast(MONEY).alias("overdue"))
+    ranked, whole = running_totals(borrowers.withColumn("_less", -F.col("owed")), ["_less", "client_uuid"], "owed")
+    share = lambda amount: percent(amount, F.lit(whole))
+    return ranked.select("client_uuid", "loans", "owed", "overdue", "position", share(F.col("owed")).alias("owed_percent"), share(F.col("running")).alias("running_percent"))
+
+
 def _months(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.columns import round_report
 from tessera.operators import holdout
 from tessera.operators import indicators as ind
 from tessera.operators import pca
 from tessera.session import scratch_path
-from tessera.sources.tables import PANEL_YEARS, read_csv, read_table, write_matrix
+from tessera.sources.tables import PANEL_YEARS, read_csv, read_export, read_table, write_matrix
 
 EM_RANK = 2
 RETAIN_THRESHOLD = 80.0
@@ -48,7 +49,10 @@ def selection(spark: SparkSession, data_dir: str, region: str = ind.STANDARD_REG
 
 
 def wide(spark: SparkSession, data_dir: str, region: str = ind.STANDARD_REGION) -> Matrix:
-    panel, areas = _tables(spark, data_dir)
+    return wide_of(*_tables(spark, data_dir), region)
+
+
+def wide_of(panel: DataFrame, areas: DataFrame, region: str = ind.STANDARD_REGION) -> Matrix:
     names = ind.short_names(panel, ind.STANDARD_INDICATORS)
     sel = ind.select_indicators(panel, areas, region)
     return Matrix(ind.wide_matrix(sel, ind.STANDARD_INDICATORS, names), names)
@@ -330,6 +334,25 @@ def indicator_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_matrix_job(spark, data_dir).table
 
 
+def indicator_report_from_csv(spark: SparkSession, panel_path: str, areas_path: str, series_path: str, output_path: str | None = None) -> DataFrame:
+    """Mean and variance of each variable of the completed matrix, all from three exported CSV files.
+
+    Only empty cells are missing values in these exports.  The matrix is
+    written as CSV, area name first, and described as it reads back.
+    """
+    panel, areas, series = (read_export(spark, path, name) for path, name in (
+        (panel_path, "indicator_panel"), (areas_path, "panel_areas"), (series_path, "indicator_series")))
+    m = wide_of(panel, areas)
+    path = output_path or scratch_path(spark, "indicator_matrix")
+    write_matrix(pca.impute(m.df, m.variables, EM_RANK)[0], path, ["area_name"])
+    types = ", ".join(["area_name string", "area_code string", *[f"`{v}` double" for v in m.variables]])
+    matrix = read_csv(spark, path, schema=types, null_tokens=())
+    named = spark.createDataFrame(list(zip(m.variables, ind.STANDARD_INDICATORS)), "variable string, indicator_code string").join(
+        series.select("indicator_code", "indicator_name"), "indicator_code", "left")
+    rounded = [round_report(F.col(c)).alias(c) for c in ("mean", "variance")]
+    return ind.mean_variance(matrix, m.variables).join(named, "variable").select("variable", "indicator_name", F.lit(matrix.count()).cast("long").alias("areas"), *rounded)
+
+
 def indicator_pca_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> JobResult:
     """Fit the PCA on the completed matrix and store scree, variable and observation diagnostics.
 

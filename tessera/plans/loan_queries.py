@@ -14,10 +14,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import normalize_label
 from tessera.operators import loan_reports as reports
 from tessera.operators import loans
 from tessera.session import scratch_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_export, read_table
 
 
 def _book(spark: SparkSession, data_dir: str, as_of=loans.DEFAULT_AS_OF) -> DataFrame:
@@ -164,6 +165,23 @@ def loan_report_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.charts(loan_book_job(spark, data_dir))
 
 
+def loan_reports_from_csv(spark: SparkSession, repayments_path: str, borrowers_path: str) -> DataFrame:
+    """All 48 menu charts from two exported CSV files, each under a label that fits a file or column name.
+
+    Empty cells and ``NA`` are missing values in these exports.
+    """
+    repayments, borrowers = (read_export(spark, path, name, missing=("NA",))
+                             for path, name in ((repayments_path, "repayments"), (borrowers_path, "borrowers")))
+    book = write_loan_book(loans.loan_book(repayments, borrowers), scratch_path(spark, "loan_book"))
+    label = F.concat_ws("/", *map(normalize_label, (F.col("view"), F.col("graph"), F.col("value"))))
+    return reports.charts(book).select(label.alias("report"), "position", "start_month", "account_status", "category", "y")
+
+
+def borrower_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every borrower owes, largest first, with the running share of everything owed."""
+    return reports.borrower_exposure(_book(spark, data_dir))
+
+
 def repayment_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repayment_vintages(_book(spark, data_dir))
 

@@ -126,22 +126,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df.select(out)
 
 
-def read_indicator_tables(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet"
-                          ) -> dict[str, DataFrame]:
-    """Load the panel, area and series tables from CSV or Parquet, with declared types.
+def read_export(spark: SparkSession, path: str, name: str, missing: tuple[str, ...] = ()) -> DataFrame:
+    """One of the declared tables from a CSV export with a header line.
 
-    ``paths`` maps ``indicator_panel``, ``panel_areas`` and ``indicator_series``
-    to files or folders.
+    Columns are found by their header names, in any order; one that is absent
+    is an error.  Empty cells and those that equal a ``missing`` mark are null.
+    All other text stays as it is, with its quotes, line breaks and outer
+    blanks, and numbers are read from their text without loss.
     """
-    out = {}
-    for name in ("indicator_panel", "panel_areas", "indicator_series"):
-        schema = SCHEMAS[name]
-        if fmt == "csv":
-            df = read_csv(spark, paths[name], schema=schema, null_tokens=())
-        else:
-            df = spark.read.format(fmt).load(paths[name])
-        out[name] = conform(df, schema, name)
-    return out
+    text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    marks = ["", *missing]
+    cells = text.select([F.when(~F.col(f"`{c}`").isin(marks), F.col(f"`{c}`")).alias(c) for c in text.columns])
+    return conform(cells, SCHEMAS[name], name)
 
 
 def write_matrix(df: DataFrame, path: str, id_cols: list[str], fmt: str = "csv") -> None:

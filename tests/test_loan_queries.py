@@ -120,3 +120,20 @@ def test_one_report_comes_alone_and_in_order(spark, sf001):
     got = [r["clients"] for r in lq.loan_report_menu(spark, sf001, "Sales Manager Clients", "Company Size", "Actual").collect()]
     rows = lq.client_mix_company_size(spark, sf001).collect()
     assert got == [r["clients"] for r in sorted(rows, key=lambda r: (loans.SIZE_LEVELS.index(r["company_size"]), _last(r["start_month"])))]
+
+
+def test_borrower_exposure_adds_up(spark, odd_dir):
+    book = [r for r in lq.loan_book(spark, odd_dir).collect()]
+    owed = {}
+    for r in book:
+        own = owed.setdefault(r.client_uuid, [0, 0, 0])
+        debt = max(r.total_outstanding or 0, 0)
+        own[0], own[1], own[2] = own[0] + 1, own[1] + debt, own[2] + (debt if r.is_due else 0)
+    order, whole, running = sorted(owed, key=lambda c: (-owed[c][1], c)), sum(o[1] for o in owed.values()), 0
+    rows = sorted(lq.borrower_exposure(spark, odd_dir).collect(), key=lambda r: r.position)
+    assert [r.client_uuid for r in rows] == order and [r.position for r in rows] == list(range(1, len(order) + 1))
+    for r in rows:
+        running += owed[r.client_uuid][1]
+        assert [r.loans, r.owed, r.overdue] == owed[r.client_uuid]
+        assert r.running_percent == pytest.approx(float(100 * running / whole)) and r.owed_percent == pytest.approx(float(100 * r.owed / whole))
+    assert rows[-1].running_percent == pytest.approx(100)
