@@ -18,13 +18,13 @@ rounds can run on a per-pattern summary instead of the rows:
    small map table broadcast (its size is bounded by the pattern count).
 
 The same summaries give the generalised cross-validation error used to pick
-the rank, and the moments of the completed matrix.
+the rank, and the moments of the completed matrix.  A matrix with more than
+``MAX_PATTERNS`` patterns is completed row by row instead (``row_imputation``).
 
 PCA
 ---
-``fit_pca`` reads the means and the sample covariance matrix of the
-variables with Spark's one-pass, numerically stable aggregates, and
-eigen-decomposes the p-by-p correlation matrix on the driver.  Scores and
+The moments of the completed matrix come with its imputation.  The driver
+eigen-decomposes their p-by-p correlation matrix.  Scores and
 observation diagnostics are column expressions with the loadings as
 literals, so they stay row-local; variable diagnostics are p-by-p tables.
 """
@@ -39,11 +39,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators import row_imputation
 from tessera.operators.scan import ordered_scan
+from tessera.session import stored
 
 MAX_PATTERNS = 1 << 16
 
 
+class TooManyPatternsError(ValueError):
+    """The rows lack their values in more different ways than are summarised."""
+
+
 class DegenerateColumnError(ValueError):
     """A variable has no observed values or no spread."""
 
@@ -98,7 +104,7 @@ def collect_patterns(summary: DataFrame, p: int) -> PatternStats:
     """Bring one group's pattern summary to the driver (at most ``2 ** p`` rows, checked)."""
     pdf = summary.limit(MAX_PATTERNS + 1).toPandas()
     if len(pdf) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} missing patterns")
+        raise TooManyPatternsError(f"more than {MAX_PATTERNS} missing patterns")
     return pattern_stats(pdf, p)
 
 
@@ -261,9 +267,14 @@ def estimate_ncp(st: PatternStats, ncp_min: int = 0, ncp_max: int = 5, names=Non
         model = impute_model(st, k, tol=tol, names=names, regularized=True)
         rss, crit = gcv_error(model)
         rows.append({"ncp": k, "rss": rss, "gcv": crit, "rounds": model.rounds, "converged": model.converged})
-    out = pd.DataFrame(rows)
+    return with_choice(rows)
+
+
+def with_choice(fits: list[dict]) -> pd.DataFrame:
+    """One row per rank; ``chosen`` marks the smallest rank with the least criterion, or the first if none has one."""
+    out = pd.DataFrame(fits)
     finite = out[np.isfinite(out["gcv"])]
-    best = finite.loc[finite["gcv"].idxmin(), "ncp"] if not finite.empty else ncp_min
+    best = finite.loc[finite["gcv"].idxmin(), "ncp"] if not finite.empty else out["ncp"].iloc[0]
     out["chosen"] = out["ncp"] == best
     return out
 
@@ -304,15 +315,44 @@ def apply_maps(matrix: DataFrame, variables, maps: DataFrame, keys=()) -> DataFr
     return joined.withColumns(filled).drop("_pattern", "coef").select(*matrix.columns)
 
 
-def impute(matrix: DataFrame, variables, ncp: int, tol: float = 1e-12, regularized: bool = False) -> tuple[DataFrame, ImputationModel]:
+def few_patterns(matrix: DataFrame, variables) -> bool:
+    """Whether the missing patterns of ``matrix`` can be summarised."""
+    if 1 << len(variables) <= MAX_PATTERNS:
+        return True
+    gaps = matrix.select(F.concat(*[F.col(f"`{v}`").isNull().cast("int").cast("string") for v in variables]).alias("gaps")).distinct()
+    return len(variables) < 31 and gaps.limit(MAX_PATTERNS + 1).count() <= MAX_PATTERNS
+
+
+def _by_rows(cells: DataFrame, ncp: int, names, regularized: bool) -> row_imputation.RowModel:
+    model = row_imputation.fit(cells, ncp, lambda corr, k: _projection(corr, k, regularized), lambda sd: _check_spread(sd, names))
+    if model is None:
+        raise NotConvergedError(f"imputation at rank {ncp} did not settle")
+    return model
+
+
+def impute(matrix: DataFrame, variables, ncp: int, tol: float = 1e-12, regularized: bool = False) -> tuple[DataFrame, ImputationModel | row_imputation.RowModel]:
     """Complete ``matrix`` by iterative PCA imputation at rank ``ncp`` (0 is mean filling)."""
     variables = list(variables)
+    if not few_patterns(matrix, variables):
+        model = _by_rows(stored(matrix.select(row_imputation.as_array(variables).alias("cells")), "cells"), ncp, variables, regularized)
+        return row_imputation.apply(matrix, variables, model), model
     st = collect_patterns(pattern_summary(matrix, variables), len(variables))
     model = impute_model(st, ncp, tol=tol, names=variables, regularized=regularized)
     maps = map_table(matrix.sparkSession, model)
     return apply_maps(matrix, variables, maps), model
 
 
+def choose_rank(matrix: DataFrame, variables, ncp_max: int = 5) -> pd.DataFrame:
+    """``estimate_ncp`` for a matrix with any number of missing patterns."""
+    variables = list(variables)
+    if few_patterns(matrix, variables):
+        return estimate_ncp(collect_patterns(pattern_summary(matrix, variables), len(variables)), 0, ncp_max, names=variables)
+    cells = stored(matrix.select(row_imputation.as_array(variables).alias("cells")), "cells")
+    fits = [_by_rows(cells, k, variables, True) for k in range(min(ncp_max, len(variables) - 1) + 1)]
+    return with_choice([{"ncp": m.ncp, "rss": rss, "gcv": gcv, "rounds": m.rounds, "converged": True}
+                        for m in fits for rss, gcv in [row_imputation.gcv_error(cells, m)]])
+
+
 def impute_mean(matrix: DataFrame, variables) -> DataFrame:
     """Fill each null cell with its column's mean over the observed cells; an empty column stays null."""
     means = matrix.agg(*[F.avg(v).alias(v) for v in variables]).first()
@@ -350,27 +390,6 @@ def eigen_from_correlation(corr: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
     return np.maximum(w, 0.0), V * signs
 
 
-def fit_pca(matrix: DataFrame, variables) -> PcaModel:
-    """Centred, scaled PCA: one aggregate pass for means and the covariance matrix."""
-    variables = list(variables)
-    p = len(variables)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(v).alias(f"m{j}") for j, v in enumerate(variables)]
-    aggs += [F.covar_samp(variables[j], variables[k]).alias(f"c{j}_{k}") for j in range(p) for k in range(j, p)]
-    row = matrix.agg(*aggs).first()
-    n = int(row["n"])
-    if n < 2:
-        raise DegenerateColumnError("at least two rows are needed")
-    cov = np.zeros((p, p))
-    for j in range(p):
-        for k in range(j, p):
-            cov[j, k] = cov[k, j] = row[f"c{j}_{k}"]
-    sd = np.sqrt(np.diag(cov))
-    _check_spread(sd, variables)
-    mean = np.array([row[f"m{j}"] for j in range(p)], dtype=float)
-    w, V = eigen_from_correlation(cov / np.outer(sd, sd), n)
-    return PcaModel(variables, n, mean, sd, w, V)
-
-
 def pca_from_imputation(model: ImputationModel, variables) -> PcaModel:
     """The PCA of a matrix completed by ``model``, from the moments the imputation already holds.
 

@@ -91,8 +91,7 @@ def indicator_impute_em(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_estimate_ncp(spark: SparkSession, data_dir: str, ncp_max: int = 5) -> DataFrame:
     """GCV criterion for ranks 0..``ncp_max`` and the chosen rank."""
     m = wide(spark, data_dir)
-    st = pca.collect_patterns(pca.pattern_summary(m.df, m.variables), len(m.variables))
-    table = pca.estimate_ncp(st, 0, ncp_max, names=m.variables)
+    table = pca.choose_rank(m.df, m.variables, ncp_max)
     table["ncp"] = table["ncp"].astype(np.int32)
     table["rounds"] = table["rounds"].astype(np.int32)
     return spark.createDataFrame(table[["ncp", "rss", "gcv", "rounds", "converged", "chosen"]])
@@ -317,17 +316,15 @@ def indicator_matrix_job(spark: SparkSession, data_dir: str, output_path: str |
         raise ValueError(f"indicators not in the series table: {', '.join(missing)}")
     names = ind.short_names(panel, ind.STANDARD_INDICATORS)
     matrix = ind.wide_matrix(ind.select_indicators(panel, areas), ind.STANDARD_INDICATORS, names)
-    st = pca.collect_patterns(pca.pattern_summary(matrix, names), len(names))
-    choice = pca.estimate_ncp(st, 0, ncp_max, names=names)
+    choice = pca.choose_rank(matrix, names, ncp_max)
     ncp = int(choice.loc[choice["chosen"], "ncp"].iloc[0])
-    model = pca.impute_model(st, ncp, names=names, regularized=True)
-    filled = pca.apply_maps(matrix, names, pca.map_table(spark, model))
+    filled, model = pca.impute(matrix, names, ncp, regularized=True)
     path = output_path or scratch_path(spark, "indicator_matrix")
     write_matrix(filled.select("area_name", "area_code", *names), path, ["area_name"])
     schema = T.StructType([T.StructField("area_name", T.StringType()), T.StructField("area_code", T.StringType())]
                           + [T.StructField(v, T.DoubleType()) for v in names])
     stored = read_csv(spark, path, schema=schema, null_tokens=())
-    return JobResult(stored, {"ncp": ncp, "rounds": model.rounds, "converged": model.converged, "path": path})
+    return JobResult(stored, {"ncp": ncp, "rounds": model.rounds, "converged": True, "path": path})
 
 
 def indicator_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

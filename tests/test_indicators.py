@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tessera.operators import indicators as ind
-from tessera.operators import pca
+from tessera.operators import pca, row_imputation
 from tessera.plans import indicator_queries as iq
 
 CODES = list(ind.STANDARD_INDICATORS)
@@ -328,3 +328,47 @@ def test_exact_quartiles_equal_numpy_with_many_ties(spark, monkeypatch, ranked):
     assert {r["g"] for r in got} == set(groups)
     for r in got:
         assert list(r)[1:] == pytest.approx(np.quantile(groups[r["g"]], [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]).tolist(), rel=1e-12), r["g"]
+
+
+def plain_imputation(x, ncp):
+    """Rounds of standardising, reconstructing and overwriting the gaps, run to their end."""
+    gaps = np.isnan(x)
+    full = np.where(gaps, np.nanmean(x, axis=0), x)
+    for _ in range(3000):
+        m, s = full.mean(axis=0), full.std(axis=0, ddof=1)
+        z = (full - m) / s
+        top = np.linalg.eigh(np.corrcoef(full.T))[1][:, ::-1][:, :ncp]
+        new = np.where(gaps, m + s * (z @ top @ top.T), x)
+        change, full = np.abs(new - full).max(), new
+        if change < 1e-12:
+            break
+    return full
+
+
+def test_scattered_gaps_in_many_columns_equal_plain_rounds(spark, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_PATTERNS", 100)
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 2)) @ rng.normal(size=(2, 20)) * rng.uniform(1, 1e5, 20) + rng.normal(size=(400, 20))
+    x[rng.random(x.shape) < 0.1] = np.nan
+    names = [f"v {j}" for j in range(20)]
+    rows = [(k, *[None if np.isnan(v) else float(v) for v in row]) for k, row in enumerate(x)]
+    table = spark.createDataFrame(rows, ", ".join(["id long", *[f"`{n}` double" for n in names]])).repartition(4)
+    assert not pca.few_patterns(table, names)
+    filled, model = pca.impute(table, names, 2)
+    got = filled.toPandas().set_index("id").sort_index().to_numpy()
+    expected = plain_imputation(x, 2)
+    assert (np.abs(got - expected) / expected.std(axis=0)).max() < 1e-6
+    assert np.allclose(model.mean, expected.mean(axis=0)) and np.allclose(model.corr, np.corrcoef(expected.T)) and model.n_rows == 400
+
+
+def test_rank_choice_is_the_same_for_both_ways(spark, sf01, monkeypatch):
+    m = iq.wide(spark, sf01)
+    by_pattern = pca.choose_rank(m.df, m.variables, 3)
+    monkeypatch.setattr(pca, "MAX_PATTERNS", 2)
+    by_row = pca.choose_rank(m.df, m.variables, 3)
+    assert np.allclose(by_row[["rss", "gcv"]], by_pattern[["rss", "gcv"]], rtol=1e-5) and (by_row["chosen"] == by_pattern["chosen"]).all()
+
+
+def test_a_row_without_values_gets_the_means(spark):
+    model = row_imputation.RowModel(np.array([1.0, 2.0]), np.ones(2), np.eye(2), np.full((2, 2), 0.5), 1, 9)
+    assert np.allclose(row_imputation.completed_rows(np.array([[np.nan, np.nan], [3.0, np.nan]]), model), [[1, 2], [3, 4]])
