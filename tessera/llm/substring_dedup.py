@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bpe import text_batches
 from tessera.llm.common import shown_id, stored, texts
+from tessera.session import scratch_path
 
 LENGTH, TRIGGER, SEED = 50, 16, 24
 #: Mean distance of two triggers in bytes.
@@ -45,6 +46,8 @@ PHRASE = 128
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: Runs of strings with one seed hash that are sorted together; each takes about four kilobytes there.
 CROWD = 10_000
+#: Bytes of text for each task that sorts strings, so that its memory does not grow with the input.
+TASK_BYTES = 64 << 20
 #: Rows of single strings sent at once.
 ROWS = 100_000
 #: Bytes of text handled together; hashes take about forty times as much memory.
@@ -339,11 +342,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
     remaining bytes).
     """
     spark = documents.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = texts(documents).select("doc_id", F.monotonically_increasing_id().alias("no"), F.col("text").cast("binary").alias("text"))
     name = f"documents_{uuid.uuid4().hex}"
-    rows.write.bucketBy(tasks, "no").format("parquet").saveAsTable(name)
+    rows.write.bucketBy(buckets, "no").format("parquet").option("path", scratch_path(spark, "documents")).saveAsTable(name)
     table = spark.table(name)
+    size = table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(buckets, -(-size // TASK_BYTES))
 
     phrases = stored(parse(table, length), "parse")
     known = stored(
@@ -373,4 +378,6 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, k) for c, k in zip(zip(*out), kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     joined = dictionary.join(starts.hint("shuffle_hash"), "no", "left").select("doc_id", "text", "known", "starts")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumn("doc_id", shown_id())
+    result = joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumn("doc_id", shown_id())
+    spark.sql(f"DROP TABLE {name}")  # only the name; the plan has found the files, which lie in the checkpoint folder
+    return result

@@ -64,6 +64,18 @@ def test_strings_around_a_common_line_are_not_sorted_in_one_task(spark, monkeypa
     assert all((r.n_removed >= len(line)) == (r.doc_id > 0) for r in rows)
 
 
+def test_more_text_is_sorted_by_more_tasks_and_no_table_is_left(spark, monkeypatch):
+    rng, used, sort = random.Random(17), [], substring_dedup.repeated_strings
+    monkeypatch.setattr(substring_dedup, "TASK_BYTES", 2000)
+    monkeypatch.setattr(substring_dedup, "repeated_strings", lambda rows, length, tasks: used.append(tasks) or sort(rows, length, tasks))
+    for n in (100, 200):
+        texts = [(k, sentence(rng, 60)) for k in range(n)]
+        rows = substring_dedup.remove_repeated_strings(documents(spark, [*texts, (999, texts[0][1])]))
+        assert not [t for t in spark.catalog.listTables() if t.name.startswith("documents_")]
+        assert {r.doc_id for r in rows.collect() if r.n_removed} == {999}
+    assert 1.8 * used[0] < used[1] < 2.2 * used[0] and used[0] > 8
+
+
 def test_rolling_hashes_depend_on_their_bytes_only():
     data = np.frombuffer(b"0123456789" * 20, np.uint8)
     for width in (1, 7, 16, 24, 50):
