@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import as_rows, stored
+from tessera.llm.common import stored
 
 BLANK = " \t\n\x0b\x0c\r"
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -118,8 +118,11 @@ def judge(documents: DataFrame, keys: list[str], host: str = "source") -> DataFr
 
 
 def keep_good(documents: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that ``judge`` keeps, with their own columns."""
-    rows = as_rows(documents, host, "text")
-    verdicts = judge(rows.select("doc_id", "row_hash", F.col("row.text").alias("text"), F.col(f"row.`{host}`").alias("host")), ["doc_id", "row_hash"], "host")
-    rejected = verdicts.where(~F.col("kept")).select("doc_id", "row_hash")
-    return rows.join(rejected.hint("shuffle_hash"), ["doc_id", "row_hash"], "left_anti").select("row.*")
+    """The documents that ``judge`` keeps, with their own columns.
+
+    Documents are stored with their measures, so that only the table of hosts
+    has to be joined and no text is shuffled.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    rows = documents.select(whole.alias("row"), F.col("text"), F.col(f"`{host}`").alias("host"))
+    return judge(rows, ["row"], "host").where("kept").select("row.*")
