@@ -222,3 +222,23 @@ def coverage_by_topic(panel: DataFrame, areas: DataFrame, series: DataFrame) ->
     return counted.withColumn("rank", rank).select(
         "region", "year", "topic", "indicator_code", "areas", "observed", "missing", "rank",
         ((F.col("rank") == 1) & (F.col("observed") > 0)).alias("chosen"))
+
+
+def indicator_correlations(panel: DataFrame, areas: DataFrame) -> DataFrame:
+    """Correlation of every two indicators in every year over the regional areas that have both.
+
+    Panel rows meet by area, with all years side by side, so an area gives at
+    most one row per pair of indicators; these are summed before the shuffle.
+    The correlation is null with fewer than two areas, or if either indicator
+    has the same value in all of them.
+    """
+    regional = conform(areas, PANEL_AREAS, "panel_areas").where(F.col("region").isNotNull()).select("area_code")
+    years = F.array(*[F.col(f"y{y}") for y in PANEL_YEARS])
+    rows = distinct_panel(panel).join(regional, "area_code", "left_semi").select("area_code", F.col("indicator_code").alias("code"), years.alias("values"))
+    side = lambda s: rows.select("area_code", F.col("code").alias(f"indicator_{s}"), F.col("values").alias(s))
+    both = F.arrays_zip(F.lit(list(PANEL_YEARS)).alias("year"), F.col("a"), F.col("b"))
+    pairs = side("a").join(side("b"), "area_code").where("indicator_a < indicator_b").select("indicator_a", "indicator_b", F.inline(both).alias("year", "a", "b"))
+    equal = lambda c: F.min(c) == F.max(c)
+    bounded = F.greatest(F.least(F.corr("a", "b"), F.lit(1.0)), F.lit(-1.0))
+    return pairs.where("a IS NOT NULL AND b IS NOT NULL").groupBy("year", "indicator_a", "indicator_b").agg(
+        F.count("*").alias("areas"), F.when(~equal("a") & ~equal("b"), bounded).alias("correlation"))

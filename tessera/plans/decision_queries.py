@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import mdp
+from tessera.operators import mdp, policy_trial
 from tessera.operators import steps as st
 from tessera.operators import target_learning
 from tessera.session import scratch_path
@@ -262,6 +262,13 @@ def grid_offline_q_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_offline_q_learning_job(spark, data_dir).table
 
 
+def learned_policy_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play the policy learned from the log alone in the true environments, from every start."""
+    # the distance to the fixed point is at most 99 times the last change
+    learned = grid_offline_q_learning_job(spark, data_dir, tol=1e-12).table
+    return policy_trial.play(_transitions(spark, data_dir), learned.where("greedy"), limit=1000)
+
+
 def grid_learning_curve(spark: SparkSession, data_dir: str, updates: int = 10_000) -> DataFrame:
     """Error of the agent with slowly moving targets after each update over the whole log."""
     return target_learning.learning_curve(_steps(spark, data_dir), gamma=TARGET_GAMMA, updates=updates)

@@ -119,6 +119,11 @@ def indicator_choice_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.coverage_by_topic(*_tables(spark, data_dir), read_table(spark, data_dir, "indicator_series"))
 
 
+def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely any two indicators move together over the areas, year by year."""
+    return ind.indicator_correlations(*_tables(spark, data_dir))
+
+
 def indicator_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     m, model = _fit(spark, data_dir)
     return pca.standardize(m.df, model, "area_code")

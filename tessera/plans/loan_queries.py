@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import normalize_label
+from tessera.operators import arrears, late_drivers
 from tessera.operators import loan_reports as reports
 from tessera.operators import loans
 from tessera.session import scratch_path
@@ -182,6 +183,17 @@ def borrower_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.borrower_exposure(_book(spark, data_dir))
 
 
+def arrears_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was owed at every month's end, by months overdue."""
+    return arrears.arrears_by_month_end(_book(spark, data_dir), loans.DEFAULT_AS_OF)
+
+
+def late_loan_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of each borrower trait and reschedule count on the odds that a due loan is late."""
+    due = _book(spark, data_dir).where("is_due").withColumn("late", F.col("account_status") == loans.LATE)
+    return late_drivers.late_drivers(due, ["company_type", "industry", "company_size", "times_rescheduled"], "late")
+
+
 def repayment_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repayment_vintages(_book(spark, data_dir))
 

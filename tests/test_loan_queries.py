@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from tessera.operators import late_drivers
 from tessera.operators import loan_reports as reports
 from tessera.operators import loans
 from tessera.plans import loan_queries as lq
@@ -19,7 +21,7 @@ LOAN_QUERIES = [
     "status_by_company_type", "status_by_industry", "status_by_company_size", "status_by_times_rescheduled",
     "interest_rate_overall", "interest_rate_by_company_type", "interest_rate_by_industry",
     "interest_rate_by_company_size", "interest_rate_by_times_rescheduled",
-    "repayment_vintages", "loan_book_reconciliation",
+    "repayment_vintages", "loan_book_reconciliation", "arrears_by_month_end",
 ]
 
 
@@ -137,3 +139,34 @@ def test_borrower_exposure_adds_up(spark, odd_dir):
         assert [r.loans, r.owed, r.overdue] == owed[r.client_uuid]
         assert r.running_percent == pytest.approx(float(100 * running / whole)) and r.owed_percent == pytest.approx(float(100 * r.owed / whole))
     assert rows[-1].running_percent == pytest.approx(100)
+
+
+def test_late_drivers_meet_the_conditions_of_the_best_fit(spark, odd_dir):
+    factors = ["company_type", "industry", "company_size", "times_rescheduled"]
+    due = [r for r in lq.loan_book(spark, odd_dir).collect() if r.is_due]
+    rows = {(r.factor, r.level): r for r in lq.late_loan_drivers(spark, odd_dir).collect()}
+    key = lambda r, f: (f, None if r[f] is None else str(r[f]))
+    assert set(rows) == {key(r, f) for r in due for f in factors}
+    effects = np.array([sum(rows[key(r, f)].effect for f in factors) for r in due])
+    late = np.array([r.account_status == loans.LATE for r in due])
+    low, high = -50.0, 50.0  # the base makes the chances add up to the late loans
+    for _ in range(100):
+        base = (low + high) / 2
+        low, high = (base, high) if (1 / (1 + np.exp(-base - effects))).sum() < late.sum() else (low, base)
+    chance = 1 / (1 + np.exp(-base - effects))
+    for (factor, level), r in rows.items():
+        own = np.array([key(x, factor) == (factor, level) for x in due])
+        assert (r.loans, r.late) == (own.sum(), late[own].sum()) and r.late_percent == pytest.approx(100 * r.late / r.loans)
+        assert r.effect == pytest.approx(late[own].sum() - chance[own].sum(), abs=1e-6)
+    for f in factors:
+        assert sum(r.effect for (own, _), r in rows.items() if own == f) == pytest.approx(0, abs=1e-6)
+
+
+@pytest.mark.parametrize("late", [True, False])
+def test_late_drivers_have_no_effects_if_all_loans_end_alike(spark, late):
+    rows = late_drivers.late_drivers(spark.createDataFrame([("x", late), (None, late)], "kind string, late boolean"), ["kind"], "late").collect()
+    assert {(r.level, r.loans, r.late, r.effect) for r in rows} == {("x", 1, int(late), None), (None, 1, int(late), None)}
+
+
+def test_late_drivers_of_no_loans_are_none(spark):
+    assert late_drivers.late_drivers(spark.createDataFrame([], "kind string, late boolean"), ["kind"], "late").count() == 0
