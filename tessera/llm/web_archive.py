@@ -135,14 +135,23 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``response``, ``request`` and ``metadata``.
+    """One nested row per capture: ``capture`` (its record id), ``response``, ``request`` and ``metadata``.
 
     A capture is a response or revisit record; a request or metadata record
-    that no capture names is left out, and a capture without one has a null there.
+    that no capture names is left out, and a capture without one has a null
+    there.  Record ids are unique; of several requests or metadata records that
+    name one capture, one is kept.  The records meet in one grouping, so the
+    archives are read once, and blocks that nobody asks for are not shuffled.
     """
-    of = lambda *kinds: records.where(F.col("kind").isin(*kinds))
-    response = of("response", "revisit").select(F.col("record_id").alias("capture"), F.struct("kind", "uri", "payload_digest", "block").alias("response"))
-    request = of("request").select(F.col("concurrent_to").alias("capture"), F.struct("block").alias("request"))
-    facts = F.str_to_map(F.col("block").cast("string"), F.lit("\r\n"), F.lit(": "))
-    metadata = of("metadata").select(F.col("concurrent_to").alias("capture"), facts.alias("metadata"))
-    return response.join(request, "capture", "left").join(metadata, "capture", "left")
+    answer, named = F.col("kind").isin("response", "revisit"), F.col("kind").isin("request", "metadata")
+    block = lambda kind: F.when(kind, F.col("block"))
+    parts = records.where(answer | named).select(
+        F.when(answer, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture"),
+        *[F.when(answer, F.col(c)).alias(c) for c in ("kind", "uri", "payload_digest", "block")],
+        block(F.col("kind") == "request").alias("asked"), block(F.col("kind") == "metadata").alias("facts"))
+    # dealt before the grouping, which would otherwise sort whole blocks first
+    met = parts.repartition("capture").groupBy("capture").agg(*[F.max(c).alias(c) for c in parts.columns[1:]])
+    return met.where("kind IS NOT NULL").select(
+        "capture", F.struct("kind", "uri", "payload_digest", "block").alias("response"),
+        F.when(F.col("asked").isNotNull(), F.struct(F.col("asked").alias("block"))).alias("request"),
+        F.str_to_map(F.col("facts").cast("string"), F.lit("\r\n"), F.lit(": ")).alias("metadata"))

@@ -147,6 +147,19 @@ def test_archive_round_trip(spark):
     assert body.endswith(("\r\n\r\n" + pages[4][2]).encode())
 
 
+def test_captures_of_incomplete_archives(spark):
+    # made-up records: a request that no capture names, a capture without one, and a record of another kind
+    rows = [("r1", "response", None, "u", "d", b"page"), ("m1", "metadata", "r1", "u", None, b"a: 1\r\nb: 2\r\n"), ("q9", "request", "r9", "u", None, b"GET"),
+            ("i", "warcinfo", None, None, None, b"software"), ("r2", "revisit", "r1", None, "d", b""), ("q2", "request", "r2", None, None, b"GET")]
+    table = spark.createDataFrame(rows, "record_id string, kind string, concurrent_to string, uri string, payload_digest string, block binary")
+    found = {r.capture: r for r in web_archive.captures(table).collect()}
+    assert set(found) == {"r1", "r2"}
+    assert found["r1"].response.asDict() == {"kind": "response", "uri": "u", "payload_digest": "d", "block": b"page"} and found["r1"].request is None
+    assert found["r1"].metadata["a"] == "1" and found["r1"].metadata["b"] == "2"
+    assert found["r2"].request.block == b"GET" and found["r2"].metadata is None and found["r2"].response.uri is None
+    assert web_archive.captures(table.limit(0)).count() == 0
+
+
 def test_one_longer_vector_does_not_remove_the_others(spark):
     # the vector with extra components is malformed on purpose
     vectors = [(k, [float(k), 1.0]) for k in range(5)] + [(9, [1.0] * 3)]
