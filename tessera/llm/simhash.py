@@ -4,18 +4,22 @@ A fingerprint is mapped to its segment-popcount embedding: 32 segments of two
 bits, each with its number of set bits.  The Manhattan distance of two
 embeddings never exceeds the number of differing bits, so it is a lower bound.
 
-The range join runs on a grid over the embedding.  The segments form
-``distance + 2`` bands; counts that differ by ``distance`` at most leave two
-bands alike at least, so each fingerprint enters one grid cell for every pair
-of bands.  Inside a cell the Manhattan bound is tested first and then the exact
-bit distance.  Crowded cells are divided into blocks, every pair of which
-is compared in a task of its own.  A cell reports links to one member of each
-local group and not all pairs, which joins the same documents.
+The range join runs on a grid over the embedding.  The segments form bands, and
+counts that differ by ``distance`` at most leave all but ``distance`` bands
+alike, so each fingerprint enters one grid cell for every choice of that many
+bands.  With more bands a fingerprint enters more cells, but the cells have
+fewer members; the number of bands grows with the fingerprints, so that
+comparisons don't grow with their square.  Inside a cell the Manhattan bound is
+tested first and then the exact bit distance.  Crowded cells are divided into
+blocks, every pair of which is compared in a task of its own.  A cell reports
+links to one member of each local group and not all pairs, which joins the same
+documents.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ SEED = 42
 SEGMENTS = 32
 #: Fingerprints in one block of a crowded cell.
 BLOCK = 2000
+#: Comparisons that take as long as bringing one fingerprint to one cell.
+ENTRY_COST = 100
 LOW = np.uint64(0x5555555555555555)
 
 
@@ -64,11 +70,21 @@ def manhattan(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(low).astype(np.int64) + 2 * np.bitwise_count(high & ~low)
 
 
-def cell_masks(distance: int) -> list[int]:
-    """For every pair of bands, the bits of the packed embedding that name a grid cell."""
-    bands = np.array_split(np.arange(SEGMENTS), distance + 2)
-    mask = [sum(3 << (2 * int(s)) for s in band) for band in bands]
-    return [a | b for a, b in combinations(mask, 2)]
+def fitting_bands(prints: int, distance: int) -> int:
+    """Number of bands that takes the least work to link ``prints`` fingerprints."""
+
+    def work(bands: int) -> float:
+        # random segments have equal counts in 3 of 8 cases
+        members = prints * (3 / 8) ** (SEGMENTS * (bands - distance) / bands)
+        return comb(bands, distance) * (ENTRY_COST + members)
+
+    return min(range(distance + 2, min(SEGMENTS, distance + 5) + 1), key=work, default=distance + 2)
+
+
+def cell_masks(distance: int, bands: int) -> list[int]:
+    """For every choice of ``bands - distance`` bands, the bits of the packed embedding that name a grid cell."""
+    mask = [sum(3 << (2 * int(s)) for s in band) for band in np.array_split(np.arange(SEGMENTS), bands)]
+    return [sum(chosen) for chosen in combinations(mask, bands - distance)]
 
 
 def linked_pairs(cells: np.ndarray, prints: np.ndarray, sides: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +117,12 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all of the distinct ``print`` values within ``distance`` bits."""
-    masks = np.array(cell_masks(distance), np.uint64)
+def fingerprint_links(prints: DataFrame, distance: int, bands: int | None = None) -> DataFrame:
+    """Links ``a``, ``b`` that connect all of the distinct ``print`` values within ``distance`` bits.
+
+    Any number of ``bands`` above ``distance`` finds all links; by default it fits the number of values.
+    """
+    masks = np.array(cell_masks(distance, bands or fitting_bands(prints.count(), distance)), np.uint64)
 
     def spread(batches):
         for batch in batches:
@@ -111,12 +130,12 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
             counts = popcounts(own)
             for k, mask in enumerate(masks):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(own), k, np.int32)), pa.array((counts & mask).view(np.int64)), batch["print"]], ["pair", "cell", "print"])
+                    [pa.array(np.full(len(own), k, np.int32)), pa.array((counts & mask).view(np.int64)), batch["print"]], ["mask", "cell", "print"])
 
     def compare(batches):
         def links(rows: pa.Table):
             own = rows["print"].to_numpy().view(np.uint64)
-            keys = np.stack([rows[c].to_numpy() for c in ("pair", "cell", "block", "other")])
+            keys = np.stack([rows[c].to_numpy() for c in ("mask", "cell", "block", "other")])
             group = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
             a, b = linked_pairs(group, own, rows["side"].to_numpy(), distance)
             root = local_roots(len(own), a, b)
@@ -129,7 +148,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
             rows = rows if rest is None else pa.concat_tables([rest, rows])
             if not rows.num_rows:
                 continue
-            keys = rows.select(["pair", "cell", "block", "other"])
+            keys = rows.select(["mask", "cell", "block", "other"])
             same = np.ones(rows.num_rows, bool)
             for c in keys.column_names:
                 value = keys[c].to_numpy()
@@ -141,8 +160,8 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         if rest is not None and rest.num_rows:
             yield links(rest)[0]
 
-    cells = prints.select("print").mapInArrow(spread, "pair int, cell long, print long")
-    crowded = stored(cells.groupBy("pair", "cell").count().where(F.col("count") > BLOCK), "crowded-cells")
+    cells = prints.select("print").mapInArrow(spread, "mask int, cell long, print long")
+    crowded = stored(cells.groupBy("mask", "cell").count().where(F.col("count") > BLOCK), "crowded-cells")
     plain = F.lit(0)
     if crowded.isEmpty():
         dealt = cells.select("*", plain.alias("block"), plain.alias("other"), plain.alias("side"))
@@ -150,10 +169,10 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
         blocks = F.ceil(F.col("count") / BLOCK).cast("int")
         own = F.when(F.col("count").isNull(), plain).otherwise(F.pmod(F.xxhash64("print"), blocks).cast("int"))
         others = F.when(F.col("count").isNull(), F.array(plain)).otherwise(F.sequence(plain, blocks - 1))
-        dealt = cells.join(crowded, ["pair", "cell"], "left").select("pair", "cell", "print", own.alias("own"), F.explode(others).alias("with")).select(
-            "pair", "cell", "print", F.least("own", "with").alias("block"), F.greatest("own", "with").alias("other"),
+        dealt = cells.join(crowded, ["mask", "cell"], "left").select("mask", "cell", "print", own.alias("own"), F.explode(others).alias("with")).select(
+            "mask", "cell", "print", F.least("own", "with").alias("block"), F.greatest("own", "with").alias("other"),
             F.when(F.col("own") == F.col("with"), 0).when(F.col("own") < F.col("with"), 1).otherwise(2).alias("side"))
-    keys = ["pair", "cell", "block", "other"]
+    keys = ["mask", "cell", "block", "other"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
 
 

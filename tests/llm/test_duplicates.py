@@ -177,14 +177,18 @@ def test_links_in_crowded_cells(spark, monkeypatch):
     near = {centre ^ (1 << int(a)) ^ (1 << int(b)) for a, b in rng.integers(0, 62, (150, 2))}
     prints = sorted(near | {int(x) for x in rng.integers(0, 2**62, 50)})
     expected = brute_roots(prints, 4)
-    for block in (2000, 20):
+    for block, bands in ((2000, None), (20, None), (20, 7), (2000, 8)):
         monkeypatch.setattr(simhash, "BLOCK", block)
         table = spark.createDataFrame([(p,) for p in prints], "print long")
-        found = {r.node: r.root for r in connected_components(simhash.fingerprint_links(table, 4)).collect()}
+        found = {r.node: r.root for r in connected_components(simhash.fingerprint_links(table, 4, bands)).collect()}
         roots = [found.get(p, p) for p in prints]
         assert len(set(zip(roots, expected))) == len(set(roots)) == len(set(expected))
 
 
+def test_more_fingerprints_take_more_bands():
+    assert [simhash.fitting_bands(n, 4) for n in (0, 10**6, 10**7, 10**8)] == [6, 6, 7, 8]
+
+
 def test_embedding_distance_is_a_lower_bound():
     rng = np.random.default_rng(3)
     a, b = (rng.integers(0, 2**63, 1000).astype(np.uint64) for _ in range(2))
