@@ -66,10 +66,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives and list the captures that they hold."""
     path = scratch_path(spark, "archives")
     web_archive.write_archives(read(spark, data_dir, "pages"), path)
+    # the payloads are left behind before the metadata, which is used more than once, is parsed
+    found = web_archive.captures(web_archive.read_records(spark, path)).select("response.kind", "response.payload_digest", "metadata")
     fact = lambda name: F.nullif(F.element_at("metadata", name), F.lit("")).cast("long")
-    return web_archive.captures(web_archive.read_records(spark, path)).select(
+    return found.select(
         fact("page-id").alias("page_id"), fact("payload-length").alias("payload_bytes"),
-        F.substring_index("response.payload_digest", ":", -1).alias("payload_digest"), F.col("response.kind").alias("record_type"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), F.col("kind").alias("record_type"),
         fact("refers-to-page").alias("refers_to"))
 
 
