@@ -3,31 +3,34 @@
 Both jobs read Parquet files as a stream with a declared schema and keep
 their progress (source offsets and operator state) in a checkpoint folder,
 so a stopped job restarts where it left off without losing or repeating
-rows.  Repeated rows share their id and may arrive in any later
-micro-batch, so both jobs drop repeats with a keyed streaming
-de-duplication; its state is kept in the RocksDB state store, partitioned
-by id over the shuffle partitions, on local disk with snapshots in the
-checkpoint, so it scales past executor memory.
-
-* ``episode_monitor`` keeps running totals per training run: a streaming
-  aggregation in complete mode whose small result (one row per run) is
-  written after every micro-batch.
-* ``transition_model_stream`` merges each micro-batch's counts into a
-  stored model table.  Every batch writes a new version of the table,
-  named by its batch id, computed from the previous version and the batch
-  alone, so a batch replayed after a failure yields the same version and
-  the merge is exactly-once.
+rows.  Repeated rows share their id and may arrive in any later micro-batch,
+so every id has to be remembered.  Ids count up, so they are kept as bits:
+one compressed bitmap for each block of ids instead of one state row for
+each id.  Blocks are spread over the shuffle partitions by their number, and
+their rows are summed where the bitmap is, so only sums leave the operator.
+
+* ``episode_monitor`` adds each micro-batch to the running totals per
+  training run, a small table that every batch writes anew.
+* ``transition_model_stream`` stores the counts of each micro-batch as a
+  delta of the model table, with the rows that the batch touched.  Every
+  few batches the deltas so far are merged into a new base.  Readers add the
+  deltas since the newest base to it.
 
 Outputs are write-once: each batch writes a fresh ``attempt=<id>`` folder
-under ``batch=<n>`` (or ``version=<n>``) and readers take the newest batch
-with a complete attempt.  Nothing is ever overwritten or deleted; older
-batches can be pruned by the table's retention policy.
+under its own number, and only complete attempts count.  A batch replayed
+after a failure finds its attempt and stores nothing.  Nothing is ever
+overwritten or deleted; older batches can be pruned by the table's retention
+policy.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +38,12 @@ from tessera.sources.tables import GRID_STEPS, POLE_FRAMES
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MODEL_KEYS = ("env_id", "state", "action", "next_state")
+COUNTS = "env_id long, state long, action int, next_state long, visits long, reward_sum double"
+TOTALS = "run_name string, frames long, episodes_finished long, best_step_count int"
+#: Ids that share one bitmap, as a power of two.
+BLOCK_BITS = 12
+#: Batches after which the model's deltas are merged.
+COMPACT_EVERY = 20
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -63,16 +72,37 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return reader.parquet(_stream_path(spark, path))
 
 
+def _run_only(batch: DataFrame) -> None:
+    """Run a batch whose result is stored already, because Spark waits for its state."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
+def sums_of_new_rows(rows: DataFrame, id_col: str, sums: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``sums`` of the rows whose id no earlier row of the stream had, for each block of ids by itself."""
+    width = 1 << BLOCK_BITS
+
+    def update(key, batches, state):
+        seen = np.frombuffer(zlib.decompress(state.get[0]), np.uint8) if state.exists else np.zeros(width // 8, np.uint8)
+        known = np.unpackbits(seen).astype(bool)
+        for batch in batches:
+            own = batch.drop_duplicates("_place")
+            own = own[~known[own["_place"]]]
+            if len(own):
+                known[own["_place"]] = True
+                yield sums(own)
+        state.update((zlib.compress(np.packbits(known).tobytes()),))
+
+    place = F.col(id_col).bitwiseAND(F.lit(width - 1)).cast("int")
+    return rows.select("*", place.alias("_place"), F.shiftright(id_col, BLOCK_BITS).alias("_block")).groupBy("_block").applyInPandasWithState(
+        update, schema, "seen binary", "append", "NoTimeout")
+
+
 # -- running totals per training run ------------------------------------------------
 
-def episode_totals(frames: DataFrame) -> DataFrame:
-    """Frames, finished episodes and best step count per run over distinct frame ids."""
-    distinct = frames.dropDuplicates(["frame_id"])
-    return distinct.groupBy("run_name").agg(
-        F.count(F.lit(1)).alias("frames"),
-        F.count_if("done").alias("episodes_finished"),
-        F.max("step_count").alias("best_step_count"),
-    )
+def episode_sums(frames: pd.DataFrame) -> pd.DataFrame:
+    """Frames, finished episodes and best step count per run."""
+    return frames.groupby("run_name", as_index=False, dropna=False).agg(
+        frames=("done", "size"), episodes_finished=("done", "sum"), best_step_count=("step_count", "max"))
 
 
 def episode_monitor(spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str,
@@ -82,19 +112,24 @@ def episode_monitor(spark: SparkSession, source_path: str, output_path: str, che
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it runs on ``processing_time`` triggers until stopped.  After
-    every micro-batch the whole totals table (one row per run) replaces the
-    stored one at ``output_path``.
+    every micro-batch the whole totals table (one row per run) is written
+    below ``output_path`` as the last one plus the batch.
     """
     _use_rocksdb(spark)
-    totals = episode_totals(_stream(spark, source_path, POLE_FRAMES, max_files_per_trigger))
+    frames = _stream(spark, source_path, POLE_FRAMES, max_files_per_trigger).select("frame_id", "run_name", "step_count", "done")
+    new = sums_of_new_rows(frames, "frame_id", episode_sums, TOTALS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if _complete_attempt(spark, _batch_path(output_path, "batch", batch_id)):
+            _run_only(batch)
             return
-        batch.select("run_name", "frames", "episodes_finished", "best_step_count") \
-            .coalesce(1).write.mode("errorifexists").parquet(_new_attempt(output_path, "batch", batch_id))
+        earlier = _latest(spark, output_path, "batch", before=batch_id)
+        both = batch.unionByName(spark.read.schema(TOTALS).parquet(earlier)) if earlier else batch
+        totals = both.groupBy("run_name").agg(
+            F.sum("frames").alias("frames"), F.sum("episodes_finished").alias("episodes_finished"), F.max("best_step_count").alias("best_step_count"))
+        totals.coalesce(1).write.mode("errorifexists").parquet(_new_attempt(output_path, "batch", batch_id))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store) \
+    writer = new.writeStream.outputMode("append").foreachBatch(store) \
         .option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
@@ -158,18 +193,23 @@ def _latest(spark: SparkSession, base: str, kind: str, before: int | None = None
     return None
 
 
-def model_counts(steps: DataFrame) -> DataFrame:
+def step_counts(steps: pd.DataFrame) -> pd.DataFrame:
     """Visits and reward sums per (env, state, action, next state)."""
-    return steps.groupBy(*MODEL_KEYS).agg(F.count(F.lit(1)).alias("visits"), F.sum("reward").alias("reward_sum"))
+    return steps.groupby(list(MODEL_KEYS), as_index=False, dropna=False).agg(visits=("reward", "size"), reward_sum=("reward", "sum"))
 
 
-def merge_counts(previous: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
-    """Add a batch's counts to the stored counts, row by row on the model key."""
-    if previous is None:
-        return batch_counts
-    return previous.unionByName(batch_counts).groupBy(*MODEL_KEYS).agg(
-        F.sum("visits").alias("visits"), F.sum("reward_sum").alias("reward_sum")
-    )
+def merged(counts: DataFrame) -> DataFrame:
+    """Counts with equal model keys added up."""
+    return counts.groupBy(*MODEL_KEYS).agg(F.sum("visits").alias("visits"), F.sum("reward_sum").alias("reward_sum"))
+
+
+def stored_counts(spark: SparkSession, model_path: str) -> DataFrame | None:
+    """The newest base of the model and all deltas since; None if nothing is stored."""
+    bases = [b for b in _numbers(spark, model_path, "base") if _complete_attempt(spark, _batch_path(model_path, "base", b))]
+    parts = [("base", b) for b in bases[-1:]]
+    parts += [("delta", d) for d in _numbers(spark, model_path, "delta") if not bases or d > bases[-1]]
+    found = [p for p in (_complete_attempt(spark, _batch_path(model_path, *part)) for part in parts) if p]
+    return merged(spark.read.schema(COUNTS).parquet(*found)) if found else None
 
 
 def model_from_counts(counts: DataFrame) -> DataFrame:
@@ -184,32 +224,33 @@ def model_from_counts(counts: DataFrame) -> DataFrame:
 
 def transition_model_stream(spark: SparkSession, source_path: str, model_path: str, checkpoint_path: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            processing_time: str | None = None):
+                            processing_time: str | None = None, compact_every: int = COMPACT_EVERY):
     """Start the stream that merges each micro-batch into the stored model counts.
 
-    Version ``b`` of the table at ``model_path`` is the latest version before
-    ``b`` plus batch ``b``'s distinct new steps.  Returns the started query.
+    Batch ``b`` adds ``delta=b`` to the table at ``model_path``, and every
+    ``compact_every`` batches also ``base=b``, which stands for all deltas up
+    to it.  Returns the started query.
     """
     _use_rocksdb(spark)
-    steps = _stream(spark, source_path, GRID_STEPS, max_files_per_trigger).dropDuplicates(["step_id"])
+    steps = _stream(spark, source_path, GRID_STEPS, max_files_per_trigger).select("step_id", *MODEL_KEYS, "reward")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _complete_attempt(spark, _batch_path(model_path, "version", batch_id)):
-            return
-        earlier = _latest(spark, model_path, "version", before=batch_id)
-        previous = spark.read.parquet(earlier) if earlier else None
-        merged = merge_counts(previous, model_counts(batch))
-        merged.write.mode("errorifexists").parquet(_new_attempt(model_path, "version", batch_id))
-
-    writer = steps.writeStream.outputMode("append").foreachBatch(merge) \
+        if _complete_attempt(spark, _batch_path(model_path, "delta", batch_id)):
+            _run_only(batch)
+        else:
+            merged(batch).write.mode("errorifexists").parquet(_new_attempt(model_path, "delta", batch_id))
+        if (batch_id + 1) % compact_every == 0 and not _complete_attempt(spark, _batch_path(model_path, "base", batch_id)):
+            stored_counts(spark, model_path).write.mode("errorifexists").parquet(_new_attempt(model_path, "base", batch_id))
+
+    writer = sums_of_new_rows(steps, "step_id", step_counts, COUNTS).writeStream.outputMode("append").foreachBatch(merge) \
         .option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
 
 
 def read_model(spark: SparkSession, model_path: str) -> DataFrame:
-    """The transition model from the latest complete version of the stored counts."""
-    latest = _latest(spark, model_path, "version")
-    if latest is None:
-        raise FileNotFoundError(f"no model version under {model_path}")
-    return model_from_counts(spark.read.parquet(latest))
+    """The transition model from the stored counts."""
+    counts = stored_counts(spark, model_path)
+    if counts is None:
+        raise FileNotFoundError(f"no model under {model_path}")
+    return model_from_counts(counts)
