@@ -127,7 +127,7 @@ def episode_monitor(spark: SparkSession, source_path: str, output_path: str, che
         both = batch.unionByName(spark.read.schema(TOTALS).parquet(earlier)) if earlier else batch
         totals = both.groupBy("run_name").agg(
             F.sum("frames").alias("frames"), F.sum("episodes_finished").alias("episodes_finished"), F.max("best_step_count").alias("best_step_count"))
-        totals.coalesce(1).write.mode("errorifexists").parquet(_new_attempt(output_path, "batch", batch_id))
+        totals.write.mode("errorifexists").parquet(_new_attempt(output_path, "batch", batch_id))
 
     writer = new.writeStream.outputMode("append").foreachBatch(store) \
         .option("checkpointLocation", checkpoint_path)

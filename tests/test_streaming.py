@@ -90,6 +90,16 @@ def test_stream_queries_over_a_table_folder(spark, sf001):
     assert sq.transition_model_stream(spark, sf001).count() == dq.transition_model(spark, sf001).count()
 
 
+def test_each_task_writes_the_totals_that_it_summed(spark, folder):
+    frames = spark.range(400).selectExpr("id AS frame_id", "concat('run ', id % 40) AS run_name", "int(id % 7) AS step_count", "id % 7 = 6 AS done")
+    source, out = os.path.join(folder, "source"), os.path.join(folder, "totals")
+    frames.write.parquet(source)
+    jobs.episode_monitor(spark, source, out, os.path.join(folder, "ckpt")).awaitTermination()
+    totals = jobs.read_totals(spark, out)
+    assert len(totals.inputFiles()) > 1, "a task that sums all partitions holds the memory of each"
+    assert _rows(totals, ["run_name", "frames"]) == sorted((f"run {k}", 10) for k in range(40))
+
+
 def test_replayed_batches_change_nothing(spark, odd_dir, folder):
     parts = _split_with_repeats(spark, odd_dir, "grid_steps", "step_id", 3, os.path.join(folder, "staged"))
     source = os.path.join(folder, "source")
