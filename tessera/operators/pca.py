@@ -13,7 +13,9 @@ rounds can run on a per-pattern summary instead of the rows:
    covariances of the observed cells (at most ``2 ** p`` groups, computed
    with map-side partial aggregation whatever the row count);
 2. the rounds run on those summaries in NumPy, exactly, until the affine
-   maps stop changing (the fixed point the row-wise rounds converge to);
+   maps stop changing (the fixed point the row-wise rounds converge to).
+   Rows known only in variables that nearly move together approach it very
+   slowly, so late rounds are extrapolated from the ones before;
 3. one projection pass applies each pattern's map to its rows, with the
    small map table broadcast (its size is bounded by the pattern count).
 
@@ -44,6 +46,8 @@ from tessera.operators.scan import ordered_scan
 from tessera.session import stored
 
 MAX_PATTERNS = 1 << 16
+#: Rounds before later ones are extrapolated, and rounds that an extrapolation looks back on.
+PLAIN_ROUNDS, MIXED_ROUNDS = 3000, 20
 
 
 class TooManyPatternsError(ValueError):
@@ -167,6 +171,44 @@ def _check_spread(sd: np.ndarray, names=None) -> None:
         raise DegenerateColumnError(f"variables without spread: {label}")
 
 
+class Extrapolation:
+    """Anderson mixing: the combination of the last rounds whose changes cancel out best starts the next round.
+
+    Combinations keep known cells as they are and have the fixed points of
+    plain rounds.  If one leads away, plain rounds go on from the best round
+    so far, twice as many each time.
+    """
+
+    def __init__(self, mean: np.ndarray, sd: np.ndarray):
+        self.mean, self.sd = mean, sd
+        self.maps, self.steps = [], []
+        self.best, self.good = float("inf"), None
+        self.pause, self.next_pause = 0, 2 * MIXED_ROUNDS
+
+    def start(self, maps: np.ndarray, step: np.ndarray, change: float) -> np.ndarray:
+        """Maps for the next round, from the last round's ``maps`` and the ``step`` that led to them."""
+        if self.pause:
+            self.pause -= 1
+            return maps
+        if change > 1000 * self.best:
+            self.pause, self.next_pause = self.next_pause, 2 * self.next_pause
+            self.maps, self.steps, self.best = [], [], float("inf")
+            return self.good
+        if change < self.best:
+            self.best, self.good = change, maps
+        scaled = step * np.append(self.sd, 1.0) / self.sd[:, None]
+        scaled[:, :, -1] += step[:, :, :-1] @ self.mean / self.sd
+        self.maps = [*self.maps[-MIXED_ROUNDS:], maps]
+        self.steps = [*self.steps[-MIXED_ROUNDS:], scaled.ravel()]
+        if len(self.steps) == 1:
+            return maps
+        apart = np.array([s - self.steps[-1] for s in self.steps[:-1]])
+        size = np.maximum(np.linalg.norm(apart, axis=1), 1e-300)
+        apart /= size[:, None]
+        weights = np.linalg.lstsq(apart @ apart.T, -apart @ self.steps[-1], rcond=1e-14)[0] / size
+        return maps + sum(w * (m - maps) for w, m in zip(weights, self.maps[:-1]))
+
+
 def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int = 100_000,
                  names=None, regularized: bool = False) -> ImputationModel:
     """Run iterative PCA imputation to its fixed point on pattern summaries.
@@ -179,7 +221,8 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
     below ``tol`` (so the largest change over a pattern's rows is at most
     ``tol * sqrt(rows)`` relative).  With ``regularized`` the projection is
     shrunk by the noise level, which also keeps the iteration from drifting
-    between directions of nearly equal weight.  Raises ``NotConvergedError``
+    between directions of nearly equal weight.  After ``PLAIN_ROUNDS`` rounds
+    each one starts from an extrapolation.  Raises ``NotConvergedError``
     when the fixed point is not reached.
     """
     masks, n = st.masks, st.n
@@ -197,7 +240,7 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
     A[:, np.arange(p), np.arange(p)] = obs
     a = masks * col_mean[None, :]
     eye = np.eye(p)
-    rounds, converged, change = 0, False, float("nan")
+    rounds, converged, change, mixing = 0, False, float("nan"), None
     if ncp > 0 and masks.any():
         while rounds < max_rounds:
             m, cov, xbar = _completed_moments(st, A, a)
@@ -219,6 +262,10 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
             if change <= tol:
                 converged = True
                 break
+            if rounds >= PLAIN_ROUNDS:
+                mixing = mixing or Extrapolation(m, sd)
+                maps = mixing.start(np.dstack([A, a]), np.dstack([dA, da]), change)
+                A, a = maps[:, :, :-1], maps[:, :, -1]
         if not converged:
             raise NotConvergedError(f"imputation at rank {ncp} still changes by {change:.3g} after {rounds} rounds")
     else:

@@ -372,3 +372,20 @@ def test_rank_choice_is_the_same_for_both_ways(spark, sf01, monkeypatch):
 def test_a_row_without_values_gets_the_means(spark):
     model = row_imputation.RowModel(np.array([1.0, 2.0]), np.ones(2), np.eye(2), np.full((2, 2), 0.5), 1, 9)
     assert np.allclose(row_imputation.completed_rows(np.array([[np.nan, np.nan], [3.0, np.nan]]), model), [[1, 2], [3, 4]])
+
+
+def test_rows_known_only_in_variables_that_nearly_move_together_are_completed(spark):
+    rng = np.random.default_rng(3)
+    weights = np.array([[1, 0], [1, 0.02], [0, 1], [0.6, 0.8], [-0.7, 0.7]])
+    x = rng.normal(size=(400, 2)) @ weights.T + rng.normal(size=(400, 5)) * 0.02
+    x[:12, 2:] = np.nan
+    x[12:40, 4] = np.nan
+    names = [f"v{j}" for j in range(5)]
+    rows = [(k, *[None if np.isnan(v) else float(v) for v in row]) for k, row in enumerate(x)]
+    filled, model = pca.impute(spark.createDataFrame(rows, ", ".join(["id long", *[f"{n} double" for n in names]])), names, 2)
+    got = filled.toPandas().set_index("id").sort_index().to_numpy()
+    gaps, m, s = np.isnan(x), got.mean(axis=0), got.std(axis=0, ddof=1)
+    top = np.linalg.eigh(np.corrcoef(got.T))[1][:, ::-1][:, :2]
+    again = m + s * ((got - m) / s @ top @ top.T)
+    assert (got[~gaps] == x[~gaps]).all() and np.allclose(got[gaps], again[gaps], rtol=1e-8, atol=1e-8)
+    assert model.converged and model.rounds < 10_000
