@@ -15,7 +15,7 @@ rounds can run on a per-pattern summary instead of the rows:
 2. the rounds run on those summaries in NumPy, exactly, until the affine
    maps stop changing (the fixed point the row-wise rounds converge to).
    Rows known only in variables that nearly move together approach it very
-   slowly, so late rounds are extrapolated from the ones before;
+   slowly, so late rounds are taken in strides of many at once;
 3. one projection pass applies each pattern's map to its rows, with the
    small map table broadcast (its size is bounded by the pattern count).
 
@@ -46,8 +46,10 @@ from tessera.operators.scan import ordered_scan
 from tessera.session import stored
 
 MAX_PATTERNS = 1 << 16
-#: Rounds before later ones are extrapolated, and rounds that an extrapolation looks back on.
-PLAIN_ROUNDS, MIXED_ROUNDS = 3000, 20
+#: Rounds before later ones are taken in strides, and how far a stride may move a correlation.
+PLAIN_ROUNDS, STRIDE = 3000, 0.1
+#: Cells that still grow after so many strides have no limit; they end where a round changes them by no more than this.
+MAX_STRIDES, GROWTH = 250, 1e-9
 
 
 class TooManyPatternsError(ValueError):
@@ -171,42 +173,95 @@ def _check_spread(sd: np.ndarray, names=None) -> None:
         raise DegenerateColumnError(f"variables without spread: {label}")
 
 
-class Extrapolation:
-    """Anderson mixing: the combination of the last rounds whose changes cancel out best starts the next round.
+class Strides:
+    """The path of the rounds in long strides, for matrices that need too many of them.
 
-    Combinations keep known cells as they are and have the fixed points of
-    plain rounds.  If one leads away, plain rounds go on from the best round
-    so far, twice as many each time.
+    A stride over ``t`` rounds is one implicit Euler step: missing cells end
+    at ``x' = x + t * (fit(x') - x')``.  It follows the same path to the same
+    fixed point, however slow the rounds are.  Given the moments of the
+    completed matrix at its end, a stride is a small linear system per
+    pattern, so only moments that agree with their own outcome are searched.
+    ``maps`` hold, per pattern, ``A`` and the completed mean row.
     """
 
-    def __init__(self, mean: np.ndarray, sd: np.ndarray):
-        self.mean, self.sd = mean, sd
-        self.maps, self.steps = [], []
-        self.best, self.good = float("inf"), None
-        self.pause, self.next_pause = 0, 2 * MIXED_ROUNDS
-
-    def start(self, maps: np.ndarray, step: np.ndarray, change: float) -> np.ndarray:
-        """Maps for the next round, from the last round's ``maps`` and the ``step`` that led to them."""
-        if self.pause:
-            self.pause -= 1
-            return maps
-        if change > 1000 * self.best:
-            self.pause, self.next_pause = self.next_pause, 2 * self.next_pause
-            self.maps, self.steps, self.best = [], [], float("inf")
-            return self.good
-        if change < self.best:
-            self.best, self.good = change, maps
-        scaled = step * np.append(self.sd, 1.0) / self.sd[:, None]
-        scaled[:, :, -1] += step[:, :, :-1] @ self.mean / self.sd
-        self.maps = [*self.maps[-MIXED_ROUNDS:], maps]
-        self.steps = [*self.steps[-MIXED_ROUNDS:], scaled.ravel()]
-        if len(self.steps) == 1:
-            return maps
-        apart = np.array([s - self.steps[-1] for s in self.steps[:-1]])
-        size = np.maximum(np.linalg.norm(apart, axis=1), 1e-300)
-        apart /= size[:, None]
-        weights = np.linalg.lstsq(apart @ apart.T, -apart @ self.steps[-1], rcond=1e-14)[0] / size
-        return maps + sum(w * (m - maps) for w, m in zip(weights, self.maps[:-1]))
+    def __init__(self, st: PatternStats, A: np.ndarray, a: np.ndarray, ncp: int, regularized: bool):
+        self.st, self.ncp, self.regularized = st, ncp, regularized
+        self.maps = np.dstack([A, np.einsum("gjk,gk->gj", A, st.mean) + a])
+        self.missing, self.upper = st.masks[:, :, None], np.triu_indices(A.shape[1])
+        self.length = 10.0
+
+    def affine(self) -> tuple[np.ndarray, np.ndarray]:
+        A = self.maps[:, :, :-1]
+        return A, self.maps[:, :, -1] - np.einsum("gjk,gk->gj", A, self.st.mean)
+
+    def _moments(self, maps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n, A, rows = self.st.n, maps[:, :, :-1], maps[:, :, -1]
+        m = n @ rows / n.sum()
+        within = (A @ self.st.scatter @ A.transpose(0, 2, 1)).sum(0)
+        return m, (within + ((rows - m) * n[:, None]).T @ (rows - m)) / (n.sum() - 1)
+
+    def _standardised(self, m: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Deviations, projection and standardised maps under the given moments."""
+        sd = np.sqrt(np.diag(cov))
+        z = self.maps / sd[:, None]
+        z[:, :, -1] -= m / sd
+        return sd, _projection(cov / np.outer(sd, sd), self.ncp, self.regularized), z
+
+    def _change(self, step: np.ndarray, maps: np.ndarray) -> float:
+        """Largest root mean square of a ``step`` that led to ``maps``, relative to theirs."""
+        squares = [np.maximum(((x[:, :, :-1] @ self.st.scatter) * x[:, :, :-1]).sum(-1) / self.st.n[:, None], 0.0) + x[:, :, -1] ** 2
+                   for x in (step, maps)]
+        return float(np.sqrt(squares[0] / np.maximum(squares[1], 1e-300))[self.st.masks].max())
+
+    def round(self, names=None) -> float:
+        """One plain round; returns its largest relative change."""
+        m, cov = self._moments(self.maps)
+        _check_spread(np.sqrt(np.diag(cov)), names)
+        sd, P, z = self._standardised(m, cov)
+        step = np.where(self.missing, P @ z - z, 0.0) * sd[:, None]
+        self.maps = self.maps + step
+        return self._change(step, self.maps)
+
+    def stride(self) -> float:
+        """Go on by ``length`` rounds and return the relative change per round.
+
+        If that is too far at once, shorten ``length`` and return infinity.
+        """
+        m0, cov0 = self._moments(self.maps)
+        sd0, p = np.sqrt(np.diag(cov0)), len(m0)
+        units, masks = np.outer(sd0, sd0), self.st.masks
+        begin = guess = np.append(np.zeros(p), (cov0 / units)[self.upper])
+        ends, gaps = [], []
+        for _ in range(30):
+            cov = np.zeros((p, p))
+            cov[self.upper] = guess[p:]
+            cov = (cov + np.triu(cov, 1).T) * units
+            if not (np.isfinite(guess).all() and (np.diag(cov) > 0).all()):
+                break
+            m = m0 + sd0 * guess[:p]
+            sd, P, z = self._standardised(m, cov)
+            pull = self.length * np.where(self.missing, P, 0.0)
+            system = np.eye(p) * (1 + self.length * masks)[:, :, None] - pull * masks[:, None, :]
+            maps = np.linalg.solve(system, z + (pull * ~masks[:, None, :]) @ z) * sd[:, None]
+            maps[:, :, -1] += m
+            maps = np.where(self.missing, maps, self.maps)
+            m, cov = self._moments(maps)
+            end = np.append((m - m0) / sd0, (cov / units)[self.upper])
+            gap, moved = end - guess, np.abs(end - begin).max()
+            if np.abs(gap).max() <= 1e-12 + 1e-4 * min(moved, 1.0):
+                if moved > 3 * STRIDE:
+                    break
+                pace = self._change((maps - self.maps) / self.length, maps)
+                self.maps = maps
+                self.length = min(self.length * min(4.0, STRIDE / max(moved, STRIDE / 4)), 1e10)
+                return pace
+            # Anderson mixing: the combination of earlier guesses whose gaps cancel out best is the next one
+            mixed = end
+            if gaps:
+                mixed = end + np.linalg.lstsq((np.array(gaps) - gap).T, -gap, rcond=1e-12)[0] @ (np.array(ends) - end)
+            ends, gaps, guess = [*ends, end], [*gaps, gap], mixed
+        self.length /= 4
+        return float("inf")
 
 
 def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int = 100_000,
@@ -222,8 +277,10 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
     ``tol * sqrt(rows)`` relative).  With ``regularized`` the projection is
     shrunk by the noise level, which also keeps the iteration from drifting
     between directions of nearly equal weight.  After ``PLAIN_ROUNDS`` rounds
-    each one starts from an extrapolation.  Raises ``NotConvergedError``
-    when the fixed point is not reached.
+    a stride over many leads to each further one.  A row with few known cells
+    can grow without limit, ever more slowly; after ``MAX_STRIDES`` strides it
+    ends where a round changes it by no more than ``GROWTH``.  Raises
+    ``NotConvergedError`` when the fixed point is not reached.
     """
     masks, n = st.masks, st.n
     G, p = masks.shape
@@ -240,9 +297,9 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
     A[:, np.arange(p), np.arange(p)] = obs
     a = masks * col_mean[None, :]
     eye = np.eye(p)
-    rounds, converged, change, mixing = 0, False, float("nan"), None
+    rounds, converged, change = 0, False, float("nan")
     if ncp > 0 and masks.any():
-        while rounds < max_rounds:
+        while rounds < min(PLAIN_ROUNDS, max_rounds):
             m, cov, xbar = _completed_moments(st, A, a)
             sd = np.sqrt(np.diag(cov))
             _check_spread(sd, names)
@@ -262,10 +319,14 @@ def impute_model(st: PatternStats, ncp: int, tol: float = 1e-12, max_rounds: int
             if change <= tol:
                 converged = True
                 break
-            if rounds >= PLAIN_ROUNDS:
-                mixing = mixing or Extrapolation(m, sd)
-                maps = mixing.start(np.dstack([A, a]), np.dstack([dA, da]), change)
-                A, a = maps[:, :, :-1], maps[:, :, -1]
+        if not converged:
+            late = Strides(st, A, a, ncp, regularized)
+            while rounds < max_rounds and not converged:
+                pace = late.stride()
+                change = late.round(names)
+                rounds += 1
+                converged = change <= tol or (rounds > PLAIN_ROUNDS + MAX_STRIDES and pace <= GROWTH)
+            A, a = late.affine()
         if not converged:
             raise NotConvergedError(f"imputation at rank {ncp} still changes by {change:.3g} after {rounds} rounds")
     else:

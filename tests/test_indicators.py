@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import indicators as ind
 from tessera.operators import pca, row_imputation
@@ -389,3 +390,37 @@ def test_rows_known_only_in_variables_that_nearly_move_together_are_completed(sp
     again = m + s * ((got - m) / s @ top @ top.T)
     assert (got[~gaps] == x[~gaps]).all() and np.allclose(got[gaps], again[gaps], rtol=1e-8, atol=1e-8)
     assert model.converged and model.rounds < 10_000
+
+
+def test_regions_settle_where_rows_with_few_known_cells_grow_far(spark, tmp_path):
+    """Made-up areas; plain rounds take more than 100,000 to carry the emptiest ones to their place."""
+    rng = np.random.default_rng(104)
+    x = rng.normal(size=(120, 9)) @ rng.normal(size=(9, 9))
+    x[rng.random(x.shape) < np.where(np.arange(120) < 8, 0.7, 0.03)[:, None]] = np.nan
+    cells = [(f"A{i}", f"A{i}", f"{name} of areas", code, None if np.isnan(x[i, j]) else float(x[i, j]))
+             for i in range(120) for j, (name, code) in enumerate(zip(NAMES, CODES))]
+    panel = spark.createDataFrame(cells, "area_name string, area_code string, indicator_name string, indicator_code string, y2019 double")
+    other_years = {f"y{y}": F.lit(None).cast("double") for y in range(2010, 2021) if y != 2019}
+    panel.withColumns(other_years).write.parquet(f"{tmp_path}/indicator_panel.parquet")
+    areas = [(f"A{i}", f"A{i}", ind.STANDARD_REGION, None) for i in range(120)]
+    spark.createDataFrame(areas, "area_code string, area_name string, region string, income_group string").write.parquet(f"{tmp_path}/panel_areas.parquet")
+
+    filled = iq.indicator_impute_em(spark, str(tmp_path)).toPandas().set_index("area_code").loc[[f"A{i}" for i in range(120)], NAMES].to_numpy(float)
+    gaps, m, s = np.isnan(x), filled.mean(0), filled.std(0, ddof=1)
+    w, top = np.linalg.eigh(np.corrcoef(filled.T))
+    again = m + s * ((filled - m) / s @ top[:, -2:] @ top[:, -2:].T)
+    assert (filled[~gaps] == x[~gaps]).all() and np.allclose(filled[gaps], again[gaps], rtol=1e-8, atol=1e-8)
+    scree = iq.explained_variance_by_region(spark, str(tmp_path)).toPandas().sort_values("component")
+    assert scree.eigenvalue.to_numpy() == pytest.approx(w[::-1], rel=1e-7)
+
+
+def test_cells_without_a_limit_end_once_they_hardly_change(spark):
+    """Made-up rows, some known in two of nine variables, whose best low-rank fit lies infinitely far away."""
+    rng = np.random.default_rng(116)
+    x = rng.normal(size=(120, 9)) @ rng.normal(size=(9, 9))
+    x[rng.random(x.shape) < np.where(np.arange(120) < 8, 0.7, 0.03)[:, None]] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in x]
+    summary = pca.pattern_summary(spark.createDataFrame(rows, ", ".join(f"{n} double" for n in NAMES)), NAMES)
+    model = pca.impute_model(pca.collect_patterns(summary, 9), 2)
+    assert model.converged and model.rounds < 10_000 and np.isfinite(model.A).all()
+    assert np.linalg.eigvalsh(model.corr)[-2:].sum() > 8.8
